@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
@@ -12,26 +13,64 @@ from hirescope.plans.silver import table_counts
 from hirescope.sources.lakehouse import GOLD_TABLE_NAMES, Lakehouse
 
 
+class GoldFrames(Mapping[str, DataFrame]):
+    """The seven gold marts over silver frames, each built only when first asked for."""
+
+    def __init__(self, silver: Mapping[str, DataFrame], stamp: datetime | None = None):
+        self._silver = silver
+        self._stamp = stamp
+        self._built: dict[str, DataFrame] = {}
+
+    def _bridges(self) -> dict[str, DataFrame]:
+        return {k.bridge_table: self._silver[k.bridge_table] for k in ITEM_KINDS}
+
+    def _dimensions(self) -> dict[str, DataFrame]:
+        return {k.dimension_table: self._silver[k.dimension_table] for k in ITEM_KINDS}
+
+    def _build(self, name: str) -> DataFrame:
+        vacancies, stamp = self._silver["vacancies"], self._stamp
+        if name == "vacancies_enriched":
+            return M.build_vacancies_enriched(
+                vacancies, self._silver["companies"], self._bridges(), self._dimensions(), stamp
+            )
+        if name == "vacancy_overview_daily":
+            return M.build_vacancy_overview_daily(vacancies, stamp)
+        if name == "company_demand":
+            return M.build_company_demand(
+                vacancies, self._silver["companies"], self._bridges(), stamp
+            )
+        if name == "salary_distribution":
+            return M.build_salary_distribution(vacancies, stamp)
+        for kind in ITEM_KINDS:
+            if name == kind.demand_table:
+                return M.build_item_demand(
+                    vacancies,
+                    self._silver[kind.bridge_table],
+                    self._silver[kind.dimension_table],
+                    kind,
+                    stamp,
+                )
+        raise KeyError(name)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in GOLD_TABLE_NAMES:
+            raise KeyError(name)
+        if name not in self._built:
+            self._built[name] = self._build(name)
+        return self._built[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(GOLD_TABLE_NAMES)
+
+    def __len__(self) -> int:
+        return len(GOLD_TABLE_NAMES)
+
+
 def build_gold_frames(
-    silver: dict[str, DataFrame], stamp: datetime | None = None
-) -> dict[str, DataFrame]:
+    silver: Mapping[str, DataFrame], stamp: datetime | None = None
+) -> GoldFrames:
     """The seven gold marts as lazy DataFrames over silver frames (rejects unused)."""
-    vacancies = silver["vacancies"]
-    bridges = {k.bridge_table: silver[k.bridge_table] for k in ITEM_KINDS}
-    dimensions = {k.dimension_table: silver[k.dimension_table] for k in ITEM_KINDS}
-    frames = {
-        "vacancies_enriched": M.build_vacancies_enriched(
-            vacancies, silver["companies"], bridges, dimensions, stamp
-        ),
-        "vacancy_overview_daily": M.build_vacancy_overview_daily(vacancies, stamp),
-        "company_demand": M.build_company_demand(vacancies, silver["companies"], bridges, stamp),
-        "salary_distribution": M.build_salary_distribution(vacancies, stamp),
-    }
-    for kind in ITEM_KINDS:
-        frames[kind.demand_table] = M.build_item_demand(
-            vacancies, bridges[kind.bridge_table], dimensions[kind.dimension_table], kind, stamp
-        )
-    return {name: frames[name] for name in GOLD_TABLE_NAMES}
+    return GoldFrames(silver, stamp)
 
 
 def read_silver(lake: Lakehouse) -> dict[str, DataFrame]:

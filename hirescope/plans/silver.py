@@ -7,7 +7,9 @@ overwrites each silver table in full.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
 from datetime import datetime, timezone
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,24 +18,73 @@ from hirescope.session import cut_lineage
 from hirescope.sources.lakehouse import SILVER_TABLE_NAMES, Lakehouse
 
 
+class SilverFrames(Mapping[str, DataFrame]):
+    """The nine silver tables over a bronze log, each built only when first asked for.
+
+    Building a DataFrame costs analysis time on the driver, so a query that
+    needs one table does not pay for the other eight.
+    """
+
+    def __init__(
+        self, bronze: DataFrame, stamp: datetime | None = None, materialize: bool = False
+    ):
+        self._bronze = bronze
+        self._stamp = stamp
+        self._materialize = materialize
+        self._built: dict[str, DataFrame] = {}
+
+    @cached_property
+    def flat(self) -> DataFrame:
+        return N.flatten(N.parse_payloads(self._bronze))
+
+    @cached_property
+    def latest(self) -> DataFrame:
+        latest = N.select_latest_vacancies(self.flat)
+        return cut_lineage(latest) if self._materialize else latest
+
+    def _items(self, kind: N.ItemKind) -> DataFrame:
+        key = f"_items_{kind.array_col}"
+        if key not in self._built:
+            self._built[key] = N.explode_items(self.latest, kind)
+        return self._built[key]
+
+    def _build(self, name: str) -> DataFrame:
+        if name == "rejected_vacancies":
+            return N.build_rejected_vacancies(self.flat, self._stamp)
+        if name == "vacancies":
+            return N.build_vacancies(self.latest, self._stamp)
+        if name == "companies":
+            return N.build_companies(self.latest, self._stamp)
+        for kind in N.ITEM_KINDS:
+            if name == kind.dimension_table:
+                return N.build_dimension(self._items(kind), kind, self._stamp)
+            if name == kind.bridge_table:
+                return N.build_bridge(self._items(kind), kind, self._stamp)
+        raise KeyError(name)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in SILVER_TABLE_NAMES:
+            raise KeyError(name)
+        if name not in self._built:
+            self._built[name] = self._build(name)
+        return self._built[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(SILVER_TABLE_NAMES)
+
+    def __len__(self) -> int:
+        return len(SILVER_TABLE_NAMES)
+
+
 def build_silver_frames(
     bronze: DataFrame, stamp: datetime | None = None, materialize: bool = False
-) -> dict[str, DataFrame]:
-    """The nine silver tables as lazy DataFrames over a bronze log."""
-    flat = N.flatten(N.parse_payloads(bronze))
-    latest = N.select_latest_vacancies(flat)
-    if materialize:
-        latest = cut_lineage(latest)
-    frames: dict[str, DataFrame] = {
-        "rejected_vacancies": N.build_rejected_vacancies(flat, stamp),
-        "vacancies": N.build_vacancies(latest, stamp),
-        "companies": N.build_companies(latest, stamp),
-    }
-    for kind in N.ITEM_KINDS:
-        items = N.explode_items(latest, kind)
-        frames[kind.dimension_table] = N.build_dimension(items, kind, stamp)
-        frames[kind.bridge_table] = N.build_bridge(items, kind, stamp)
-    return {name: frames[name] for name in SILVER_TABLE_NAMES}
+) -> SilverFrames:
+    """The nine silver tables as lazy DataFrames over a bronze log.
+
+    With ``materialize`` the current-version frame, which feeds five tables,
+    is computed once and reused.
+    """
+    return SilverFrames(bronze, stamp, materialize)
 
 
 def table_counts(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
