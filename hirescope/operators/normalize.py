@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirescope import schemas
+from hirescope.functions.frames import evaluate_once
 from hirescope.functions.columns import (
     clean_string,
     decode_headers,
@@ -117,13 +118,14 @@ def parse_payloads(bronze: DataFrame) -> DataFrame:
         schemas.PAYLOAD_READ_SCHEMA,
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT_COLUMN},
     )
-    # The parse runs inside a one-element generator. Filters on parsed fields
-    # then stay above it instead of being pushed down with from_json inlined
-    # into them, which would parse every payload twice.
-    return bronze.select(
-        *[F.col(src).alias(dst) for src, dst in LINEAGE_COLUMNS],
-        F.explode(F.array(parsed)).alias("vacancy"),
-    ).withColumn("corrupt_record", F.col(f"vacancy.{schemas.CORRUPT_COLUMN}"))
+    # Parse once per row: without the boundary, filters on parsed fields are
+    # pushed down with from_json copied into them.
+    staged = bronze.select(
+        *[F.col(src).alias(dst) for src, dst in LINEAGE_COLUMNS], parsed.alias("vacancy")
+    )
+    return evaluate_once(staged).withColumn(
+        "corrupt_record", F.col(f"vacancy.{schemas.CORRUPT_COLUMN}")
+    )
 
 
 def payload_parse_flags(bronze: DataFrame) -> DataFrame:

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from hirescope.operators import marts as M
 from hirescope.operators import normalize as N
+from hirescope.operators import extract as X
 from hirescope.operators import serving as Q
+from hirescope.plans.extraction import extraction_messages
 from hirescope.plans.gold import build_gold_frames, refresh_gold
 from hirescope.plans.refresh import full_refresh as run_full_refresh
 from hirescope.plans.silver import build_silver_frames, refresh_silver
@@ -395,3 +397,65 @@ def _table_key(row) -> str:
     from hirescope.sources.lakehouse import TABLES
 
     return next(k for k, spec in TABLES.items() if spec.qualified == f"{row.namespace}.{row.table_name}")
+
+
+# ------------------------------------------------------------ page extraction
+
+
+def listing_page_links(spark: SparkSession, folder: str) -> DataFrame:
+    return X.listing_page_links(tables.read_listing_pages(spark, folder))
+
+
+def collect_listing_links(
+    spark: SparkSession, folder: str, max_pages: int | None = None
+) -> DataFrame:
+    return X.collect_listing_links(tables.read_listing_pages(spark, folder), max_pages)
+
+
+def embedded_json_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return X.embedded_json_documents(tables.read_detail_pages(spark, folder))
+
+
+def description_text(spark: SparkSession, folder: str) -> DataFrame:
+    return X.description_text(tables.read_detail_pages(spark, folder))
+
+
+def page_locations(spark: SparkSession, folder: str) -> DataFrame:
+    return X.page_locations(tables.read_detail_pages(spark, folder))
+
+
+def page_salary(spark: SparkSession, folder: str) -> DataFrame:
+    return X.page_salary(tables.read_detail_pages(spark, folder))
+
+
+def vacancy_records_from_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return X.vacancy_records_from_pages(tables.read_detail_pages(spark, folder))
+
+
+def validate_vacancy_records(spark: SparkSession, folder: str) -> DataFrame:
+    return X.validate_vacancy_records(tables.read_detail_pages(spark, folder))
+
+
+def extraction_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
+    return X.extraction_dead_letters(tables.read_detail_pages(spark, folder))
+
+
+def extraction_run_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return X.extraction_run_counts(
+        tables.read_listing_pages(spark, folder), tables.read_detail_pages(spark, folder)
+    )
+
+
+def encode_vacancy_messages(spark: SparkSession, folder: str) -> DataFrame:
+    return X.encode_vacancy_messages(vacancy_records_from_pages(spark, folder))
+
+
+def encode_dead_letter_messages(
+    spark: SparkSession, folder: str, topic: str = X.ERROR_TOPIC
+) -> DataFrame:
+    return X.encode_dead_letter_messages(extraction_dead_letters(spark, folder), topic)
+
+
+def extract_vacancies_from_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Vacancy and dead-letter messages of the folder's detail pages, one topic each."""
+    return extraction_messages(tables.read_detail_pages(spark, folder))
