@@ -163,28 +163,57 @@ _CLEANED_SCALARS = (
 )
 
 
-def flatten(parsed: DataFrame) -> DataFrame:
-    """Unnest, clean and type every parsed message, and derive its keys.
+def key_messages(parsed: DataFrame) -> DataFrame:
+    """Lineage, corruption flag, cleaned source and id, and the vacancy and company keys.
 
-    Scalar text is cleaned (whitespace runs collapsed, trimmed, "" to NULL);
-    only ``source`` is lower-cased; ids keep their case. Arrays pass through
-    untouched for the item steps.
+    Cheap enough to run on every message; the other fields stay in the parsed
+    ``vacancy`` struct until ``clean_fields`` runs on the messages that matter.
     """
     v = "vacancy"
-    company_id = F.col(f"{v}.company.id").cast("bigint")
-    company_name = clean_string(F.col(f"{v}.company.name"))
-    company_url = clean_string(F.col(f"{v}.company.url"))
-    company_site = clean_string(F.col(f"{v}.company.site"))
-    flat = parsed.select(
+    identity = F.coalesce(
+        F.col(f"{v}.company.id").cast("bigint").cast("string"),
+        normalized_string(F.col(f"{v}.company.name")),
+        normalized_string(F.col(f"{v}.company.url")),
+        normalized_string(F.col(f"{v}.company.site")),
+    )
+    keyed = parsed.select(
         *[dst for _, dst in LINEAGE_COLUMNS],
         "corrupt_record",
         normalized_string(F.col(f"{v}.source")).alias("source"),
         clean_string(F.col(f"{v}.id")).alias("vacancy_id"),
+        identity.alias("_company_identity"),
+        v,
+    )
+    return keyed.withColumns(
+        {
+            "company_key": F.when(
+                F.col("_company_identity").isNotNull(),
+                hash_key(F.col("source"), F.col("_company_identity")),
+            ),
+            "vacancy_uid": F.when(
+                F.col("source").isNotNull() & F.col("vacancy_id").isNotNull(),
+                hash_key(F.col("source"), F.col("vacancy_id")),
+            ),
+        }
+    ).drop("_company_identity")
+
+
+def clean_fields(keyed: DataFrame) -> DataFrame:
+    """Unnest, clean and type the fields of keyed messages; the raw struct is dropped.
+
+    Scalar text is cleaned (whitespace runs collapsed, trimmed, "" to NULL);
+    only ``source`` is lower-cased (in ``key_messages``); ids keep their case.
+    Arrays pass through untouched for the item steps.
+    """
+    v = "vacancy"
+    kept = [c for c in keyed.columns if c != v]
+    return keyed.select(
+        *kept,
         *[clean_string(F.col(f"{v}.{c}")).alias(c) for c in _CLEANED_SCALARS],
-        company_id.alias("source_company_id"),
-        company_name.alias("company_name"),
-        company_url.alias("company_url"),
-        company_site.alias("company_site"),
+        F.col(f"{v}.company.id").cast("bigint").alias("source_company_id"),
+        clean_string(F.col(f"{v}.company.name")).alias("company_name"),
+        clean_string(F.col(f"{v}.company.url")).alias("company_url"),
+        clean_string(F.col(f"{v}.company.site")).alias("company_site"),
         iso_date(F.col(f"{v}.date_posted")).alias("date_posted"),
         iso_timestamp(F.col(f"{v}.published_at")).alias("published_at"),
         iso_date(F.col(f"{v}.valid_through")).alias("valid_through"),
@@ -198,21 +227,11 @@ def flatten(parsed: DataFrame) -> DataFrame:
         F.col(f"{v}.specializations").alias("specializations"),
         F.col(f"{v}.locations").alias("locations"),
     )
-    identity = F.coalesce(
-        F.col("source_company_id").cast("string"),
-        F.lower(F.col("company_name")),
-        F.lower(F.col("company_url")),
-        F.lower(F.col("company_site")),
-    )
-    return flat.withColumns(
-        {
-            "company_key": F.when(identity.isNotNull(), hash_key(F.col("source"), identity)),
-            "vacancy_uid": F.when(
-                F.col("source").isNotNull() & F.col("vacancy_id").isNotNull(),
-                hash_key(F.col("source"), F.col("vacancy_id")),
-            ),
-        }
-    )
+
+
+def flatten(parsed: DataFrame) -> DataFrame:
+    """Keyed and cleaned view of every parsed message (see key_messages, clean_fields)."""
+    return clean_fields(key_messages(parsed))
 
 
 def flatten_vacancies(bronze: DataFrame) -> DataFrame:
@@ -293,13 +312,17 @@ def latest_per(df: DataFrame, keys: list[str]) -> DataFrame:
     ).drop("_version_rank")
 
 
-def select_latest_vacancies(flat: DataFrame) -> DataFrame:
+def select_latest_vacancies(keyed: DataFrame) -> DataFrame:
     """Current state: the whole latest valid message per (source, vacancy_id).
 
     Corrupt and key-less messages are dropped first, so they hide nothing;
-    fields are never merged across versions.
+    fields are never merged across versions. Takes keyed (or flattened)
+    messages; fields are cleaned after the window when still raw, so only
+    current versions pay for cleaning.
     """
-    return latest_per(flat.filter(is_valid()), ["source", "vacancy_id"])
+    latest = latest_per(keyed.filter(is_valid()), ["source", "vacancy_id"])
+    latest = latest.drop("bronze_payload", "corrupt_record")
+    return clean_fields(latest) if "vacancy" in latest.columns else latest
 
 
 VACANCY_COLUMNS = [f.name for f in schemas.SILVER_VACANCIES.fields]

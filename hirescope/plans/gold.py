@@ -86,11 +86,8 @@ def refresh_gold(lake: Lakehouse, stamp: datetime | None = None) -> DataFrame:
     The enriched table and the daily mart are laid out by ``vacancy_date`` so
     day-window queries prune whole folders.
     """
-    lake.provision()
+    lake.ensure_provisioned()
     stamp = stamp or datetime.now(timezone.utc)
     frames = build_gold_frames(read_silver(lake), stamp)
-    counts = []
-    for name, frame in frames.items():
-        lake.overwrite(name, frame)
-        counts.append((name, lake.read(name).count()))
+    counts = [(name, lake.overwrite(name, frame)) for name, frame in frames.items()]
     return table_counts(lake.spark, counts)

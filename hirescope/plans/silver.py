@@ -35,7 +35,8 @@ class SilverFrames(Mapping[str, DataFrame]):
 
     @cached_property
     def flat(self) -> DataFrame:
-        return N.flatten(N.parse_payloads(self._bronze))
+        """Every message keyed; its other fields are still the parsed struct."""
+        return N.key_messages(N.parse_payloads(self._bronze))
 
     @cached_property
     def latest(self) -> DataFrame:
@@ -99,12 +100,9 @@ def refresh_silver(
     Returns (table_name, row_count) for the nine tables written. One stamp
     fills every ``silver_processed_at`` of the run.
     """
-    lake.provision()
+    lake.ensure_provisioned()
     stamp = stamp or datetime.now(timezone.utc)
     source = bronze if bronze is not None else lake.read_bronze()
     frames = build_silver_frames(source, stamp, materialize=True)
-    counts = []
-    for name, frame in frames.items():
-        lake.overwrite(name, frame)
-        counts.append((name, lake.read(name).count()))
+    counts = [(name, lake.overwrite(name, frame)) for name, frame in frames.items()]
     return table_counts(lake.spark, counts)

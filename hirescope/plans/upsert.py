@@ -30,7 +30,7 @@ def merge_vacancies(
     Only vacancies touched by a new message are re-ranked; all other rows pass
     through unchanged, including their processing stamp.
     """
-    new_latest = N.select_latest_vacancies(N.flatten(N.parse_payloads(new_bronze)))
+    new_latest = N.select_latest_vacancies(N.key_messages(N.parse_payloads(new_bronze)))
     candidates = N.build_vacancies(new_latest, stamp)
     touched = candidates.select("vacancy_uid")
     untouched = current.join(touched, "vacancy_uid", "left_anti")
@@ -46,9 +46,9 @@ def upsert_vacancies(
 
     Returns the merged vacancy table as stored.
     """
-    lake.provision()
+    lake.ensure_provisioned()
     stamp = stamp or datetime.now(timezone.utc)
-    rejects = N.build_rejected_vacancies(N.flatten(N.parse_payloads(new_bronze)), stamp)
+    rejects = N.build_rejected_vacancies(N.key_messages(N.parse_payloads(new_bronze)), stamp)
     merged = cut_lineage(merge_vacancies(lake.read("vacancies"), new_bronze, stamp))
     lake.overwrite("vacancies", merged)
     kept_rejects = cut_lineage(lake.read("rejected_vacancies").unionByName(rejects))

@@ -61,19 +61,21 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise a frame that several outputs reuse.
+    """Materialise a frame that several outputs reuse, and read it back.
 
-    With a shared checkpoint folder the frame is checkpointed reliably, so a
-    lost executor costs a re-read rather than a recompute from the raw log.
+    With a shared checkpoint folder the frame is written there once as a
+    Parquet table: a lost executor then costs a re-read rather than a
+    recompute from the raw log, and later readers get column pruning. (An
+    RDD checkpoint would compute the frame twice unless it were also cached.)
     Without one it is persisted to memory and disk, and Spark recomputes lost
     blocks from lineage.
     """
     spark = df.sparkSession
     folder = checkpoint_dir(spark)
     if folder:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(folder)
-        return df.checkpoint(eager=True)
+        path = f"{folder.rstrip('/')}/frames/{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 

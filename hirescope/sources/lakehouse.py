@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -116,6 +116,7 @@ class Lakehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or lake_root(spark)).rstrip("/")
+        self._provisioned = False
 
     # ------------------------------------------------------------ layout
     def path(self, table: str) -> str:
@@ -142,6 +143,7 @@ class Lakehouse:
         table with whether this call created it.
         """
         rows = []
+        self._provisioned = True
         for ns in (BRONZE, SILVER, GOLD):
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{ns}` LOCATION '{self.root}/{ns}'")
         for key, spec in TABLES.items():
@@ -155,6 +157,11 @@ class Lakehouse:
             rows, "namespace string, table_name string, created boolean"
         )
 
+    def ensure_provisioned(self) -> None:
+        """Provision once per Lakehouse object; later calls are free."""
+        if not self._provisioned:
+            self.provision()
+
     def _write_empty(self, spec: TableSpec, path: str) -> None:
         empty = self.spark.createDataFrame([], spec.schema)
         writer = empty.write.mode("errorifexists").format("parquet")
@@ -190,23 +197,26 @@ class Lakehouse:
         return landed
 
     # ------------------------------------------------------------- writes
-    def overwrite(self, table: str, df: DataFrame) -> None:
+    def overwrite(self, table: str, df: DataFrame) -> int:
         """Replace every row of a table, so keys that vanished from the input vanish here.
 
+        Returns the number of rows written, counted during the write itself.
         Date-partitioned tables are rebalanced by their date first: each date
         folder gets few files, and AQE splits a hot date over several tasks
         instead of writing it from one.
         """
         spec = TABLES[table]
         ordered = df.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields])
-        writer_df = ordered
+        rows = Observation(f"rows_{spec.name}")
+        writer_df = ordered.observe(rows, F.count(F.lit(1)).alias("rows"))
         if spec.partition_by:
-            writer_df = ordered.hint("rebalance", spec.partition_by)
+            writer_df = writer_df.hint("rebalance", spec.partition_by)
         writer = writer_df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if spec.partition_by:
             writer = writer.partitionBy(spec.partition_by)
         writer.parquet(self.path(table))
         self._refresh(spec)
+        return int(rows.get["rows"])
 
     def import_history(self, log: DataFrame) -> None:
         """Seed bronze with an already-landed log (replacing earlier imports)."""

@@ -79,7 +79,7 @@ def start_landing(
     messages: DataFrame, lake: Lakehouse, checkpoint: str | None = None
 ) -> StreamingQuery:
     """Start the append stream into bronze; it stops once the available input is drained."""
-    lake.provision()
+    lake.ensure_provisioned()
     return (
         to_bronze_events(messages)
         .writeStream.format("parquet")
