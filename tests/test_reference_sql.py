@@ -1,0 +1,99 @@
+"""The Spark jobs against independent DuckDB statements, on the sf0.01 tables."""
+
+from __future__ import annotations
+
+import math
+import os
+from datetime import date, datetime, timezone
+
+import duckdb
+import pytest
+
+from hirescope.operators import reference_sql as R
+from hirescope.plans import jobs
+
+REPORT_DATE = date(2026, 7, 5)
+STAMPS = {"silver_processed_at", "gold_processed_at"}
+
+
+@pytest.fixture(scope="module")
+def folder(data_dir) -> str:
+    return os.path.join(data_dir, "sf0.01")
+
+
+@pytest.fixture(scope="module")
+def duck(folder):
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for table in ("vacancy_log", "topic_backlog"):
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet'")
+    return con
+
+
+def _value(v):
+    if isinstance(v, float):
+        return None if math.isnan(v) else round(v, 6)
+    if isinstance(v, datetime):
+        return v.astimezone(timezone.utc).replace(tzinfo=None)
+    if isinstance(v, (bytes, bytearray)):
+        return bytes(v)
+    if isinstance(v, list):
+        return tuple(_value(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _value(x)) for k, x in v.items()))
+    if hasattr(v, "asDict"):
+        return tuple(sorted((k, _value(x)) for k, x in v.asDict().items()))
+    return v
+
+
+def _compare(duck, sql, frame, ordered: bool):
+    cols = [c for c in frame.columns if c not in STAMPS]
+    expected = [tuple(_value(v) for v in row) for row in duck.execute(
+        f"SELECT {', '.join(cols)} FROM ({sql}) AS reference"
+    ).fetchall()]
+    actual = [tuple(_value(v) for v in row) for row in frame.select(*cols).collect()]
+    if not ordered:
+        expected, actual = sorted(expected, key=repr), sorted(actual, key=repr)
+    assert actual == expected
+
+
+@pytest.mark.parametrize(
+    "sql,query",
+    [
+        (R.REJECTED_REASONS_SQL, jobs.rejected_vacancies),
+        (R.SILVER_VACANCY_KEYS_SQL, jobs.silver_vacancies),
+        (R.SKILL_DIMENSION_SQL, jobs.silver_skills),
+        (R.VACANCY_SKILLS_SQL, jobs.silver_vacancy_skills),
+        (R.VACANCY_OVERVIEW_DAILY_SQL, jobs.vacancy_overview_daily),
+        (R.SKILL_DEMAND_SQL, jobs.skill_demand),
+        (R.SALARY_DISTRIBUTION_SQL, jobs.salary_distribution),
+        (R.DECODED_ENVELOPE_SQL, jobs.decode_message_envelope),
+    ],
+)
+def test_tables_match_reference(spark, duck, folder, sql, query):
+    _compare(duck, sql, query(spark, folder), ordered=False)
+
+
+@pytest.mark.parametrize(
+    "sql,query",
+    [
+        (R.SOURCE_LIST_SQL, jobs.source_list),
+        (R.TOP_SKILLS_SQL, jobs.top_skills),
+        (R.TOP_SKILLS_ACROSS_SOURCES_SQL, jobs.top_skills_across_sources),
+        (R.SALARY_HISTOGRAM_SQL, jobs.salary_histogram),
+    ],
+)
+def test_ordered_queries_match_reference(spark, duck, folder, sql, query):
+    _compare(duck, sql, query(spark, folder), ordered=True)
+
+
+@pytest.mark.parametrize(
+    "sql,query",
+    [
+        (R.DAILY_TREND_SQL_TEMPLATE, jobs.daily_trend),
+        (R.MARKET_OVERVIEW_SQL_TEMPLATE, jobs.market_overview),
+    ],
+)
+def test_windowed_queries_match_reference(spark, duck, folder, sql, query):
+    bound = R.at_report_date(sql, REPORT_DATE.isoformat())
+    _compare(duck, bound, query(spark, folder, as_of=REPORT_DATE), ordered=True)
