@@ -377,3 +377,164 @@ DECODED_ENVELOPE_SQL = """SELECT topic AS kafka_topic, "partition" AS kafka_part
        CASE WHEN headers IS NOT NULL THEN
            list_transform(headers, lambda h: {'key': h.key, 'value': decode(h.value)}) END AS headers
 FROM topic_backlog"""
+
+_ALL_ITEMS = ",".join(
+    _items(*spec).strip()
+    for spec in (
+        ("skills", "skill_key", "skill_position", "skill_name"),
+        ("specializations", "specialization_key", "specialization_position", "specialization_name"),
+        ("locations", "location_key", "location_position", "location_name"),
+    )
+)
+
+_COMPANIES = f"""
+company_versions AS (
+    SELECT company_key, source,
+           CAST(json_extract(js, '$.company.id') AS BIGINT) AS source_company_id,
+           {_clean('company.name')} AS name, {_clean('company.url')} AS url,
+           {_clean('company.site')} AS site, bronze_ingested_at AS last_seen_at,
+           row_number() OVER (
+               PARTITION BY company_key
+               ORDER BY bronze_kafka_timestamp DESC NULLS LAST, bronze_ingested_at DESC NULLS LAST,
+                        bronze_kafka_offset DESC NULLS LAST, bronze_kafka_partition DESC NULLS LAST
+           ) AS rn
+    FROM vacancies WHERE company_key IS NOT NULL
+),
+companies AS (
+    SELECT company_key, source, source_company_id, name, url, site, last_seen_at
+    FROM company_versions WHERE rn = 1
+)
+"""
+
+SILVER_COMPANIES_SQL = (
+    _BASE + "," + _COMPANIES.strip() + "\nSELECT * FROM companies"
+)
+
+COMPANY_DEMAND_SQL = (
+    _BASE
+    + ","
+    + _COMPANIES.strip()
+    + ","
+    + _ALL_ITEMS
+    + """,
+metrics AS (
+    SELECT source, company_key, count(*) AS vacancies_count,
+           CAST(sum(CASE WHEN remote THEN 1 ELSE 0 END) AS BIGINT) AS remote_count,
+           count(salary_midpoint) AS salary_count, avg(salary_midpoint) AS salary_avg,
+           quantile_disc(salary_midpoint, 0.5) AS salary_median,
+           min(vacancy_date) AS first_seen_date, max(vacancy_date) AS last_seen_date
+    FROM gold_vacancies GROUP BY source, company_key
+),
+breadth AS (
+    SELECT v.source, v.company_key,
+           count(DISTINCT s.skill_key) AS skills_count
+    FROM gold_vacancies v JOIN skills_bridge s USING (vacancy_uid)
+    WHERE v.company_key IS NOT NULL GROUP BY ALL
+),
+spec_breadth AS (
+    SELECT v.source, v.company_key,
+           count(DISTINCT s.specialization_key) AS specializations_count
+    FROM gold_vacancies v JOIN specializations_bridge s USING (vacancy_uid)
+    WHERE v.company_key IS NOT NULL GROUP BY ALL
+),
+loc_breadth AS (
+    SELECT v.source, v.company_key, count(DISTINCT s.location_key) AS locations_count
+    FROM gold_vacancies v JOIN locations_bridge s USING (vacancy_uid)
+    WHERE v.company_key IS NOT NULL GROUP BY ALL
+)
+SELECT m.source, m.company_key, c.name AS company_name, c.url AS company_url,
+       c.site AS company_site, m.vacancies_count, m.remote_count,
+       m.remote_count / m.vacancies_count AS remote_share,
+       m.salary_count, m.salary_avg, m.salary_median, m.first_seen_date, m.last_seen_date,
+       coalesce(b.skills_count, 0) AS skills_count,
+       coalesce(sb.specializations_count, 0) AS specializations_count,
+       coalesce(lb.locations_count, 0) AS locations_count
+FROM metrics m
+LEFT JOIN companies c ON c.company_key = m.company_key
+LEFT JOIN breadth b ON b.source = m.source AND b.company_key = m.company_key
+LEFT JOIN spec_breadth sb ON sb.source = m.source AND sb.company_key = m.company_key
+LEFT JOIN loc_breadth lb ON lb.source = m.source AND lb.company_key = m.company_key
+"""
+)
+
+_ENRICHED = """
+arrays AS (
+    SELECT v.vacancy_uid,
+           coalesce((SELECT list(d.name ORDER BY b.skill_position) FROM skills_bridge b
+                     JOIN skills_dimension d USING (skill_key)
+                     WHERE b.vacancy_uid = v.vacancy_uid), []) AS skills,
+           coalesce((SELECT list(d.name ORDER BY b.specialization_position)
+                     FROM specializations_bridge b
+                     JOIN specializations_dimension d USING (specialization_key)
+                     WHERE b.vacancy_uid = v.vacancy_uid), []) AS specializations,
+           coalesce((SELECT list(d.name ORDER BY b.location_position) FROM locations_bridge b
+                     JOIN locations_dimension d USING (location_key)
+                     WHERE b.vacancy_uid = v.vacancy_uid), []) AS locations
+    FROM gold_vacancies v
+),
+enriched AS (
+    SELECT v.vacancy_uid, v.source, v.vacancy_id, v.url, v.title, v.company_key,
+           c.name AS company_name, c.url AS company_url, c.site AS company_site,
+           v.vacancy_date, v.published_at, v.valid_through, v.employment,
+           v.employment_type_text, v.remote, v.job_location_type, v.qualification,
+           v.salary_qualification, v.salary_from, v.salary_to, v.salary_midpoint,
+           v.salary_currency, v.salary_period, a.skills, a.specializations, a.locations,
+           v.human_city_names, v.short_geo, v.description_text,
+           lower(concat_ws(' ', v.title, c.name, v.qualification, v.employment,
+                 v.employment_type_text, v.human_city_names, v.short_geo,
+                 nullif(array_to_string(a.skills, ' '), ''),
+                 nullif(array_to_string(a.specializations, ' '), ''),
+                 nullif(array_to_string(a.locations, ' '), ''),
+                 v.description_text, v.banner_description)) AS search_text
+    FROM gold_vacancies v
+    JOIN arrays a USING (vacancy_uid)
+    LEFT JOIN companies c ON c.company_key = v.company_key
+    WHERE v.company_key IS NOT NULL
+)
+"""
+
+_ENRICHED_BASE = _BASE + "," + _COMPANIES.strip() + "," + _ALL_ITEMS + "," + _ENRICHED.strip()
+
+VACANCIES_ENRICHED_SQL = _ENRICHED_BASE + "\nSELECT * FROM enriched"
+
+HEADLINE_METRICS_SQL_TEMPLATE = (
+    _ENRICHED_BASE
+    + """
+SELECT count(*) AS vacancies_count, count(DISTINCT company_key) AS companies_count,
+       CAST(sum(CASE WHEN remote THEN 1 ELSE 0 END) AS BIGINT) AS remote_count,
+       CASE WHEN count(*) > 0 THEN sum(CASE WHEN remote THEN 1 ELSE 0 END) / count(*) END
+           AS remote_share,
+       count(salary_midpoint) AS salary_count, avg(salary_midpoint) AS salary_avg,
+       quantile_disc(salary_midpoint, 0.5) AS salary_median,
+       min(vacancy_date) AS first_seen_date, max(vacancy_date) AS last_seen_date
+FROM enriched WHERE vacancy_date >= DATE '$AS_OF' - INTERVAL 30 DAY
+"""
+)
+
+RECENT_VACANCIES_SQL_TEMPLATE = (
+    _ENRICHED_BASE
+    + """
+SELECT vacancy_date, source, title, company_name, remote, salary_from, salary_to,
+       salary_currency, salary_period, array_to_string(skills, ', ') AS skills,
+       array_to_string(specializations, ', ') AS specializations,
+       coalesce(human_city_names, short_geo, '') AS location, url
+FROM enriched WHERE vacancy_date >= DATE '$AS_OF' - INTERVAL 30 DAY
+ORDER BY vacancy_date DESC, published_at DESC NULLS LAST, vacancy_uid
+LIMIT 10
+"""
+)
+
+TOP_COMPANIES_ACROSS_SOURCES_SQL = (
+    _over(COMPANY_DEMAND_SQL, "demand")
+    + """SELECT company_name, min(company_url) AS company_url,
+       CAST(sum(vacancies_count) AS BIGINT) AS vacancies_count,
+       CAST(sum(remote_count) AS BIGINT) AS remote_count,
+       CASE WHEN sum(vacancies_count) > 0
+            THEN sum(remote_count) / sum(vacancies_count) END AS remote_share,
+       CAST(sum(salary_count) AS BIGINT) AS salary_count,
+       avg(salary_avg) AS salary_avg, max(last_seen_date) AS last_seen_date
+FROM demand WHERE company_name IS NOT NULL
+GROUP BY company_name
+ORDER BY vacancies_count DESC, company_name
+LIMIT 10"""
+)

@@ -68,6 +68,9 @@ def _compare(duck, sql, frame, ordered: bool):
         (R.SKILL_DEMAND_SQL, jobs.skill_demand),
         (R.SALARY_DISTRIBUTION_SQL, jobs.salary_distribution),
         (R.DECODED_ENVELOPE_SQL, jobs.decode_message_envelope),
+        (R.SILVER_COMPANIES_SQL, jobs.silver_companies),
+        (R.COMPANY_DEMAND_SQL, jobs.company_demand),
+        (R.VACANCIES_ENRICHED_SQL, jobs.vacancies_enriched),
     ],
 )
 def test_tables_match_reference(spark, duck, folder, sql, query):
@@ -81,6 +84,7 @@ def test_tables_match_reference(spark, duck, folder, sql, query):
         (R.TOP_SKILLS_SQL, jobs.top_skills),
         (R.TOP_SKILLS_ACROSS_SOURCES_SQL, jobs.top_skills_across_sources),
         (R.SALARY_HISTOGRAM_SQL, jobs.salary_histogram),
+        (R.TOP_COMPANIES_ACROSS_SOURCES_SQL, jobs.top_companies_across_sources),
     ],
 )
 def test_ordered_queries_match_reference(spark, duck, folder, sql, query):
@@ -92,6 +96,8 @@ def test_ordered_queries_match_reference(spark, duck, folder, sql, query):
     [
         (R.DAILY_TREND_SQL_TEMPLATE, jobs.daily_trend),
         (R.MARKET_OVERVIEW_SQL_TEMPLATE, jobs.market_overview),
+        (R.HEADLINE_METRICS_SQL_TEMPLATE, jobs.headline_metrics),
+        (R.RECENT_VACANCIES_SQL_TEMPLATE, jobs.recent_vacancies),
     ],
 )
 def test_windowed_queries_match_reference(spark, duck, folder, sql, query):
