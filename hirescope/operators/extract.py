@@ -764,21 +764,54 @@ def extraction_run_counts(listing_pages: DataFrame, detail_pages: DataFrame) ->
 # ------------------------------------------------------------- messages
 
 
+RECORD_FIELDS = (
+    "source",
+    "id",
+    "url",
+    "title",
+    "company",
+    "date_posted",
+    "published_at",
+    "published_title",
+    "valid_through",
+    "employment_type_schema",
+    "employment",
+    "employment_type_text",
+    "remote",
+    "job_location_type",
+    "locations",
+    "human_city_names",
+    "short_geo",
+    "qualification",
+    "salary_qualification",
+    "specializations",
+    "skills",
+    "salary",
+    "description_html",
+    "description_text",
+    "banner_description",
+)
+
+
+def message_headers(source: Column) -> Column:
+    """The three standard headers: source, schema version, content type (UTF-8 bytes)."""
+    return encode_headers(
+        [
+            ("source", source),
+            ("schema_version", F.lit(SCHEMA_VERSION)),
+            ("content_type", F.lit(CONTENT_TYPE)),
+        ]
+    )
+
+
 def encode_vacancy_messages(records: DataFrame, topic: str = VACANCY_TOPIC) -> DataFrame:
     """Topic messages for vacancy records: id key, JSON value with nulls kept, three headers."""
-    fields = [c for c in records.columns if c != "fetched_at"]
-    value = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    value = F.to_json(F.struct(*RECORD_FIELDS), {"ignoreNullFields": "false"})
     return records.select(
         F.col("id").cast("binary").alias("key"),
         value.cast("binary").alias("value"),
         F.lit(topic).alias("topic"),
-        encode_headers(
-            [
-                ("source", F.col("source")),
-                ("schema_version", F.lit(SCHEMA_VERSION)),
-                ("content_type", F.lit(CONTENT_TYPE)),
-            ]
-        ).alias("headers"),
+        message_headers(F.col("source")).alias("headers"),
     )
 
 
@@ -795,11 +828,5 @@ def encode_dead_letter_messages(dead_letters: DataFrame, topic: str = ERROR_TOPI
         F.lit(None).cast("binary").alias("key"),
         value.cast("binary").alias("value"),
         F.lit(topic).alias("topic"),
-        encode_headers(
-            [
-                ("source", F.col("source")),
-                ("schema_version", F.lit(SCHEMA_VERSION)),
-                ("content_type", F.lit(CONTENT_TYPE)),
-            ]
-        ).alias("headers"),
+        message_headers(F.col("source")).alias("headers"),
     )

@@ -209,19 +209,46 @@ def source_totals(gold_vacancies: DataFrame) -> DataFrame:
     )
 
 
+def item_facts(vacancies: DataFrame, bridges: dict[str, DataFrame]) -> DataFrame:
+    """One row per (vacancy, item) over all three kinds, with the vacancy fields marts need.
+
+    The three bridges are unioned with a kind tag and joined to the vacancies
+    once, so the demand marts and company breadth share one large join
+    instead of running four.
+    """
+    tagged = None
+    for kind in ITEM_KINDS:
+        if kind.bridge_table not in bridges:
+            continue
+        part = bridges[kind.bridge_table].select(
+            "vacancy_uid",
+            F.lit(kind.array_col).alias("kind"),
+            F.col(kind.key_col).alias("item_key"),
+        )
+        tagged = part if tagged is None else tagged.unionByName(part)
+    g = with_gold_fields(vacancies).select(
+        "vacancy_uid", "source", "company_key", "remote", "salary_midpoint", "vacancy_date"
+    )
+    return tagged.join(g, "vacancy_uid", "inner")
+
+
 def build_item_demand(
     vacancies: DataFrame,
     bridge: DataFrame,
     dimension: DataFrame,
     kind: ItemKind,
     stamp: datetime | None = None,
+    facts: DataFrame | None = None,
 ) -> DataFrame:
-    """Per (source, item): vacancies, share of the source, companies, remote and salary figures."""
-    g = with_gold_fields(vacancies).select(
-        "vacancy_uid", "source", "company_key", "remote", "salary_midpoint", "vacancy_date"
-    )
-    facts = bridge.select("vacancy_uid", kind.key_col).join(g, "vacancy_uid", "inner")
-    agg = facts.groupBy("source", kind.key_col).agg(
+    """Per (source, item): vacancies, share of the source, companies, remote and salary figures.
+
+    ``facts`` (from ``item_facts``) may be passed to reuse one shared join;
+    otherwise this kind's bridge is joined to the vacancies here.
+    """
+    if facts is None:
+        facts = item_facts(vacancies, {kind.bridge_table: bridge})
+    mine = facts.filter(F.col("kind") == kind.array_col).withColumnRenamed("item_key", kind.key_col)
+    agg = mine.groupBy("source", kind.key_col).agg(
         F.count(F.lit(1)).alias("vacancies_count"),
         F.count_distinct("company_key").alias("companies_count"),
         F.sum(remote_flag()).cast("bigint").alias("remote_count"),
@@ -232,7 +259,8 @@ def build_item_demand(
     names = dimension.select(
         kind.key_col, F.col("name").alias(kind.name_col), "normalized_name"
     )
-    result = agg.join(names, kind.key_col, "left").join(source_totals(g), "source", "left")
+    totals = source_totals(with_gold_fields(vacancies))
+    result = agg.join(names, kind.key_col, "left").join(totals, "source", "left")
     return result.select(
         "source",
         kind.key_col,
@@ -256,24 +284,15 @@ def build_item_demand(
 # ------------------------------------------------------------- company
 
 
-def company_breadth(vacancies: DataFrame, bridges: dict[str, DataFrame]) -> DataFrame:
+def company_breadth(facts: DataFrame) -> DataFrame:
     """Distinct skills, specializations and locations per (source, company_key).
 
-    Bridges are unioned with a kind tag, de-duplicated per company and kind,
-    then counted: two partial-aggregating passes and no Expand of the rows.
-    Company-less vacancies are excluded, so the NULL company gets no counts.
+    Items are de-duplicated per company and kind, then counted: two partially
+    aggregating passes and no Expand of the rows. Company-less vacancies are
+    excluded, so the NULL company gets no counts.
     """
-    owners = vacancies.filter(F.col("company_key").isNotNull()).select(
-        "vacancy_uid", "source", "company_key"
-    )
-    tagged = None
-    for kind in ITEM_KINDS:
-        part = bridges[kind.bridge_table].select(
-            "vacancy_uid", F.lit(kind.array_col).alias("kind"), F.col(kind.key_col).alias("item_key")
-        )
-        tagged = part if tagged is None else tagged.unionByName(part)
     distinct_items = (
-        tagged.join(owners, "vacancy_uid", "inner")
+        facts.filter(F.col("company_key").isNotNull())
         .select("source", "company_key", "kind", "item_key")
         .distinct()
     )
@@ -290,8 +309,11 @@ def build_company_demand(
     companies: DataFrame,
     bridges: dict[str, DataFrame],
     stamp: datetime | None = None,
+    facts: DataFrame | None = None,
 ) -> DataFrame:
     """Per (source, company_key), the NULL company included as its own group."""
+    if facts is None:
+        facts = item_facts(vacancies, bridges)
     g = with_gold_fields(vacancies)
     agg = g.groupBy("source", "company_key").agg(
         F.count(F.lit(1)).alias("vacancies_count"),
@@ -308,7 +330,7 @@ def build_company_demand(
     )
     # NULL keys never match in these joins, which leaves the NULL company with
     # no attributes and zero breadth.
-    result = agg.join(company_breadth(vacancies, bridges), ["source", "company_key"], "left").join(
+    result = agg.join(company_breadth(facts), ["source", "company_key"], "left").join(
         company_attrs, "company_key", "left"
     )
     counts = [F.coalesce(F.col(f"{k.array_col}_count"), F.lit(0)).cast("bigint") for k in ITEM_KINDS]

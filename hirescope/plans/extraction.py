@@ -20,18 +20,30 @@ def extraction_messages(
     vacancy_topic: str = X.VACANCY_TOPIC,
     error_topic: str = X.ERROR_TOPIC,
 ) -> DataFrame:
-    """Vacancy messages for good pages and dead-letter messages for failing ones."""
+    """Vacancy messages for good pages and dead-letter messages for failing ones.
+
+    One pass over the pages: each row becomes exactly one message, chosen by
+    whether the page produced errors, so extraction and its helpers run once.
+    """
     assembled = X.assemble_records(detail_pages)
-    good = assembled.filter(F.size("errors") == 0).select("fetched_at", "record.*")
-    failed = assembled.filter(F.size("errors") > 0).select(
-        F.lit("parse").alias("stage"),
-        "source",
-        "url",
-        F.lit(None).cast("string").alias("vacancy_id"),
-        F.element_at("errors", 1).alias("error"),
+    good = F.size("errors") == 0
+    record_fields = [f"record.{name}" for name in X.RECORD_FIELDS]
+    vacancy_value = F.to_json(
+        F.struct(*[F.col(c) for c in record_fields]), {"ignoreNullFields": "false"}
+    )
+    letter_value = F.to_json(
+        F.struct(
+            F.lit("parse").alias("stage"),
+            F.col("source"),
+            F.col("url"),
+            F.element_at("errors", 1).alias("error"),
+        )
     )
-    return X.encode_vacancy_messages(good, vacancy_topic).unionByName(
-        X.encode_dead_letter_messages(failed, error_topic)
+    return assembled.select(
+        F.when(good, F.col("record.id").cast("binary")).alias("key"),
+        F.when(good, vacancy_value).otherwise(letter_value).cast("binary").alias("value"),
+        F.when(good, F.lit(vacancy_topic)).otherwise(F.lit(error_topic)).alias("topic"),
+        X.message_headers(F.col("source")).alias("headers"),
     )
 
 

@@ -10,16 +10,31 @@ from pyspark.sql import DataFrame
 from hirescope.operators import marts as M
 from hirescope.operators.normalize import ITEM_KINDS
 from hirescope.plans.silver import table_counts
+from hirescope.session import cut_lineage
 from hirescope.sources.lakehouse import GOLD_TABLE_NAMES, Lakehouse
 
 
 class GoldFrames(Mapping[str, DataFrame]):
     """The seven gold marts over silver frames, each built only when first asked for."""
 
-    def __init__(self, silver: Mapping[str, DataFrame], stamp: datetime | None = None):
+    def __init__(
+        self,
+        silver: Mapping[str, DataFrame],
+        stamp: datetime | None = None,
+        materialize: bool = False,
+    ):
         self._silver = silver
         self._stamp = stamp
+        self._materialize = materialize
         self._built: dict[str, DataFrame] = {}
+        self._facts: DataFrame | None = None
+
+    def facts(self) -> DataFrame:
+        """The shared (vacancy, item) join; written once when materialising."""
+        if self._facts is None:
+            facts = M.item_facts(self._silver["vacancies"], self._bridges())
+            self._facts = cut_lineage(facts) if self._materialize else facts
+        return self._facts
 
     def _bridges(self) -> dict[str, DataFrame]:
         return {k.bridge_table: self._silver[k.bridge_table] for k in ITEM_KINDS}
@@ -37,7 +52,7 @@ class GoldFrames(Mapping[str, DataFrame]):
             return M.build_vacancy_overview_daily(vacancies, stamp)
         if name == "company_demand":
             return M.build_company_demand(
-                vacancies, self._silver["companies"], self._bridges(), stamp
+                vacancies, self._silver["companies"], self._bridges(), stamp, self.facts()
             )
         if name == "salary_distribution":
             return M.build_salary_distribution(vacancies, stamp)
@@ -49,6 +64,7 @@ class GoldFrames(Mapping[str, DataFrame]):
                     self._silver[kind.dimension_table],
                     kind,
                     stamp,
+                    self.facts(),
                 )
         raise KeyError(name)
 
@@ -67,10 +83,14 @@ class GoldFrames(Mapping[str, DataFrame]):
 
 
 def build_gold_frames(
-    silver: Mapping[str, DataFrame], stamp: datetime | None = None
+    silver: Mapping[str, DataFrame], stamp: datetime | None = None, materialize: bool = False
 ) -> GoldFrames:
-    """The seven gold marts as lazy DataFrames over silver frames (rejects unused)."""
-    return GoldFrames(silver, stamp)
+    """The seven gold marts as lazy DataFrames over silver frames (rejects unused).
+
+    With ``materialize`` the (vacancy, item) join shared by four marts is
+    computed once and reused.
+    """
+    return GoldFrames(silver, stamp, materialize)
 
 
 def read_silver(lake: Lakehouse) -> dict[str, DataFrame]:
@@ -88,6 +108,6 @@ def refresh_gold(lake: Lakehouse, stamp: datetime | None = None) -> DataFrame:
     """
     lake.ensure_provisioned()
     stamp = stamp or datetime.now(timezone.utc)
-    frames = build_gold_frames(read_silver(lake), stamp)
+    frames = build_gold_frames(read_silver(lake), stamp, materialize=True)
     counts = [(name, lake.overwrite(name, frame)) for name, frame in frames.items()]
     return table_counts(lake.spark, counts)
