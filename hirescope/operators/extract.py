@@ -51,13 +51,21 @@ ERROR_TOPIC = "lake.errors.vacancies"
 
 
 def attr_value(tag: Column, name: str) -> Column:
-    """Value of an attribute inside an opening tag ("" when absent), any quoting."""
+    """Value of an attribute inside an opening tag ("" when absent), any quoting.
+
+    Character references in the value are decoded for the ampersand, quotes
+    and angle brackets, as an HTML parser would.
+    """
     pattern = rf"(?is)\s{name}\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))"
-    return F.concat(
+    raw = F.concat(
         F.regexp_extract(tag, pattern, 1),
         F.regexp_extract(tag, pattern, 2),
         F.regexp_extract(tag, pattern, 3),
     )
+    decoded = raw
+    for entity, char in (("&quot;", '"'), ("&#39;", "'"), ("&lt;", "<"), ("&gt;", ">"), ("&amp;", "&")):
+        decoded = F.replace(decoded, F.lit(entity), F.lit(char))
+    return F.when(raw.contains("&"), decoded).otherwise(raw)
 
 
 def has_attr(tag: Column, name: str) -> Column:
@@ -209,187 +217,196 @@ def page_documents(detail_pages: DataFrame) -> DataFrame:
     )
 
 
-def python_str(v: Column) -> Column:
-    """Text of a scalar variant as Python's str() gives it for ids."""
-    t = J.type_of(v)
+def python_str(v: str) -> str:
+    """SQL text of a scalar variant as Python's str() gives it for ids."""
     return (
-        F.when(t == "BOOLEAN", F.when(F.try_variant_get(v, "$", "boolean"), "True").otherwise("False"))
-        .otherwise(J.as_string(v))
+        f"CASE WHEN {J.type_of(v)} = 'BOOLEAN' THEN "
+        f"CASE WHEN {J.as_boolean(v)} THEN 'True' ELSE 'False' END "
+        f"ELSE {J.as_string(v)} END"
     )
 
 
 def embedded_json_documents(detail_pages: DataFrame) -> DataFrame:
-    docs = page_documents(detail_pages)
-    vacancy_id = J.field(J.field(F.col("state"), "vacancy"), "id")
-    valid_id = (F.col("state_kind") == "object") & (J.is_string(vacancy_id) | J.is_number(vacancy_id))
-    return docs.select(
+    vid = J.field(J.field("state", "vacancy"), "id")
+    return page_documents(detail_pages).selectExpr(
         "url",
         "fetched_at",
         "ld_kind",
         "state_kind",
-        F.when(valid_id, J.as_string(vacancy_id)).alias("state_vacancy_id"),
+        f"CASE WHEN state_kind = 'object' AND ({J.is_string(vid)} OR {J.is_number(vid)})"
+        f" THEN {J.as_string(vid)} END AS state_vacancy_id",
     )
 
 
 def _page_fields(docs: DataFrame) -> DataFrame:
     """Stage the variant sub-documents every rule reads, so each is extracted once."""
-    ld, st = F.col("ld"), F.col("state")
-    v_raw, c_raw = J.field(st, "vacancy"), J.field(st, "company")
-    return docs.select(
+    located = docs.selectExpr(
+        "*",
+        f"{J.field('state', 'vacancy')} AS v_raw",
+        f"{J.field('state', 'company')} AS c_raw",
+        f"{J.field('ld', 'hiringOrganization')} AS ho",
+        f"{J.field('ld', 'identifier')} AS ident",
+        f"{J.field('ld', 'baseSalary')} AS bs",
+        f"{J.field('ld', 'jobLocation')} AS job_location",
+    ).selectExpr(
+        "*",
+        f"CASE WHEN {J.is_object('v_raw')} THEN v_raw END AS v",
+        f"CASE WHEN {J.is_object('c_raw')} THEN c_raw END AS c",
+    )
+    return located.selectExpr(
         "*",
-        v_raw.alias("v_raw"),
-        c_raw.alias("c_raw"),
-        F.when(J.is_object(v_raw), v_raw).alias("v"),
-        F.when(J.is_object(c_raw), c_raw).alias("c"),
-        J.field(ld, "hiringOrganization").alias("ho"),
-        J.field(ld, "identifier").alias("ident"),
-        J.field(ld, "baseSalary").alias("bs"),
-        J.field(ld, "jobLocation").alias("job_location"),
-    ).withColumns(
-        {
-            "v_company": J.field(F.col("v"), "company"),
-            "c_url": J.field(F.col("c"), "url"),
-            "pub": J.field(F.col("v"), "publishedDate"),
-            "sal_q": J.field(F.col("v"), "salaryQualification"),
-            "v_salary": J.field(F.col("v"), "salary"),
-            "divisions": J.field(F.col("v"), "divisions"),
-            "v_skills": J.field(F.col("v"), "skills"),
-            "bs_value": J.field(F.col("bs"), "value"),
-        }
-    )
-
-
-def _location_of(place: Column) -> Column:
+        f"{J.field('v', 'company')} AS v_company",
+        f"{J.field('c', 'url')} AS c_url",
+        f"{J.field('v', 'publishedDate')} AS pub",
+        f"{J.field('v', 'salaryQualification')} AS sal_q",
+        f"{J.field('v', 'salary')} AS v_salary",
+        f"{J.field('v', 'divisions')} AS divisions",
+        f"{J.field('v', 'skills')} AS v_skills",
+        f"{J.field('bs', 'value')} AS bs_value",
+    )
+
+
+def _location_sql(place: str) -> str:
     """One place of jobLocation as text, or NULL: text address, joined address parts, or name."""
     address = J.field(place, "address")
-    parts = [J.field(address, k) for k in ("addressLocality", "addressRegion", "addressCountry")]
-    part_texts = [
-        F.when(J.is_string(p), J.as_string(p)).when(
-            J.is_object(p) & J.truthy(J.field(p, "name")), J.as_string(J.field(p, "name"))
+    part_texts = []
+    for key in ("addressLocality", "addressRegion", "addressCountry"):
+        part = J.field(address, key)
+        name = J.field(part, "name")
+        part_texts.append(
+            f"CASE WHEN {J.is_string(part)} THEN {J.as_string(part)}"
+            f" WHEN {J.is_object(part)} AND {J.truthy(name)} THEN {J.as_string(name)} END"
         )
-        for p in parts
-    ]
-    joined = F.concat_ws(", ", *part_texts)
     name = J.field(place, "name")
     text = (
-        F.when(~J.is_object(place), F.lit(None))
-        .when(J.is_string(address), J.as_string(address))
-        .when(J.is_object(address), joined)
-        .when(J.is_string(name), J.as_string(name))
+        f"CASE WHEN NOT {J.is_object(place)} THEN NULL"
+        f" WHEN {J.is_string(address)} THEN {J.as_string(address)}"
+        f" WHEN {J.is_object(address)} THEN concat_ws(', ', {', '.join(part_texts)})"
+        f" WHEN {J.is_string(name)} THEN {J.as_string(name)} END"
     )
-    return F.when(text != "", text)
+    return f"nullif({text}, '')"
 
 
-def locations_of(job_location: Column) -> Column:
+def locations_sql(job_location: str) -> str:
     """Location strings of jobLocation, a list of places or one place; empties dropped."""
-    places = F.when(J.is_array(job_location), J.as_array(job_location)).otherwise(
-        F.array(job_location)
+    places = (
+        f"CASE WHEN {J.is_array(job_location)} THEN {J.as_array(job_location)}"
+        f" ELSE array({job_location}) END"
+    )
+    return (
+        f"coalesce(filter(transform({places}, p -> {_location_sql('p')}), s -> s IS NOT NULL),"
+        " CAST(array() AS array<string>))"
     )
-    texts = F.transform(places, _location_of)
-    return F.coalesce(F.filter(texts, lambda s: s.isNotNull()), F.array().cast("array<string>"))
 
 
-def _divisions_ok(items: Column) -> Column:
+def _list_ok_sql(items: str) -> str:
     """A list that can be iterated for titles: missing, "", {}, or a list of objects."""
-    listed = J.is_array(items) & F.forall(
-        F.coalesce(J.as_array(items), F.array()), lambda i: J.is_object(i)
-    )
-    empty_text = J.is_string(items) & (J.as_string(items) == "")
-    empty_object = J.is_object(items) & (J.object_size(items) == 0)
-    return items.isNull() | listed | empty_text | empty_object
+    listed = f"coalesce({J.is_array(items)} AND forall({J.as_array(items)}, i -> {J.is_object('i')}), false)"
+    empty_text = f"({J.is_string(items)} AND {J.as_string(items)} = '')"
+    empty_object = f"({J.is_object(items)} AND {J.object_size(items)} = 0)"
+    return f"({items} IS NULL OR {listed} OR {empty_text} OR {empty_object})"
 
 
-def _titles(items: Column) -> Column:
+def _titles_sql(items: str) -> str:
     """Truthy ``title`` values of a list of objects, as variants."""
-    listed = F.coalesce(J.as_array(items), F.array().cast("array<variant>"))
-    return F.filter(F.transform(listed, lambda i: J.field(i, "title")), lambda t: J.truthy(t))
+    listed = f"coalesce({J.as_array(items)}, CAST(array() AS array<variant>))"
+    return f"filter(transform({listed}, i -> {J.field('i', 'title')}), t -> {J.truthy('t')})"
 
 
 BOOL_TRUE = ("1", "on", "t", "true", "y", "yes")
 BOOL_FALSE = ("0", "off", "f", "false", "n", "no")
 
+ISO_DATE_VALUE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_TIME_VALUE = (
+    "^([0-9]{4}-[0-9]{2}-[0-9]{2})[Tt _]([0-9]{2}):([0-9]{2})(:([0-9]{2})([.][0-9]+)?)?"
+    "(Z|z|[+-][0-9]{2}:?[0-9]{2})?$"
+)
+NUMBER_TEXT = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
 
-def _coerce_bool(v: Column) -> tuple[Column, Column]:
+def _sql_list(values: tuple[str, ...]) -> str:
+    return ", ".join(f"'{v}'" for v in values)
+
+
+def _ok(v: str, value: str) -> str:
+    return f"({J.is_null_or_missing(v)} OR ({value}) IS NOT NULL)"
+
+
+def _coerce_bool(v: str) -> tuple[str, str]:
     """(value, ok) for an optional boolean: JSON booleans, 0/1 and yes/no style text."""
-    text = F.lower(J.as_string(v))
-    num = J.as_double(v)
+    text = f"lower({J.as_string(v)})"
     value = (
-        F.when(J.is_boolean(v), F.try_variant_get(v, "$", "boolean"))
-        .when(J.is_string(v) & text.isin(*BOOL_TRUE), F.lit(True))
-        .when(J.is_string(v) & text.isin(*BOOL_FALSE), F.lit(False))
-        .when(J.is_number(v) & (num == 1), F.lit(True))
-        .when(J.is_number(v) & (num == 0), F.lit(False))
+        f"CASE WHEN {J.is_boolean(v)} THEN {J.as_boolean(v)}"
+        f" WHEN {J.is_string(v)} AND {text} IN ({_sql_list(BOOL_TRUE)}) THEN true"
+        f" WHEN {J.is_string(v)} AND {text} IN ({_sql_list(BOOL_FALSE)}) THEN false"
+        f" WHEN {J.is_number(v)} AND {J.as_double(v)} = 1 THEN true"
+        f" WHEN {J.is_number(v)} AND {J.as_double(v)} = 0 THEN false END"
     )
-    return value, J.is_null_or_missing(v) | value.isNotNull()
+    return value, _ok(v, value)
 
 
-def _coerce_int(v: Column) -> tuple[Column, Column]:
-    """(value, ok) for an optional integer: whole numbers, numeric text, booleans."""
-    num = J.as_double(v)
-    text = F.trim(J.as_string(v))
+def _coerce_int(v: str) -> tuple[str, str]:
+    """(value, ok) for an optional integer: whole numbers, integer text, booleans."""
+    num, text = J.as_double(v), f"trim({J.as_string(v)})"
     value = (
-        F.when(J.is_number(v) & (num == F.floor(num)), F.try_variant_get(v, "$", "bigint"))
-        .when(J.is_string(v) & text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint"))
-        .when(J.is_boolean(v), F.try_variant_get(v, "$", "boolean").cast("bigint"))
+        f"CASE WHEN {J.is_number(v)} AND {num} = floor({num})"
+        f" THEN try_variant_get({v}, '$', 'bigint')"
+        f" WHEN {J.is_string(v)} AND {text} RLIKE '^[+-]?[0-9]+$' THEN try_cast({text} AS bigint)"
+        f" WHEN {J.is_boolean(v)} THEN CAST({J.as_boolean(v)} AS bigint) END"
     )
-    return value, J.is_null_or_missing(v) | value.isNotNull()
+    return value, _ok(v, value)
 
 
-def _coerce_float(v: Column) -> tuple[Column, Column]:
-    text = F.trim(J.as_string(v))
+def _coerce_float(v: str) -> tuple[str, str]:
+    text = f"trim({J.as_string(v)})"
     value = (
-        F.when(J.is_number(v), J.as_double(v))
-        .when(
-            J.is_string(v) & text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"),
-            text.try_cast("double"),
-        )
-        .when(J.is_boolean(v), F.try_variant_get(v, "$", "boolean").cast("double"))
+        f"CASE WHEN {J.is_number(v)} THEN {J.as_double(v)}"
+        f" WHEN {J.is_string(v)} AND {text} RLIKE '{NUMBER_TEXT}' THEN try_cast({text} AS double)"
+        f" WHEN {J.is_boolean(v)} THEN CAST({J.as_boolean(v)} AS double) END"
     )
-    return value, J.is_null_or_missing(v) | value.isNotNull()
-
+    return value, _ok(v, value)
 
-ISO_DATE_VALUE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-ISO_DATE_TIME_VALUE = (
-    r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[Tt _]([0-9]{2}):([0-9]{2})(:([0-9]{2})(\.[0-9]+)?)?"
-    r"(Z|z|[+-][0-9]{2}:?[0-9]{2})?$"
-)
 
-
-def _coerce_date(v: Column) -> tuple[Column, Column]:
+def _coerce_date(v: str) -> tuple[str, str]:
     """(ISO date text, ok): a date, or a date-time whose time of day is midnight."""
     text = J.as_string(v)
-    is_text = J.is_string(v)
-    date_part = F.regexp_extract(text, ISO_DATE_TIME_VALUE, 1)
-    midnight = text.rlike(ISO_DATE_TIME_VALUE) & (
-        F.regexp_replace(
-            F.regexp_extract(text, r"[Tt _]([0-9:.]+)", 1), r"[0:.]", ""
-        )
-        == ""
+    midnight = (
+        f"({text} RLIKE '{ISO_DATE_TIME_VALUE}' AND regexp_replace("
+        f"regexp_extract({text}, '[Tt _]([0-9:.]+)', 1), '[0:.]', '') = '')"
     )
     candidate = (
-        F.when(is_text & text.rlike(ISO_DATE_VALUE), text)
-        .when(is_text & midnight, date_part)
+        f"CASE WHEN {J.is_string(v)} AND {text} RLIKE '{ISO_DATE_VALUE}' THEN {text}"
+        f" WHEN {J.is_string(v)} AND {midnight}"
+        f" THEN regexp_extract({text}, '{ISO_DATE_TIME_VALUE}', 1) END"
     )
-    value = F.when(candidate.try_cast("date").isNotNull(), candidate)
-    return value, J.is_null_or_missing(v) | value.isNotNull()
+    value = f"CASE WHEN try_cast({candidate} AS date) IS NOT NULL THEN {candidate} END"
+    return value, _ok(v, value)
 
 
-def _coerce_datetime(v: Column) -> tuple[Column, Column]:
+def _coerce_datetime(v: str) -> tuple[str, str]:
     text = J.as_string(v)
-    parsed = F.regexp_replace(text, r"[tT _]", "T")
-    ok_text = J.is_string(v) & (text.rlike(ISO_DATE_TIME_VALUE) | text.rlike(ISO_DATE_VALUE))
-    value = F.when(ok_text & F.substring(parsed, 1, 10).try_cast("date").isNotNull(), text)
-    return value, J.is_null_or_missing(v) | value.isNotNull()
+    shaped = (
+        f"({J.is_string(v)} AND ({text} RLIKE '{ISO_DATE_TIME_VALUE}'"
+        f" OR {text} RLIKE '{ISO_DATE_VALUE}'))"
+    )
+    value = (
+        f"CASE WHEN {shaped} AND try_cast(substring({text}, 1, 10) AS date) IS NOT NULL"
+        f" THEN {text} END"
+    )
+    return value, _ok(v, value)
+
+
+def _text(v: str) -> tuple[str, str]:
+    return f"CASE WHEN {J.is_string(v)} THEN {J.as_string(v)} END", J.string_or_null_ok(v)
 
 
-def _join_url(root: Column, href: Column) -> Column:
+def _join_url_sql(root: str, href: str) -> str:
     """``href`` resolved against a site root (scheme://host)."""
-    scheme = F.regexp_extract(root, r"^([^:]+):", 1)
     return (
-        F.when(href.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), href)
-        .when(href.startswith("//"), F.concat(scheme, F.lit(":"), href))
-        .when(href.startswith("/"), F.concat(root, href))
-        .otherwise(F.concat(root, F.lit("/"), href))
+        f"CASE WHEN {href} RLIKE '^[A-Za-z][A-Za-z0-9+.-]*:' THEN {href}"
+        f" WHEN startswith({href}, '//') THEN concat(regexp_extract({root}, '^([^:]+):', 1), ':', {href})"
+        f" WHEN startswith({href}, '/') THEN concat({root}, {href})"
+        f" ELSE concat({root}, '/', {href}) END"
     )
 
 
@@ -415,164 +432,61 @@ TEXT_FIELDS = (
 
 def _chosen_values(f: DataFrame) -> DataFrame:
     """Stage 2: pick each record field's source variant by the precedence rules."""
-    v, c, ho, ld = F.col("v"), F.col("c"), F.col("ho"), F.col("ld")
-    bs, bsv, sal, pub = F.col("bs"), F.col("bs_value"), F.col("v_salary"), F.col("pub")
-    c_name, site_href = J.field(c, "name"), J.field(F.col("c_url"), "href")
-    min_value = J.field(bsv, "minValue")
-    state_salary = J.truthy(sal)
-    base_salary = ~state_salary & J.truthy(bs)
-    return f.select(
-        "url",
-        "fetched_at",
-        "ld_kind",
-        "state_kind",
-        "v_raw",
-        "c_raw",
-        "ho",
-        "ident",
-        "bs",
-        "bs_value",
-        "v_company",
-        "c_url",
-        "pub",
-        "sal_q",
-        "v_salary",
-        "divisions",
-        "v_skills",
-        "job_location",
-        J.field(v, "id").alias("v_id"),
-        J.field(F.col("ident"), "value").alias("id_fallback"),
-        J.truthy(c_name).alias("has_c_name"),
-        J.truthy(site_href).alias("has_site_href"),
-        F.when(J.truthy(c_name), c_name).otherwise(J.field(ho, "name")).alias("company_name"),
-        F.when(J.truthy(site_href), site_href).otherwise(J.field(ho, "sameAs")).alias("company_site"),
-        J.field(c, "href").alias("href"),
-        J.field(F.col("v_company"), "id").alias("company_id"),
-        J.first_truthy(J.field(v, "title"), J.field(ld, "title")).alias("title"),
-        J.first_truthy(J.field(v, "description"), J.field(ld, "description")).alias(
-            "description_html"
+    c_name, site_href = J.field("c", "name"), J.field("c_url", "href")
+    min_value = J.field("bs_value", "minValue")
+    state_salary = J.truthy("v_salary")
+    base_salary = f"(NOT {state_salary} AND {J.truthy('bs')})"
+    picks = {
+        "v_id": J.field("v", "id"),
+        "id_fallback": J.field("ident", "value"),
+        "has_c_name": J.truthy(c_name),
+        "has_site_href": J.truthy(site_href),
+        "company_name": f"CASE WHEN {J.truthy(c_name)} THEN {c_name} ELSE {J.field('ho', 'name')} END",
+        "company_site": (
+            f"CASE WHEN {J.truthy(site_href)} THEN {site_href} ELSE {J.field('ho', 'sameAs')} END"
         ),
-        J.field(ld, "datePosted").alias("date_posted"),
-        J.field(ld, "validThrough").alias("valid_through"),
-        J.field(pub, "date").alias("published_at"),
-        J.field(pub, "title").alias("published_title"),
-        J.field(ld, "employmentType").alias("employment_type_schema"),
-        J.field(v, "employment").alias("employment"),
-        J.field(v, "employmentType").alias("employment_type_text"),
-        J.field(v, "remoteWork").alias("remote"),
-        J.field(ld, "jobLocationType").alias("job_location_type"),
-        J.field(v, "humanCityNames").alias("human_city_names"),
-        J.field(v, "shortGeo").alias("short_geo"),
-        J.field(v, "qualification").alias("qualification"),
-        J.field(F.col("sal_q"), "title").alias("salary_qualification"),
-        J.field(v, "bannerDescription").alias("banner_description"),
-        state_salary.alias("state_salary"),
-        base_salary.alias("base_salary"),
-        F.when(state_salary, J.field(sal, "from"))
-        .when(base_salary, F.when(J.truthy(min_value), min_value).otherwise(J.field(bsv, "value")))
-        .alias("salary_from"),
-        F.when(state_salary, J.field(sal, "to"))
-        .when(base_salary, J.field(bsv, "maxValue"))
-        .alias("salary_to"),
-        F.when(state_salary, J.field(sal, "currency"))
-        .when(base_salary, J.field(bs, "currency"))
-        .alias("salary_currency"),
-        F.when(state_salary, J.field(sal, "formatted")).alias("salary_formatted"),
-        F.when(base_salary, J.field(bsv, "unitText")).alias("salary_period"),
-    )
-
-
-def _coerced_values(chosen: DataFrame) -> DataFrame:
-    """Stage 3: coerce each chosen variant to its record type and flag what fails."""
-    col = F.col
-    url_tail = F.regexp_extract(F.regexp_replace(col("url"), r"/+$", ""), r"([^/]*)$", 1)
-    record_id = (
-        F.when(J.truthy(col("v_id")), python_str(col("v_id")))
-        .when(J.truthy(col("id_fallback")), python_str(col("id_fallback")))
-        .otherwise(url_tail)
-    )
-    company_id, company_id_ok = _coerce_int(col("company_id"))
-    date_posted, date_posted_ok = _coerce_date(col("date_posted"))
-    valid_through, valid_through_ok = _coerce_date(col("valid_through"))
-    published_at, published_ok = _coerce_datetime(col("published_at"))
-    remote, remote_ok = _coerce_bool(col("remote"))
-    salary_from, salary_from_ok = _coerce_float(col("salary_from"))
-    salary_to, salary_to_ok = _coerce_float(col("salary_to"))
-    texts = [
-        expr
-        for name in TEXT_FIELDS
-        for expr in (
-            F.when(J.is_string(col(name)), J.as_string(col(name))).alias(f"{name}_value"),
-            J.string_or_null_ok(col(name)).alias(f"{name}_ok"),
-        )
-    ]
-    href = col("href")
-    root = site_root(col("url"))
-    divisions, skills = col("divisions"), col("v_skills")
-    spec_titles, skill_titles = _titles(divisions), _titles(skills)
-    return chosen.select(
-        "url",
-        "fetched_at",
-        board_of(col("url")).alias("source"),
-        record_id.alias("id_value"),
-        F.when(J.truthy(col("title")), J.as_string(col("title")))
-        .otherwise(F.lit(""))
-        .alias("title_value"),
-        (~J.truthy(col("title")) | J.is_string(col("title"))).alias("title_ok"),
-        company_id.alias("company_id_value"),
-        company_id_ok.alias("company_id_ok"),
-        F.when(J.truthy(href), _join_url(root, J.as_string(href))).alias("company_url_value"),
-        date_posted.alias("date_posted_value"),
-        date_posted_ok.alias("date_posted_ok"),
-        valid_through.alias("valid_through_value"),
-        valid_through_ok.alias("valid_through_ok"),
-        published_at.alias("published_at_value"),
-        published_ok.alias("published_at_ok"),
-        remote.alias("remote_value"),
-        remote_ok.alias("remote_ok"),
-        salary_from.alias("salary_from_value"),
-        salary_from_ok.alias("salary_from_ok"),
-        salary_to.alias("salary_to_value"),
-        salary_to_ok.alias("salary_to_ok"),
-        F.when(col("state_salary"), F.lit(STATE_SALARY_PERIOD)).alias("state_period"),
-        *texts,
-        locations_of(col("job_location")).alias("locations_value"),
-        F.transform(spec_titles, J.as_string).alias("specializations_value"),
-        F.forall(spec_titles, lambda t: J.is_string(t)).alias("specializations_ok"),
-        F.transform(skill_titles, J.as_string).alias("skills_value"),
-        F.forall(skill_titles, lambda t: J.is_string(t)).alias("skills_ok"),
-        # Shape failures: the page's documents cannot be read as expected.
-        (col("ld_kind") == "malformed").alias("ld_malformed"),
-        (col("state_kind") == "malformed").alias("state_malformed"),
-        (col("ld_kind") == "other").alias("ld_not_object"),
-        (col("state_kind") == "other").alias("state_not_object"),
-        (J.is_present(col("v_raw")) & ~J.is_object(col("v_raw"))).alias("state_vacancy_not_object"),
-        (J.is_present(col("c_raw")) & ~J.is_object(col("c_raw"))).alias("state_company_not_object"),
-        (~_divisions_ok(divisions)).alias("divisions_not_list"),
-        (~_divisions_ok(skills)).alias("skills_not_list"),
-        (
-            ~J.truthy(col("v_id")) & J.is_present(col("ident")) & ~J.is_object(col("ident"))
-        ).alias("identifier_not_object"),
-        (
-            (~col("has_c_name") | ~col("has_site_href"))
-            & J.is_present(col("ho"))
-            & ~J.is_object(col("ho"))
-        ).alias("hiring_organization_not_object"),
-        (J.truthy(col("c_url")) & ~J.is_object(col("c_url"))).alias("company_url_not_object"),
-        (J.truthy(col("v_company")) & ~J.is_object(col("v_company"))).alias(
-            "vacancy_company_not_object"
+        "href": J.field("c", "href"),
+        "company_id": J.field("v_company", "id"),
+        "title": J.first_truthy(J.field("v", "title"), J.field("ld", "title")),
+        "description_html": J.first_truthy(J.field("v", "description"), J.field("ld", "description")),
+        "date_posted": J.field("ld", "datePosted"),
+        "valid_through": J.field("ld", "validThrough"),
+        "published_at": J.field("pub", "date"),
+        "published_title": J.field("pub", "title"),
+        "employment_type_schema": J.field("ld", "employmentType"),
+        "employment": J.field("v", "employment"),
+        "employment_type_text": J.field("v", "employmentType"),
+        "remote": J.field("v", "remoteWork"),
+        "job_location_type": J.field("ld", "jobLocationType"),
+        "human_city_names": J.field("v", "humanCityNames"),
+        "short_geo": J.field("v", "shortGeo"),
+        "qualification": J.field("v", "qualification"),
+        "salary_qualification": J.field("sal_q", "title"),
+        "banner_description": J.field("v", "bannerDescription"),
+        "state_salary": state_salary,
+        "base_salary": base_salary,
+        "salary_from": (
+            f"CASE WHEN {state_salary} THEN {J.field('v_salary', 'from')}"
+            f" WHEN {base_salary} THEN CASE WHEN {J.truthy(min_value)} THEN {min_value}"
+            f" ELSE {J.field('bs_value', 'value')} END END"
         ),
-        (J.truthy(col("pub")) & ~J.is_object(col("pub"))).alias("published_date_not_object"),
-        (J.truthy(col("sal_q")) & ~J.is_object(col("sal_q"))).alias(
-            "salary_qualification_not_object"
+        "salary_to": (
+            f"CASE WHEN {state_salary} THEN {J.field('v_salary', 'to')}"
+            f" WHEN {base_salary} THEN {J.field('bs_value', 'maxValue')} END"
         ),
-        (col("state_salary") & ~J.is_object(col("v_salary"))).alias("state_salary_not_object"),
-        (col("base_salary") & ~J.is_object(col("bs"))).alias("base_salary_not_object"),
-        (
-            col("base_salary") & J.is_present(col("bs_value")) & ~J.is_object(col("bs_value"))
-        ).alias("base_salary_value_not_object"),
-        (J.truthy(href) & ~J.is_string(href)).alias("company_href_not_text"),
-    )
+        "salary_currency": (
+            f"CASE WHEN {state_salary} THEN {J.field('v_salary', 'currency')}"
+            f" WHEN {base_salary} THEN {J.field('bs', 'currency')} END"
+        ),
+        "salary_formatted": f"CASE WHEN {state_salary} THEN {J.field('v_salary', 'formatted')} END",
+        "salary_period": f"CASE WHEN {base_salary} THEN {J.field('bs_value', 'unitText')} END",
+    }
+    carried = [
+        "url", "fetched_at", "ld_kind", "state_kind", "v_raw", "c_raw", "ho", "ident", "bs",
+        "bs_value", "v_company", "c_url", "pub", "sal_q", "v_salary", "divisions", "v_skills",
+        "job_location",
+    ]
+    return f.selectExpr(*carried, *[f"{expr} AS {name}" for name, expr in picks.items()])
 
 
 SHAPE_FAILURES = (
@@ -609,6 +523,94 @@ VALIDATED_FIELDS = (
 ) + TEXT_FIELDS
 
 
+def _coerced_values(chosen: DataFrame) -> DataFrame:
+    """Stage 3: coerce each chosen variant to its record type and flag what fails."""
+    root = f"regexp_extract(url, '{SITE_ROOT}', 1)"
+    exprs = {
+        "source": f"lower(regexp_extract(url, '{HOST_FIRST_LABEL}', 1))",
+        "id_value": (
+            f"CASE WHEN {J.truthy('v_id')} THEN {python_str('v_id')}"
+            f" WHEN {J.truthy('id_fallback')} THEN {python_str('id_fallback')}"
+            " ELSE regexp_extract(regexp_replace(url, '/+$', ''), '([^/]*)$', 1) END"
+        ),
+        "title_value": f"CASE WHEN {J.truthy('title')} THEN {J.as_string('title')} ELSE '' END",
+        "title_ok": f"(NOT {J.truthy('title')} OR {J.is_string('title')})",
+        "company_url_value": (
+            f"CASE WHEN {J.truthy('href')} THEN {_join_url_sql(root, J.as_string('href'))} END"
+        ),
+        "state_period": f"CASE WHEN state_salary THEN '{STATE_SALARY_PERIOD}' END",
+        "locations_value": locations_sql("job_location"),
+        "specializations_value": f"transform({_titles_sql('divisions')}, t -> {J.as_string('t')})",
+        "specializations_ok": f"forall({_titles_sql('divisions')}, t -> {J.is_string('t')})",
+        "skills_value": f"transform({_titles_sql('v_skills')}, t -> {J.as_string('t')})",
+        "skills_ok": f"forall({_titles_sql('v_skills')}, t -> {J.is_string('t')})",
+    }
+    for name, coerce in (
+        ("company_id", _coerce_int),
+        ("date_posted", _coerce_date),
+        ("valid_through", _coerce_date),
+        ("published_at", _coerce_datetime),
+        ("remote", _coerce_bool),
+        ("salary_from", _coerce_float),
+        ("salary_to", _coerce_float),
+    ):
+        value, ok = coerce(name)
+        exprs[f"{name}_value"], exprs[f"{name}_ok"] = value, ok
+    for name in TEXT_FIELDS:
+        value, ok = _text(name)
+        exprs[f"{name}_value"], exprs[f"{name}_ok"] = value, ok
+    shapes = {
+        "ld_malformed": "ld_kind = 'malformed'",
+        "state_malformed": "state_kind = 'malformed'",
+        "ld_not_object": "ld_kind = 'other'",
+        "state_not_object": "state_kind = 'other'",
+        "state_vacancy_not_object": f"{J.is_present('v_raw')} AND NOT {J.is_object('v_raw')}",
+        "state_company_not_object": f"{J.is_present('c_raw')} AND NOT {J.is_object('c_raw')}",
+        "divisions_not_list": f"NOT {_list_ok_sql('divisions')}",
+        "skills_not_list": f"NOT {_list_ok_sql('v_skills')}",
+        "identifier_not_object": (
+            f"NOT {J.truthy('v_id')} AND {J.is_present('ident')} AND NOT {J.is_object('ident')}"
+        ),
+        "hiring_organization_not_object": (
+            f"(NOT has_c_name OR NOT has_site_href) AND {J.is_present('ho')}"
+            f" AND NOT {J.is_object('ho')}"
+        ),
+        "company_url_not_object": f"{J.truthy('c_url')} AND NOT {J.is_object('c_url')}",
+        "vacancy_company_not_object": f"{J.truthy('v_company')} AND NOT {J.is_object('v_company')}",
+        "published_date_not_object": f"{J.truthy('pub')} AND NOT {J.is_object('pub')}",
+        "salary_qualification_not_object": f"{J.truthy('sal_q')} AND NOT {J.is_object('sal_q')}",
+        "state_salary_not_object": f"state_salary AND NOT {J.is_object('v_salary')}",
+        "base_salary_not_object": f"base_salary AND NOT {J.is_object('bs')}",
+        "base_salary_value_not_object": (
+            f"base_salary AND {J.is_present('bs_value')} AND NOT {J.is_object('bs_value')}"
+        ),
+        "company_href_not_text": f"{J.truthy('href')} AND NOT {J.is_string('href')}",
+    }
+    exprs.update({name: f"coalesce({cond}, false)" for name, cond in shapes.items()})
+    return chosen.selectExpr("url", "fetched_at", *[f"{e} AS {n}" for n, e in exprs.items()])
+
+
+_RECORD_SQL = """named_struct(
+    'source', source, 'id', id_value, 'url', url, 'title', title_value,
+    'company', named_struct('id', company_id_value, 'name', company_name_value,
+                            'url', company_url_value, 'site', company_site_value),
+    'date_posted', date_posted_value, 'published_at', published_at_value,
+    'published_title', published_title_value, 'valid_through', valid_through_value,
+    'employment_type_schema', employment_type_schema_value, 'employment', employment_value,
+    'employment_type_text', employment_type_text_value, 'remote', remote_value,
+    'job_location_type', job_location_type_value, 'locations', locations_value,
+    'human_city_names', human_city_names_value, 'short_geo', short_geo_value,
+    'qualification', qualification_value, 'salary_qualification', salary_qualification_value,
+    'specializations', specializations_value, 'skills', skills_value,
+    'salary', named_struct('salary_from', salary_from_value, 'salary_to', salary_to_value,
+                           'currency', salary_currency_value,
+                           'formatted', salary_formatted_value,
+                           'period', coalesce(state_period, salary_period_value)),
+    'description_html', description_html_value,
+    'description_text', CAST(NULL AS STRING),
+    'banner_description', banner_description_value)"""
+
+
 def assemble_records(detail_pages: DataFrame) -> DataFrame:
     """Each page's record, the failures found on it, and the page identity.
 
@@ -618,54 +620,15 @@ def assemble_records(detail_pages: DataFrame) -> DataFrame:
     """
     fields = evaluate_once(_page_fields(page_documents(detail_pages)))
     coerced = evaluate_once(_coerced_values(evaluate_once(_chosen_values(fields))))
-    col = F.col
-    checks = [(code, col(code)) for code in SHAPE_FAILURES] + [
-        (f"invalid_{name}", ~col(f"{name}_ok")) for name in VALIDATED_FIELDS
+    checks = [f"CASE WHEN {code} THEN '{code}' END" for code in SHAPE_FAILURES] + [
+        f"CASE WHEN NOT coalesce({name}_ok, false) THEN 'invalid_{name}' END"
+        for name in VALIDATED_FIELDS
     ]
-    errors = F.filter(
-        F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(code)) for code, cond in checks]),
-        lambda e: e.isNotNull(),
-    )
-    record = F.struct(
-        col("source"),
-        col("id_value").alias("id"),
-        col("url"),
-        col("title_value").alias("title"),
-        F.struct(
-            col("company_id_value").alias("id"),
-            col("company_name_value").alias("name"),
-            col("company_url_value").alias("url"),
-            col("company_site_value").alias("site"),
-        ).alias("company"),
-        col("date_posted_value").alias("date_posted"),
-        col("published_at_value").alias("published_at"),
-        col("published_title_value").alias("published_title"),
-        col("valid_through_value").alias("valid_through"),
-        col("employment_type_schema_value").alias("employment_type_schema"),
-        col("employment_value").alias("employment"),
-        col("employment_type_text_value").alias("employment_type_text"),
-        col("remote_value").alias("remote"),
-        col("job_location_type_value").alias("job_location_type"),
-        col("locations_value").alias("locations"),
-        col("human_city_names_value").alias("human_city_names"),
-        col("short_geo_value").alias("short_geo"),
-        col("qualification_value").alias("qualification"),
-        col("salary_qualification_value").alias("salary_qualification"),
-        col("specializations_value").alias("specializations"),
-        col("skills_value").alias("skills"),
-        F.struct(
-            col("salary_from_value").alias("salary_from"),
-            col("salary_to_value").alias("salary_to"),
-            col("salary_currency_value").alias("currency"),
-            col("salary_formatted_value").alias("formatted"),
-            F.coalesce(col("state_period"), col("salary_period_value")).alias("period"),
-        ).alias("salary"),
-        col("description_html_value").alias("description_html"),
-        F.lit(None).cast("string").alias("description_text"),
-        col("banner_description_value").alias("banner_description"),
-    )
+    errors = f"filter(array({', '.join(checks)}), e -> e IS NOT NULL)"
     staged = evaluate_once(
-        coerced.select("url", "fetched_at", "source", record.alias("record"), errors.alias("errors"))
+        coerced.selectExpr(
+            "url", "fetched_at", "source", f"{_RECORD_SQL} AS record", f"{errors} AS errors"
+        )
     )
     # The description text needs the HTML tokenizer; run it only on good pages.
     good = F.size("errors") == 0
