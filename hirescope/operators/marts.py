@@ -227,7 +227,14 @@ def item_facts(vacancies: DataFrame, bridges: dict[str, DataFrame]) -> DataFrame
         )
         tagged = part if tagged is None else tagged.unionByName(part)
     g = with_gold_fields(vacancies).select(
-        "vacancy_uid", "source", "company_key", "remote", "salary_midpoint", "vacancy_date"
+        "vacancy_uid",
+        "source",
+        "company_key",
+        "remote",
+        "salary_midpoint",
+        "salary_currency",
+        "salary_period",
+        "vacancy_date",
     )
     return tagged.join(g, "vacancy_uid", "inner")
 
@@ -281,6 +288,45 @@ def build_item_demand(
     )
 
 
+def build_item_salary(
+    vacancies: DataFrame,
+    bridge: DataFrame,
+    dimension: DataFrame,
+    kind: ItemKind,
+    facts: DataFrame | None = None,
+) -> DataFrame:
+    """Per (source, item, currency, period): salaried vacancies and midpoint statistics.
+
+    Currencies and periods stay apart (no conversion), so pay for one skill
+    can be compared within a currency instead of averaged across them.
+    """
+    if facts is None:
+        facts = item_facts(vacancies, {kind.bridge_table: bridge})
+    salaried = facts.filter(
+        (F.col("kind") == kind.array_col) & F.col("salary_midpoint").isNotNull()
+    ).withColumnRenamed("item_key", kind.key_col)
+    m = F.col("salary_midpoint")
+    agg = salaried.groupBy("source", kind.key_col, "salary_currency", "salary_period").agg(
+        F.count(F.lit(1)).alias("vacancies_count"),
+        F.min(m).alias("salary_min"),
+        F.max(m).alias("salary_max"),
+        F.avg(m).alias("salary_avg"),
+        median(m).alias("salary_median"),
+    )
+    names = dimension.select(kind.key_col, F.col("name").alias(kind.name_col))
+    return agg.join(names, kind.key_col, "left").select(
+        "source",
+        kind.name_col,
+        "salary_currency",
+        "salary_period",
+        "vacancies_count",
+        "salary_min",
+        "salary_max",
+        "salary_avg",
+        "salary_median",
+    )
+
+
 # ------------------------------------------------------------- company
 
 

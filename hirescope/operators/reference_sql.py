@@ -538,3 +538,20 @@ GROUP BY company_name
 ORDER BY vacancies_count DESC, company_name
 LIMIT 10"""
 )
+
+SALARY_BY_SKILL_SQL = (
+    _BASE
+    + ","
+    + _items("skills", "skill_key", "skill_position", "skill_name").strip()
+    + """
+SELECT v.source, d.name AS skill_name, v.salary_currency, v.salary_period,
+       count(*) AS vacancies_count, min(v.salary_midpoint) AS salary_min,
+       max(v.salary_midpoint) AS salary_max, avg(v.salary_midpoint) AS salary_avg,
+       quantile_disc(v.salary_midpoint, 0.5) AS salary_median
+FROM skills_bridge b
+JOIN gold_vacancies v USING (vacancy_uid)
+JOIN skills_dimension d USING (skill_key)
+WHERE v.salary_midpoint IS NOT NULL
+GROUP BY v.source, b.skill_key, d.name, v.salary_currency, v.salary_period
+"""
+)

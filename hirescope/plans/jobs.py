@@ -123,6 +123,12 @@ def salary_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return gold(spark, folder)["salary_distribution"]
 
 
+def salary_by_skill(spark: SparkSession, folder: str) -> DataFrame:
+    """Salary midpoint statistics per source, skill, currency and period."""
+    s = silver(spark, folder)
+    return M.build_item_salary(s["vacancies"], s["vacancy_skills"], s["skills"], N.SKILLS)
+
+
 # ----------------------------------------------------------------- serving
 
 

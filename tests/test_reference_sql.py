@@ -71,6 +71,7 @@ def _compare(duck, sql, frame, ordered: bool):
         (R.SILVER_COMPANIES_SQL, jobs.silver_companies),
         (R.COMPANY_DEMAND_SQL, jobs.company_demand),
         (R.VACANCIES_ENRICHED_SQL, jobs.vacancies_enriched),
+        (R.SALARY_BY_SKILL_SQL, jobs.salary_by_skill),
     ],
 )
 def test_tables_match_reference(spark, duck, folder, sql, query):
