@@ -30,11 +30,19 @@ from hirescope.streaming.landing import land_messages, read_message_files
 
 
 def silver(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Silver tables over the folder's log, fully lazy (one table, one plan)."""
     return build_silver_frames(tables.read_vacancy_log(spark, folder))
 
 
 def gold(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return build_gold_frames(silver(spark, folder))
+    """Gold marts over the folder's log.
+
+    Marts combine several silver tables that all derive from the current
+    versions, so those are materialised once (in the shared checkpoint
+    folder) and the log is parsed a single time per query.
+    """
+    log = tables.read_vacancy_log(spark, folder)
+    return build_gold_frames(build_silver_frames(log, materialize=True))
 
 
 # ------------------------------------------------------------ bronze / silver
