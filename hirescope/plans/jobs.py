@@ -25,7 +25,7 @@ from hirescope.plans.silver import build_silver_frames, refresh_silver
 from hirescope.plans.upsert import upsert_vacancies
 from hirescope.session import run_folder
 from hirescope.sources import tables
-from hirescope.sources.lakehouse import Lakehouse
+from hirescope.sources.lakehouse import TABLES, Lakehouse
 from hirescope.streaming.landing import land_messages, read_message_files
 
 
@@ -397,22 +397,17 @@ def provision_lakehouse_tables(spark: SparkSession, folder: str) -> DataFrame:
     lake = Lakehouse(spark, run_folder(spark, "provision"))
     lake.provision()
     lake.overwrite("vacancies", silver(spark, folder)["vacancies"])
-    second = lake.provision().collect()
+    by_name = {spec.qualified: key for key, spec in TABLES.items()}
     counts = [
-        (row.namespace, row.table_name, row.created, lake.read(_table_key(row)).count())
-        for row in second
+        (row.namespace, row.table_name, row.created,
+         lake.read(by_name[f"{row.namespace}.{row.table_name}"]).count())
+        for row in lake.provision().collect()
     ]
     return spark.createDataFrame(
         counts, "namespace string, table_name string, created boolean, row_count bigint"
     )
 
 
-def _table_key(row) -> str:
-    from hirescope.sources.lakehouse import TABLES
-
-    return next(k for k, spec in TABLES.items() if spec.qualified == f"{row.namespace}.{row.table_name}")
-
-
 # ------------------------------------------------------------ page extraction
 
 

@@ -30,33 +30,45 @@ def read_kafka_stream(
     bootstrap_servers: str,
     topic: str = VACANCY_TOPIC,
     starting_offsets: str = "earliest",
+    max_offsets_per_trigger: int | None = None,
 ) -> DataFrame:
     """Subscribe to one topic with headers, from the earliest offset by default.
 
-    Needs the spark-sql-kafka connector on the classpath.
+    Needs the spark-sql-kafka connector on the classpath. Data loss (offsets
+    aged out of the broker) is tolerated, as for a best-effort lake.
     """
-    return (
+    reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
         .option("failOnDataLoss", "false")
         .option("includeHeaders", "true")
-        .load()
     )
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", int(max_offsets_per_trigger))
+    return reader.load()
 
 
 def read_message_files(
-    spark: SparkSession, folder: str, file_glob: str | None = None, topic: str = VACANCY_TOPIC
+    spark: SparkSession,
+    folder: str,
+    file_glob: str | None = None,
+    topic: str = VACANCY_TOPIC,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """A stream of message files (Parquet with the broker's columns) for one topic.
 
     ``file_glob`` restricts the stream to matching file names in ``folder``.
     New matching files dropped into the folder are picked up by the next run.
+    ``max_files_per_trigger`` splits a large backlog into several micro-batches
+    (``availableNow`` still drains all of it).
     """
     reader = spark.readStream.schema(schemas.MESSAGE_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     stream = reader.parquet(folder)
     return stream.filter(F.col("topic") == F.lit(topic))
 
