@@ -9,7 +9,7 @@ from datetime import date, datetime, timezone
 import duckdb
 import pytest
 
-from hirescope.operators import reference_sql as R
+from hirescope.operators import sql_restatements as R
 from hirescope.plans import jobs
 
 REPORT_DATE = date(2026, 7, 5)
@@ -49,7 +49,7 @@ def _value(v):
 def _compare(duck, sql, frame, ordered: bool):
     cols = [c for c in frame.columns if c not in STAMPS]
     expected = [tuple(_value(v) for v in row) for row in duck.execute(
-        f"SELECT {', '.join(cols)} FROM ({sql}) AS reference"
+        f"SELECT {', '.join(cols)} FROM ({sql}) AS restated"
     ).fetchall()]
     actual = [tuple(_value(v) for v in row) for row in frame.select(*cols).collect()]
     if not ordered:
@@ -74,7 +74,7 @@ def _compare(duck, sql, frame, ordered: bool):
         (R.SALARY_BY_SKILL_SQL, jobs.salary_by_skill),
     ],
 )
-def test_tables_match_reference(spark, duck, folder, sql, query):
+def test_tables_match_restatement(spark, duck, folder, sql, query):
     _compare(duck, sql, query(spark, folder), ordered=False)
 
 
@@ -88,7 +88,7 @@ def test_tables_match_reference(spark, duck, folder, sql, query):
         (R.TOP_COMPANIES_ACROSS_SOURCES_SQL, jobs.top_companies_across_sources),
     ],
 )
-def test_ordered_queries_match_reference(spark, duck, folder, sql, query):
+def test_ordered_queries_match_restatement(spark, duck, folder, sql, query):
     _compare(duck, sql, query(spark, folder), ordered=True)
 
 
@@ -101,6 +101,6 @@ def test_ordered_queries_match_reference(spark, duck, folder, sql, query):
         (R.RECENT_VACANCIES_SQL_TEMPLATE, jobs.recent_vacancies),
     ],
 )
-def test_windowed_queries_match_reference(spark, duck, folder, sql, query):
+def test_windowed_queries_match_restatement(spark, duck, folder, sql, query):
     bound = R.at_report_date(sql, REPORT_DATE.isoformat())
     _compare(duck, bound, query(spark, folder, as_of=REPORT_DATE), ordered=True)
