@@ -80,11 +80,6 @@ def site_root(url: Column) -> Column:
     return F.regexp_extract(url, SITE_ROOT, 1)
 
 
-def board_of(url: Column) -> Column:
-    """Board name: the first label of the URL's host, lower-cased."""
-    return F.lower(F.regexp_extract(url, HOST_FIRST_LABEL, 1))
-
-
 # ------------------------------------------------------------ listings
 
 

@@ -12,26 +12,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirescope import schemas
 from hirescope.operators import extract as X
 
 
+# Largest message the broker accepts by default (Kafka's max.request.size).
+MAX_MESSAGE_BYTES = 1_048_576
+
+
 def extraction_messages(
     detail_pages: DataFrame,
     vacancy_topic: str = X.VACANCY_TOPIC,
     error_topic: str = X.ERROR_TOPIC,
+    max_message_bytes: int = MAX_MESSAGE_BYTES,
 ) -> DataFrame:
     """Vacancy messages for good pages and dead-letter messages for failing ones.
 
     One pass over the pages: each row becomes exactly one message, chosen by
     whether the page produced errors, so extraction and its helpers run once.
+    A good record whose encoded message would exceed ``max_message_bytes``
+    cannot be sent; it becomes a dead letter of stage ``publish`` carrying
+    its vacancy id, and the run goes on.
     """
     assembled = X.assemble_records(detail_pages)
-    good = F.size("errors") == 0
     record_fields = [f"record.{name}" for name in X.RECORD_FIELDS]
-    vacancy_value = F.to_json(
-        F.struct(*[F.col(c) for c in record_fields]), {"ignoreNullFields": "false"}
+    encoded = assembled.withColumn(
+        "vacancy_value",
+        F.to_json(F.struct(*[F.col(c) for c in record_fields]), {"ignoreNullFields": "false"}),
     )
-    letter_value = F.to_json(
+    parsed_ok = F.size("errors") == 0
+    sendable = parsed_ok & (F.octet_length("vacancy_value") <= F.lit(max_message_bytes))
+    parse_letter = F.to_json(
         F.struct(
             F.lit("parse").alias("stage"),
             F.col("source"),
@@ -39,10 +50,23 @@ def extraction_messages(
             F.element_at("errors", 1).alias("error"),
         )
     )
-    return assembled.select(
-        F.when(good, F.col("record.id").cast("binary")).alias("key"),
-        F.when(good, vacancy_value).otherwise(letter_value).cast("binary").alias("value"),
-        F.when(good, F.lit(vacancy_topic)).otherwise(F.lit(error_topic)).alias("topic"),
+    publish_letter = F.to_json(
+        F.struct(
+            F.lit("publish").alias("stage"),
+            F.col("source"),
+            F.col("url"),
+            F.lit("message_too_large").alias("error"),
+            F.col("record.id").alias("vacancy_id"),
+        )
+    )
+    return encoded.select(
+        F.when(sendable, F.col("record.id").cast("binary")).alias("key"),
+        F.when(sendable, F.col("vacancy_value"))
+        .when(parsed_ok, publish_letter)
+        .otherwise(parse_letter)
+        .cast("binary")
+        .alias("value"),
+        F.when(sendable, F.lit(vacancy_topic)).otherwise(F.lit(error_topic)).alias("topic"),
         X.message_headers(F.col("source")).alias("headers"),
     )
 
@@ -57,5 +81,17 @@ def publish_to_kafka(messages: DataFrame, bootstrap_servers: str) -> None:
 
 
 def publish_to_files(messages: DataFrame, folder: str) -> None:
-    """Append messages as Parquet files, one folder per topic, for a file-fed landing stream."""
-    messages.write.mode("append").partitionBy("topic").parquet(folder)
+    """Append messages as Parquet files, one folder per topic, for a file-fed landing stream.
+
+    Each file holds the broker's columns, so the landing stream reads it as it
+    would read the topic; partition and offset number the messages in the
+    order this write assigns.
+    """
+    numbered = messages.select(
+        *[F.col(f.name) for f in schemas.OUTGOING_MESSAGE_SCHEMA.fields],
+        F.lit(0).alias("partition"),
+        F.monotonically_increasing_id().alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    ).select(*[f.name for f in schemas.MESSAGE_SCHEMA.fields])
+    numbered.write.mode("append").partitionBy("topic").parquet(folder)
