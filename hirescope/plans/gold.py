@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from hirescope.operators import marts as M
 from hirescope.operators.normalize import ITEM_KINDS
 from hirescope.plans.silver import table_counts
-from hirescope.session import cut_lineage
+from hirescope.session import cut_lineage, release
 from hirescope.sources.lakehouse import GOLD_TABLE_NAMES, Lakehouse
 
 
@@ -68,6 +68,12 @@ class GoldFrames(Mapping[str, DataFrame]):
                 )
         raise KeyError(name)
 
+    def release(self) -> None:
+        """Free the materialised item join once every mart is written."""
+        if self._materialize and self._facts is not None:
+            release(self._facts)
+            self._facts = None
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in GOLD_TABLE_NAMES:
             raise KeyError(name)
@@ -110,4 +116,5 @@ def refresh_gold(lake: Lakehouse, stamp: datetime | None = None) -> DataFrame:
     stamp = stamp or datetime.now(timezone.utc)
     frames = build_gold_frames(read_silver(lake), stamp, materialize=True)
     counts = [(name, lake.overwrite(name, frame)) for name, frame in frames.items()]
+    frames.release()
     return table_counts(lake.spark, counts)

@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from hirescope.operators import normalize as N
-from hirescope.session import cut_lineage
+from hirescope.session import cut_lineage, release
 from hirescope.sources.lakehouse import SILVER_TABLE_NAMES, Lakehouse
 
 
@@ -63,6 +63,11 @@ class SilverFrames(Mapping[str, DataFrame]):
                 return N.build_bridge(self._items(kind), kind, self._stamp)
         raise KeyError(name)
 
+    def release(self) -> None:
+        """Free the materialised current versions once every table is written."""
+        if self._materialize and "latest" in self.__dict__:
+            release(self.__dict__.pop("latest"))
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in SILVER_TABLE_NAMES:
             raise KeyError(name)
@@ -105,4 +110,5 @@ def refresh_silver(
     source = bronze if bronze is not None else lake.read_bronze()
     frames = build_silver_frames(source, stamp, materialize=True)
     counts = [(name, lake.overwrite(name, frame)) for name, frame in frames.items()]
+    frames.release()
     return table_counts(lake.spark, counts)

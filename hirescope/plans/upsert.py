@@ -18,7 +18,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 
 from hirescope.operators import normalize as N
-from hirescope.session import cut_lineage
+from hirescope.session import cut_lineage, release
 from hirescope.sources.lakehouse import Lakehouse
 
 
@@ -53,8 +53,7 @@ def upsert_vacancies(
     lake.overwrite("vacancies", merged)
     kept_rejects = cut_lineage(lake.read("rejected_vacancies").unionByName(rejects))
     lake.overwrite("rejected_vacancies", kept_rejects)
-    for frame in (merged, kept_rejects):
-        if frame.is_cached:
-            frame.unpersist()
+    release(merged)
+    release(kept_rejects)
     return lake.read("vacancies")
 

@@ -60,6 +60,10 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
 
 
+# Folders written by cut_lineage in this process, by the id of the frame read back.
+_CUT_FOLDERS: dict[int, str] = {}
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a frame that several outputs reuse, and read it back.
 
@@ -68,17 +72,32 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     recompute from the raw log, and later readers get column pruning. (An
     RDD checkpoint would compute the frame twice unless it were also cached.)
     Without one it is persisted to memory and disk, and Spark recomputes lost
-    blocks from lineage.
+    blocks from lineage. Call ``release`` once every output is written.
     """
     spark = df.sparkSession
     folder = checkpoint_dir(spark)
     if folder:
         path = f"{folder.rstrip('/')}/frames/{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(path)
-        return spark.read.schema(df.schema).parquet(path)
+        cut = spark.read.schema(df.schema).parquet(path)
+        _CUT_FOLDERS[id(cut)] = path
+        return cut
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def release(df: DataFrame) -> None:
+    """Free a frame made by ``cut_lineage``: delete the folder it wrote, or unpersist it."""
+    path = _CUT_FOLDERS.pop(id(df), None)
+    if path is None:
+        if df.is_cached:
+            df.unpersist()
+        return
+    jvm = df.sparkSession.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    conf = df.sparkSession.sparkContext._jsc.hadoopConfiguration()
+    hadoop_path.getFileSystem(conf).delete(hadoop_path, True)
+
+
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the lakehouse root for one run of a job."""
     return f"{lake_root(spark)}/runs/{purpose}-{uuid.uuid4().hex[:12]}"

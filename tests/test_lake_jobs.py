@@ -113,3 +113,15 @@ def test_provisioning_keeps_existing_rows(spark, lake, small):
     again = Lakehouse(spark, lake.root).provision().collect()
     assert not any(r.created for r in again)
     assert lake.read("vacancies").count() == rows
+
+
+def test_refresh_leaves_no_lineage_cuts_behind(spark, lake, small):
+    frames_dir = os.path.join(spark.conf.get("spark.checkpoint.dir"), "frames")
+
+    def cuts():
+        return set(os.listdir(frames_dir)) if os.path.isdir(frames_dir) else set()
+
+    before = cuts()
+    refresh_silver(lake, tables.read_vacancy_log(spark, small))
+    refresh_gold(lake)
+    assert cuts() == before
