@@ -49,50 +49,62 @@ def gold(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def decode_message_envelope(spark: SparkSession, folder: str) -> DataFrame:
+    """Backlog messages as bronze rows: renamed metadata, text key, payload and headers."""
     return N.decode_message_envelope(tables.read_topic_backlog(spark, folder))
 
 
 def parse_vacancy_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Per logged message: whether its payload is corrupt, and the raw source and id."""
     return N.payload_parse_flags(tables.read_vacancy_log(spark, folder))
 
 
 def flatten_vacancies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every non-corrupt message cleaned, typed and keyed (copies kept)."""
     return N.flatten_vacancies(tables.read_vacancy_log(spark, folder))
 
 
 def rejected_vacancies(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages that cannot become vacancies, with the first reason that applies."""
     return silver(spark, folder)["rejected_vacancies"]
 
 
 def silver_vacancies(spark: SparkSession, folder: str) -> DataFrame:
+    """Current state of every vacancy: its latest valid message, cleaned and keyed."""
     return silver(spark, folder)["vacancies"]
 
 
 def silver_companies(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per company key, attributes from its latest current vacancy."""
     return silver(spark, folder)["companies"]
 
 
 def silver_skills(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct normalised skills with their key and display spelling."""
     return silver(spark, folder)["skills"]
 
 
 def silver_vacancy_skills(spark: SparkSession, folder: str) -> DataFrame:
+    """Bridge from each current vacancy to its skills, first position kept."""
     return silver(spark, folder)["vacancy_skills"]
 
 
 def silver_specializations(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct normalised specializations with their key and display spelling."""
     return silver(spark, folder)["specializations"]
 
 
 def silver_vacancy_specializations(spark: SparkSession, folder: str) -> DataFrame:
+    """Bridge from each current vacancy to its specializations."""
     return silver(spark, folder)["vacancy_specializations"]
 
 
 def silver_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct normalised locations with their key and display spelling."""
     return silver(spark, folder)["locations"]
 
 
 def silver_vacancy_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """Bridge from each current vacancy to its locations."""
     return silver(spark, folder)["vacancy_locations"]
 
 
@@ -100,34 +112,42 @@ def silver_vacancy_locations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vacancy_salary_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Reporting date, salary presence, midpoint and bucket of each current vacancy."""
     return M.vacancy_salary_fields(silver(spark, folder)["vacancies"])
 
 
 def vacancies_enriched(spark: SparkSession, folder: str) -> DataFrame:
+    """Current vacancies with a company: attributes, ordered item arrays, search text."""
     return gold(spark, folder)["vacancies_enriched"]
 
 
 def vacancy_overview_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and source: vacancies, companies, remote share, salary statistics."""
     return gold(spark, folder)["vacancy_overview_daily"]
 
 
 def skill_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source and skill: vacancies, share of the source, companies, remote, salary."""
     return gold(spark, folder)["skill_demand"]
 
 
 def specialization_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source and specialization: demand, remote and salary figures."""
     return gold(spark, folder)["specialization_demand"]
 
 
 def location_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source and location: demand, remote and salary figures."""
     return gold(spark, folder)["location_demand"]
 
 
 def company_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source and company (NULL company included): demand, salary and breadth."""
     return gold(spark, folder)["company_demand"]
 
 
 def salary_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Salaried vacancies by source, currency, period, qualification, employment, remote, bucket."""
     return gold(spark, folder)["salary_distribution"]
 
 
@@ -141,6 +161,7 @@ def salary_by_skill(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct non-empty sources of the daily mart, ascending."""
     return Q.source_list(gold(spark, folder)["vacancy_overview_daily"])
 
 
@@ -151,6 +172,7 @@ def headline_metrics(
     days: int | None = Q.DEFAULT_DAYS,
     source: str | None = None,
 ) -> DataFrame:
+    """One row of headline figures over recent vacancies that have a company."""
     return Q.headline_metrics(gold(spark, folder)["vacancies_enriched"], as_of, days, source)
 
 
@@ -161,6 +183,7 @@ def daily_trend(
     days: int | None = Q.DEFAULT_DAYS,
     source: str | None = None,
 ) -> DataFrame:
+    """Daily mart rows of the trailing window, by date and source."""
     return Q.daily_trend(gold(spark, folder)["vacancy_overview_daily"], as_of, days, source)
 
 
@@ -171,18 +194,21 @@ def trend_series(
     days: int | None = Q.DEFAULT_DAYS,
     source: str | None = None,
 ) -> DataFrame:
+    """Chart series of the daily trend: counts, remote percent, medians."""
     return Q.trend_series(daily_trend(spark, folder, as_of, days, source))
 
 
 def top_skills_across_sources(
     spark: SparkSession, folder: str, source: str | None = None, limit: int | None = None
 ) -> DataFrame:
+    """Top skills over all time, summed across sources."""
     return Q.top_items_across_sources(gold(spark, folder)["skill_demand"], N.SKILLS, source, limit)
 
 
 def top_specializations_across_sources(
     spark: SparkSession, folder: str, source: str | None = None, limit: int | None = None
 ) -> DataFrame:
+    """Top specializations over all time, summed across sources."""
     return Q.top_items_across_sources(
         gold(spark, folder)["specialization_demand"], N.SPECIALIZATIONS, source, limit
     )
@@ -191,6 +217,7 @@ def top_specializations_across_sources(
 def top_locations_across_sources(
     spark: SparkSession, folder: str, source: str | None = None, limit: int | None = None
 ) -> DataFrame:
+    """Top locations over all time, summed across sources."""
     return Q.top_items_across_sources(
         gold(spark, folder)["location_demand"], N.LOCATIONS, source, limit
     )
@@ -199,10 +226,12 @@ def top_locations_across_sources(
 def top_companies_across_sources(
     spark: SparkSession, folder: str, source: str | None = None, limit: int | None = None
 ) -> DataFrame:
+    """Top companies by name over all time; the NULL company is hidden."""
     return Q.top_companies_across_sources(gold(spark, folder)["company_demand"], source, limit)
 
 
 def salary_histogram(spark: SparkSession, folder: str, source: str | None = None) -> DataFrame:
+    """Salary mart by bucket, currency and period, in bucket order."""
     return Q.salary_histogram(gold(spark, folder)["salary_distribution"], source)
 
 
@@ -214,6 +243,7 @@ def recent_vacancies(
     source: str | None = None,
     limit: int | None = None,
 ) -> DataFrame:
+    """Newest vacancies with a company in the window, as display rows."""
     return Q.recent_vacancies(gold(spark, folder)["vacancies_enriched"], as_of, days, source, limit)
 
 
@@ -224,18 +254,21 @@ def market_overview(
     days: int | None = Q.DEFAULT_DAYS,
     source: str | None = None,
 ) -> DataFrame:
+    """Daily mart rows of the trailing window with the salary range, newest first."""
     return Q.market_overview(gold(spark, folder)["vacancy_overview_daily"], as_of, days, source)
 
 
 def top_skills(
     spark: SparkSession, folder: str, limit: int | None = None, source: str | None = None
 ) -> DataFrame:
+    """Most demanded skills per source from the skill mart."""
     return Q.top_items(gold(spark, folder)["skill_demand"], N.SKILLS, limit, source)
 
 
 def top_specializations(
     spark: SparkSession, folder: str, limit: int | None = None, source: str | None = None
 ) -> DataFrame:
+    """Most demanded specializations per source."""
     return Q.top_items(
         gold(spark, folder)["specialization_demand"], N.SPECIALIZATIONS, limit, source
     )
@@ -244,12 +277,14 @@ def top_specializations(
 def top_locations(
     spark: SparkSession, folder: str, limit: int | None = None, source: str | None = None
 ) -> DataFrame:
+    """Most demanded locations per source."""
     return Q.top_items(gold(spark, folder)["location_demand"], N.LOCATIONS, limit, source)
 
 
 def top_companies(
     spark: SparkSession, folder: str, limit: int | None = None, source: str | None = None
 ) -> DataFrame:
+    """Companies with the most vacancies per source, breadth included."""
     return Q.top_companies(gold(spark, folder)["company_demand"], limit, source)
 
 
@@ -261,6 +296,7 @@ def search_vacancies(
     remote_only: bool | None = None,
     source: str | None = None,
 ) -> DataFrame:
+    """Vacancies whose search text contains the query pattern, newest first."""
     return Q.search_vacancies(
         gold(spark, folder)["vacancies_enriched"], query, limit, remote_only, source
     )
@@ -275,6 +311,7 @@ def salary_distribution_filtered(
     period: str | None = None,
     remote_only: bool | None = None,
 ) -> DataFrame:
+    """Salary mart rows under optional filters, largest groups first."""
     return Q.salary_distribution_filtered(
         gold(spark, folder)["salary_distribution"], limit, source, currency, period, remote_only
     )
@@ -342,6 +379,7 @@ def backlog_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def new_lake(spark: SparkSession, purpose: str) -> Lakehouse:
+    """A provisioned lake in a fresh folder under the session's lakehouse root."""
     lake = Lakehouse(spark, run_folder(spark, purpose))
     lake.provision()
     return lake
@@ -357,11 +395,13 @@ def land_vacancy_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild and overwrite the nine silver tables in a fresh lake; returns row counts."""
     lake = new_lake(spark, "silver")
     return refresh_silver(lake, tables.read_vacancy_log(spark, folder))
 
 
 def gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild silver, then overwrite the seven gold marts in a fresh lake; returns counts."""
     lake = new_lake(spark, "gold")
     stamp = datetime.now(timezone.utc)
     refresh_silver(lake, tables.read_vacancy_log(spark, folder), stamp)
@@ -412,56 +452,68 @@ def provision_lakehouse_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def listing_page_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Vacancy links of each listing page in order, plus the next-page flag."""
     return X.listing_page_links(tables.read_listing_pages(spark, folder))
 
 
 def collect_listing_links(
     spark: SparkSession, folder: str, max_pages: int | None = None
 ) -> DataFrame:
+    """Unique links per crawl in first-seen order up to the stop page."""
     return X.collect_listing_links(tables.read_listing_pages(spark, folder), max_pages)
 
 
 def embedded_json_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Kinds of the two embedded JSON documents of each page, and the state's id."""
     return X.embedded_json_documents(tables.read_detail_pages(spark, folder))
 
 
 def description_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Description HTML and its visible text for each page that extracts cleanly."""
     return X.description_text(tables.read_detail_pages(spark, folder))
 
 
 def page_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """Location strings of each page's posting, whatever its shape."""
     return X.page_locations(tables.read_detail_pages(spark, folder))
 
 
 def page_salary(spark: SparkSession, folder: str) -> DataFrame:
+    """Salary of each page: the page state's, else the posting's base salary."""
     return X.page_salary(tables.read_detail_pages(spark, folder))
 
 
 def vacancy_records_from_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The assembled 25-field record of each page that passes validation."""
     return X.vacancy_records_from_pages(tables.read_detail_pages(spark, folder))
 
 
 def validate_vacancy_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page: whether its record is valid and the failures found."""
     return X.validate_vacancy_records(tables.read_detail_pages(spark, folder))
 
 
 def extraction_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
+    """One dead letter per page that fails extraction."""
     return X.extraction_dead_letters(tables.read_detail_pages(spark, folder))
 
 
 def extraction_run_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counters of one extraction run: links, parsed, published, failed."""
     return X.extraction_run_counts(
         tables.read_listing_pages(spark, folder), tables.read_detail_pages(spark, folder)
     )
 
 
 def encode_vacancy_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Vacancy-topic messages for the records of good pages."""
     return X.encode_vacancy_messages(vacancy_records_from_pages(spark, folder))
 
 
 def encode_dead_letter_messages(
     spark: SparkSession, folder: str, topic: str = X.ERROR_TOPIC
 ) -> DataFrame:
+    """Error-topic messages for the pages that fail extraction."""
     return X.encode_dead_letter_messages(extraction_dead_letters(spark, folder), topic)
 
 
