@@ -7,9 +7,9 @@ defaults to a folder under ``spark.sql.warehouse.dir``.
 
 from __future__ import annotations
 
+import atexit
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 LAKE_ROOT_CONF = "spark.hirescope.lakeRoot"
@@ -65,39 +65,46 @@ _CUT_FOLDERS: dict[int, str] = {}
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise a frame that several outputs reuse, and read it back.
-
-    With a shared checkpoint folder the frame is written there once as a
-    Parquet table: a lost executor then costs a re-read rather than a
-    recompute from the raw log, and later readers get column pruning. (An
-    RDD checkpoint would compute the frame twice unless it were also cached.)
-    Without one it is persisted to memory and disk, and Spark recomputes lost
-    blocks from lineage. Call ``release`` once every output is written.
+    """Write a frame that several outputs reuse, and read it back.
+
+    The frame goes once, as a Parquet table, to the cluster's shared
+    checkpoint folder (without one, to the lakehouse root): a lost executor
+    then costs a re-read rather than a recompute, later readers get column
+    pruning, and the planner knows the table's size. Call ``release`` once
+    every output is written; what is left is deleted when the process ends.
     """
     spark = df.sparkSession
-    folder = checkpoint_dir(spark)
-    if folder:
-        path = f"{folder.rstrip('/')}/frames/{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(path)
-        cut = spark.read.schema(df.schema).parquet(path)
-        _CUT_FOLDERS[id(cut)] = path
-        return cut
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    folder = checkpoint_dir(spark) or lake_root(spark)
+    path = f"{folder.rstrip('/')}/frames/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    cut = spark.read.schema(df.schema).parquet(path)
+    if not _CUT_FOLDERS:
+        atexit.register(_delete_cuts, spark)
+    _CUT_FOLDERS[id(cut)] = path
+    return cut
 
 
 def release(df: DataFrame) -> None:
-    """Free a frame made by ``cut_lineage``: delete the folder it wrote, or unpersist it."""
+    """Delete the folder of a frame made by ``cut_lineage``."""
     path = _CUT_FOLDERS.pop(id(df), None)
-    if path is None:
-        if df.is_cached:
-            df.unpersist()
-        return
-    jvm = df.sparkSession.sparkContext._jvm
+    if path is not None:
+        _delete(df.sparkSession, path)
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    conf = df.sparkSession.sparkContext._jsc.hadoopConfiguration()
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
     hadoop_path.getFileSystem(conf).delete(hadoop_path, True)
 
 
+def _delete_cuts(spark: SparkSession) -> None:
+    if spark.sparkContext._jsc is None:  # the session has ended before the process
+        return
+    while _CUT_FOLDERS:
+        _delete(spark, _CUT_FOLDERS.popitem()[1])
+
+
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the lakehouse root for one run of a job."""
     return f"{lake_root(spark)}/runs/{purpose}-{uuid.uuid4().hex[:12]}"
