@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hirescope.llm.partial_sums import summed_table
-from hirescope.llm.rolling_hash import part_hashes, prefix_hashes
+from hirescope.llm.rolling_hash import word_hashes
 from hirescope.llm.rows import quoted
 from hirescope.session import cut_lineage
 
@@ -36,11 +36,6 @@ NEIGHBOURS = 2
 MAX_LABELLED = 40_000
 HIDDEN, EPOCHS, BATCH, RATE = 32, 30, 256, 0.003
 
-#: Of each byte: 0 for letters, digits and parts of non-ASCII characters, 1 for white space, 2 for marks.
-KINDS = np.full(256, 2, np.uint8)
-KINDS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = 0
-KINDS[[9, 10, 11, 12, 13, 32]] = 1
-
 
 def random_vectors() -> np.ndarray:
     """The fixed random vector of each word: a few ones and minus ones."""
@@ -50,14 +45,7 @@ def random_vectors() -> np.ndarray:
 
 def word_numbers(text: bytes) -> np.ndarray:
     """The table row of each word of a text, in order."""
-    if not text:
-        return np.array([], np.int64)
-    line = np.frombuffer(text, np.uint8)
-    kinds = KINDS[line]
-    starts = np.concatenate([[0], np.flatnonzero(np.diff(kinds)) + 1])
-    ends = np.append(starts[1:], len(line))
-    word = kinds[starts] != 1
-    return (part_hashes(prefix_hashes(line), starts[word], ends[word]) >> np.uint64(51)).astype(np.int64)
+    return (word_hashes(text, marks=True) >> np.uint64(51)).astype(np.int64)
 
 
 def add_neighbours(table: np.ndarray, batch: pa.RecordBatch) -> None:

@@ -46,3 +46,21 @@ def part_hashes(prefixes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> n
     """Hashes of the parts from ``starts`` up to ``ends``."""
     down = powers(len(prefixes))[1]
     return mixed((prefixes[ends] - prefixes[starts]) * down[starts])
+
+
+#: Of each byte: 0 for letters, digits and parts of non-ASCII characters, 1 for white space, 2 for marks.
+KINDS = np.full(256, 2, np.uint8)
+KINDS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = 0
+KINDS[[9, 10, 11, 12, 13, 32]] = 1
+
+
+def word_hashes(text: bytes, marks: bool = False) -> np.ndarray:
+    """A hash for each word of a text, in order; ``marks`` counts runs of marks as words."""
+    if not text:
+        return np.array([], np.uint64)
+    line = np.frombuffer(text, np.uint8)
+    kinds = KINDS[line]
+    starts = np.concatenate([[0], np.flatnonzero(np.diff(kinds)) + 1])
+    ends = np.append(starts[1:], len(line))
+    word = kinds[starts] != 1 if marks else kinds[starts] == 0
+    return part_hashes(prefix_hashes(line), starts[word], ends[word])
