@@ -21,7 +21,7 @@ empty result.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -84,7 +84,7 @@ def band_keys(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.ListArray.from_arrays(np.arange(len(keys) + 1, dtype=np.int32) * BANDS, flat)
 
 
-@lru_cache(maxsize=4)
+@cache
 def fewest_matches(compared: int) -> int:
     """Matches among so many values below which a pair is dropped.
 
