@@ -38,7 +38,7 @@ RANK = 64
 FITTED_WORDS = 256  # of a passage that the decomposition sees
 STRIDE, STRIDES = 8, 3  # a passage that is searched has three strides of eight words
 WINDOW = STRIDE * STRIDES
-MIN_COSINE = 0.6
+MIN_COSINE = 0.65
 MIN_SHARE = 0.8
 MIN_SHARE_WITH_ANSWER, MIN_ANSWER = 0.6, 0.8
 ANSWER_WORDS = 5
@@ -75,18 +75,20 @@ def latent_words(texts: DataFrame, vocabulary: dict[bytes, int]) -> np.ndarray:
     vectors of the TF-IDF table of it.
     """
     size = len(vocabulary)
-    random = np.random.default_rng(6).normal(size=(size, RANK))
+    random = np.random.default_rng(6).normal(size=(size, RANK)).astype(np.float32)
 
     def add(table: np.ndarray, batch: pa.RecordBatch) -> None:
         for text in batch.column(0):
             rows = rows_of(vocabulary, words_of(text.as_py()))
             for at in range(0, len(rows), 1 << 16):
                 part = rows[at : at + (1 << 16)]
-                passage = np.arange(len(part)) // FITTED_WORDS
-                known = part < size
-                pairs, counts = np.unique(passage[known] * size + part[known], return_counts=True)
+                pairs = (np.arange(len(part)) // FITTED_WORDS * size + part)[part < size]
                 if not len(pairs):
                     continue
+                pairs.sort()
+                first = np.flatnonzero(np.diff(pairs, prepend=-1))
+                counts = np.diff(np.append(first, len(pairs))).astype(np.float32)
+                pairs = pairs[first]
                 passage, word = np.divmod(pairs, size)
                 starts = np.flatnonzero(np.diff(passage, prepend=-1))
                 sums = np.add.reduceat(random[word] * counts[:, None], starts)

@@ -87,21 +87,32 @@ class TokenIds:
         self.other = regex.compile(rf"[^\x00-\u024f]|{special}").search
         parts |= {"normalizer": None, "pre_tokenizer": None}
         self.word_model = Tokenizer.from_str(json.dumps(parts))
-        self.known: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
+        self.chunks: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         if self.other(text):
             return array("I", self.whole.encode(text, add_special_tokens=False).ids).tobytes()
-        words = self.find(text.lower())
-        new = list(set(words).difference(self.known))
-        if new:
-            signs = [w.encode().decode("latin-1").translate(BYTE_SIGNS) for w in new]
-            ids = self.word_model.encode_batch_fast(signs, add_special_tokens=False)
-            self.known.update((w, array("I", x.ids).tobytes()) for w, x in zip(new, ids, strict=True))
-        found = b"".join(map(self.known.__getitem__, words))
-        if len(self.known) > self.MOST_WORDS:
-            self.known.clear()
-        return found
+        for space in "\n\t\r":
+            text = text.replace(space, " ")
+        chunks = text.split(" ")
+        if new := set(chunks).difference(self.chunks):
+            self._learn(list(new))
+        ids = b"".join(map(self.chunks.__getitem__, chunks))
+        if len(self.chunks) > self.MOST_WORDS:
+            self.chunks.clear()
+            self.words.clear()
+        return ids
+
+    def _learn(self, chunks: list[str]) -> None:
+        """Keeps the ids of what stands between spaces, made of the ids of its words."""
+        found = [self.find(chunk.lower()) for chunk in chunks]
+        new = list({word for words in found for word in words}.difference(self.words))
+        signs = [w.encode().decode("latin-1").translate(BYTE_SIGNS) for w in new]
+        ids = self.word_model.encode_batch_fast(signs, add_special_tokens=False)
+        self.words.update((w, array("I", x.ids).tobytes()) for w, x in zip(new, ids, strict=True))
+        known = self.words.__getitem__
+        self.chunks.update((c, b"".join(map(known, words))) for c, words in zip(chunks, found, strict=True))
 
 
 @lru_cache(maxsize=1)
