@@ -22,8 +22,10 @@ rows are reported as often as they come; empty tables give an empty result.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +38,9 @@ from hirescope.session import cut_lineage
 
 RANK = 64
 FITTED_WORDS = 256  # of a passage that the decomposition sees
-STRIDE, STRIDES = 8, 3  # a passage that is searched has three strides of eight words
-WINDOW = STRIDE * STRIDES
+STRIDE = 8  # words between the passages that are searched
+#: A searched passage has so many strides, doubled for longer items until it fits them.
+STRIDES = 3
 MIN_COSINE = 0.65
 MIN_SHARE = 0.8
 MIN_SHARE_WITH_ANSWER, MIN_ANSWER = 0.6, 0.8
@@ -104,10 +107,11 @@ def latent_words(texts: DataFrame, vocabulary: dict[bytes, int]) -> np.ndarray:
     product, has, passages = table[:, :RANK], table[:, RANK], table[0, RANK + 1]
     idf = np.log((passages + 1) / (has + 1)) + 0.1
     values, vectors = np.linalg.eigh((random.T @ product + product.T @ random) / 2)
-    usable = values > max(values[-1], 1e-9) * 1e-9
+    usable = values > max(values[-1], 1e-9) * 1e-6  # below that is rounding
     root = vectors[:, usable] / np.sqrt(values[usable])
     left, singular, _ = np.linalg.svd(idf[:, None] * (product @ root), full_matrices=False)
-    places = idf[:, None] * left / np.maximum(singular, singular[:1].max(initial=1e-9) * 1e-6)
+    usable = singular > singular.max(initial=0) * 1e-3
+    places = idf[:, None] * left[:, usable] / singular[usable]
     # Words that no document has still tell items apart, but nothing can match them.
     return np.vstack([places, np.zeros((1, places.shape[1]))]).astype(np.float32)
 
@@ -155,33 +159,49 @@ class Item:
         return best
 
 
-def passages_of(rows: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """The place of each passage, one stride after the other."""
-    strides = np.add.reduceat(places[rows], np.arange(0, len(rows), STRIDE))
-    passages = strides.copy()
-    for shift in range(1, STRIDES):
-        passages[:-shift] += strides[shift:]
-    return unit(passages)
+class Items(NamedTuple):
+    """Items of about the length of a passage of ``strides``, and their places."""
 
+    strides: int
+    items: list[Item]
+    places: np.ndarray
+    limits: np.ndarray
 
-def search(
-    words: list[bytes], rows: np.ndarray, places: np.ndarray, at_items: np.ndarray, items: list[Item]
-) -> list[tuple[int, float, float, float]]:
-    """(item number, cosine, share, answer) of the items that a text gives away."""
+
+def by_length(items: list[Item], places: np.ndarray) -> list[Items]:
+    def strides(item: Item) -> int:
+        return STRIDES << max(0, round(math.log2(len(item.words) / (STRIDES * STRIDE))))
+
+    groups = []
+    for n in sorted(set(map(strides, items))):
+        chosen = [k for k, item in enumerate(items) if strides(item) == n]
+        ratios = np.array([len(items[k].words) / (n * STRIDE) for k in chosen])
+        # Where item and passage differ in length, even a copy isn't quite alike.
+        limits = MIN_COSINE * np.sqrt(np.minimum(ratios, 1 / ratios))
+        groups.append(Items(n, [items[k] for k in chosen], places[chosen].T, limits))
+    return groups
+
+
+def search(words: list[bytes], rows: np.ndarray, places: np.ndarray, groups: list[Items]) -> list[tuple]:
+    """(item_id, cosine, share, answer) of the items that a text gives away."""
     best: dict[int, tuple[float, float, float]] = {}
-    # A short item is only a part of any passage that holds it.
-    limits = MIN_COSINE * np.sqrt([min(len(i.words) / WINDOW, 1) for i in items])
     for begin in range(0, len(rows), PART_WORDS):
-        passages = passages_of(rows[begin : begin + PART_WORDS + WINDOW], places)
-        cosines = passages @ at_items.T
-        for passage, item in np.argwhere(cosines >= limits).tolist():
-            size = len(items[item].words)
-            start = begin + passage * STRIDE
-            share, answer = items[item].compare(words[max(start - size, 0) : start + WINDOW + size])
-            if share >= MIN_SHARE or (share >= MIN_SHARE_WITH_ANSWER and answer >= MIN_ANSWER):
-                found = share, answer, float(cosines[passage, item])
-                best[item] = max(best.get(item, found), found)
-    return [(item, cosine, share, answer) for item, (share, answer, cosine) in best.items()]
+        # Parts overlap by more than an item, so none is cut in two.
+        part = rows[begin : begin + PART_WORDS + 2 * groups[-1].strides * STRIDE]
+        strides = np.add.reduceat(places[part], np.arange(0, len(part), STRIDE))
+        for n, items, at_items, limits in groups:
+            passages = strides.copy()
+            for shift in range(1, n):
+                passages[:-shift] += strides[shift:]
+            cosines = unit(passages) @ at_items
+            for passage, k in np.argwhere(cosines >= limits).tolist():
+                item, start = items[k], begin + passage * STRIDE
+                size = len(item.words)
+                share, answer = item.compare(words[max(start - size, 0) : start + n * STRIDE + size])
+                if share >= MIN_SHARE or (share >= MIN_SHARE_WITH_ANSWER and answer >= MIN_ANSWER):
+                    found = share, answer, float(cosines[passage, k])
+                    best[item.item_id] = max(best.get(item.item_id, found), found)
+    return [(item_id, cosine, share, answer) for item_id, (share, answer, cosine) in best.items()]
 
 
 def matches(texts: DataFrame, items: list[Item]) -> DataFrame:
@@ -189,15 +209,15 @@ def matches(texts: DataFrame, items: list[Item]) -> DataFrame:
     vocabulary = {word: at for at, word in enumerate(sorted({w for i in items for w in i.words}))}
     places = latent_words(texts.select("text"), vocabulary)
     at_items = np.array([places[rows_of(vocabulary, i.words)].sum(0) for i in items])
-    at_items = unit(at_items)
+    groups = by_length(items, unit(at_items))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for key, text in zip(*batch.columns, strict=True):
                 words = words_of(text.as_py())
-                hits = search(words, rows_of(vocabulary, words), places, at_items, items) if len(words) else []
-                found += [(key.as_py(), items[item].item_id, *values) for item, *values in hits]
+                hits = search(words, rows_of(vocabulary, words), places, groups)
+                found += [(key.as_py(), *hit) for hit in hits]
             columns = zip(*found, strict=True) if found else [[]] * len(MATCHES_ARROW)
             arrays = [pa.array(c, t) for c, t in zip(columns, MATCHES_ARROW.types, strict=True)]
             yield pa.RecordBatch.from_arrays(arrays, schema=MATCHES_ARROW)

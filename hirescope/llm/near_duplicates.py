@@ -12,7 +12,7 @@ Pairs never become rows: a task returns, for each text, how many links it has an
 the smallest text that it hangs together with. A pair at exactly 0.8 is missed by
 all bands once in 20,000 times, one at 0.85 once in 3 million.
 
-Defined results: a null text counts as empty; texts of under five words have one
+Defined results: a null text counts as empty, and texts without words are alike; texts of under five words have one
 shingle, all of it, and so link to nothing but copies; copies link to the same
 texts and count as one; rows without an id take part; an empty table gives an
 empty result.
