@@ -15,6 +15,7 @@ in Arrow batches and keeps everything else on the JVM.
 from __future__ import annotations
 
 import json
+import re
 import sys
 from html.parser import HTMLParser
 
@@ -91,6 +92,8 @@ def html_text(html: pd.Series) -> pd.Series:
     return html.map(lambda v: visible_text(v) if isinstance(v, str) else None)
 
 
+LONE_SURROGATE = re.compile("[\ud800-\udfff]")
+
 ABSENT, OBJECT, OTHER, MALFORMED = "absent", "object", "other", "malformed"
 
 
@@ -100,10 +103,12 @@ def classify_json(text: str | None) -> tuple[str, str | None]:
         return ABSENT, "{}"
     try:
         value = json.loads(text)
-    except ValueError:
+        canonical = json.dumps(value, ensure_ascii=False)
+    except (ValueError, RecursionError):  # the latter for JSON nested too deeply
         return MALFORMED, None
     kind = OBJECT if isinstance(value, dict) else OTHER
-    return kind, json.dumps(value, ensure_ascii=False)
+    # Half of a surrogate pair, as of an emoji cut in two, is no character.
+    return kind, LONE_SURROGATE.sub("\ufffd", canonical)
 
 
 DOCUMENTS_TYPE = T.StructType(

@@ -35,7 +35,9 @@ LD_SCRIPT_TYPE = "application/ld+json"
 STATE_SCRIPT_TYPE = "application/json"
 STATE_MARKER = "data-ssr-state"
 
-ANCHOR_TAG = r"(?is)<a\b[^>]*>"
+COMMENT = r"(?s)<!--.*?-->"
+# Attribute values in quotes may hold ">".
+ANCHOR_TAG = r"""(?is)<a\b(?:"[^"]*+"|'[^']*+'|[^>"']++)*+>"""
 SCRIPT_TAG = r"(?is)<script\b([^>]*)>(.*?)</script\s*>"
 SITE_ROOT = r"^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]+)"
 HOST_FIRST_LABEL = r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#.:]+)"
@@ -85,7 +87,8 @@ def site_root(url: Column) -> Column:
 
 def listing_pages_with_links(listing_pages: DataFrame) -> DataFrame:
     """Per listing page: its vacancy links (absolute, first occurrence, in order) and next flag."""
-    anchors = F.regexp_extract_all(F.col("html"), F.lit(ANCHOR_TAG), 0)
+    shown = F.regexp_replace("html", COMMENT, "")
+    anchors = F.regexp_extract_all(shown, F.lit(ANCHOR_TAG), F.lit(0))
     cards = F.filter(
         anchors,
         lambda t: has_class(t, CARD_LINK_CLASS)
@@ -94,7 +97,7 @@ def listing_pages_with_links(listing_pages: DataFrame) -> DataFrame:
     root = site_root(F.col("url"))
     links = F.array_distinct(F.transform(cards, lambda t: F.concat(root, attr_value(t, "href"))))
     has_next = F.exists(anchors, lambda t: has_class(t, NEXT_PAGE_CLASS) & has_attr(t, "href"))
-    return listing_pages.dropDuplicates(["crawl_id", "page"]).select(
+    return listing_pages.select(
         "crawl_id", "source", "page", links.alias("links"), has_next.alias("has_next")
     )
 

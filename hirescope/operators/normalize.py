@@ -116,15 +116,25 @@ def parse_payloads(bronze: DataFrame) -> DataFrame:
     parsed = F.from_json(
         F.col("payload"),
         schemas.PAYLOAD_READ_SCHEMA,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT_COLUMN},
+        {
+            "mode": "PERMISSIVE",
+            "columnNameOfCorruptRecord": schemas.CORRUPT_COLUMN,
+            "allowSingleQuotes": "false",
+            "allowNonNumericNumbers": "false",
+        },
     )
     # Parse once per row: without the boundary, filters on parsed fields are
     # pushed down with from_json copied into them.
     staged = bronze.select(
         *[F.col(src).alias(dst) for src, dst in LINEAGE_COLUMNS], parsed.alias("vacancy")
     )
+    # The parser stops at the end of the first value; text after it makes the payload corrupt too.
+    trailing = ~F.col("bronze_payload").rlike(r"(^|\})\s*$")
     return evaluate_once(staged).withColumn(
-        "corrupt_record", F.col(f"vacancy.{schemas.CORRUPT_COLUMN}")
+        "corrupt_record",
+        F.coalesce(
+            F.col(f"vacancy.{schemas.CORRUPT_COLUMN}"), F.when(trailing, F.col("bronze_payload"))
+        ),
     )
 
 

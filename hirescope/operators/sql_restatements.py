@@ -61,7 +61,7 @@ def _clean(path: str) -> str:
 def _iso_date(path: str) -> str:
     text = _clean(path)
     return (
-        f"CASE WHEN regexp_full_match({text}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([ T].*)?') "
+        f"CASE WHEN regexp_full_match({text}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([ T][0-9]{{2}}:[0-9]{{2}}.*)?') "
         f"THEN try_cast(substr({text}, 1, 10) AS DATE) END"
     )
 

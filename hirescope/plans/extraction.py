@@ -14,25 +14,18 @@ from pyspark.sql import functions as F
 
 from hirescope import schemas
 from hirescope.operators import extract as X
-
-
-# Largest message the broker accepts by default (Kafka's max.request.size).
-MAX_MESSAGE_BYTES = 1_048_576
+from hirescope.session import path_kind
 
 
 def extraction_messages(
     detail_pages: DataFrame,
     vacancy_topic: str = X.VACANCY_TOPIC,
     error_topic: str = X.ERROR_TOPIC,
-    max_message_bytes: int = MAX_MESSAGE_BYTES,
 ) -> DataFrame:
     """Vacancy messages for good pages and dead-letter messages for failing ones.
 
     One pass over the pages: each row becomes exactly one message, chosen by
     whether the page produced errors, so extraction and its helpers run once.
-    A good record whose encoded message would exceed ``max_message_bytes``
-    cannot be sent; it becomes a dead letter of stage ``publish`` carrying
-    its vacancy id, and the run goes on.
     """
     assembled = X.assemble_records(detail_pages)
     record_fields = [f"record.{name}" for name in X.RECORD_FIELDS]
@@ -41,7 +34,6 @@ def extraction_messages(
         F.to_json(F.struct(*[F.col(c) for c in record_fields]), {"ignoreNullFields": "false"}),
     )
     parsed_ok = F.size("errors") == 0
-    sendable = parsed_ok & (F.octet_length("vacancy_value") <= F.lit(max_message_bytes))
     parse_letter = F.to_json(
         F.struct(
             F.lit("parse").alias("stage"),
@@ -50,32 +42,29 @@ def extraction_messages(
             F.element_at("errors", 1).alias("error"),
         )
     )
-    publish_letter = F.to_json(
-        F.struct(
-            F.lit("publish").alias("stage"),
-            F.col("source"),
-            F.col("url"),
-            F.lit("message_too_large").alias("error"),
-            F.col("record.id").alias("vacancy_id"),
-        )
-    )
     return encoded.select(
-        F.when(sendable, F.col("record.id").cast("binary")).alias("key"),
-        F.when(sendable, F.col("vacancy_value"))
-        .when(parsed_ok, publish_letter)
+        F.when(parsed_ok, F.col("record.id").cast("binary")).alias("key"),
+        F.when(parsed_ok, F.col("vacancy_value"))
         .otherwise(parse_letter)
         .cast("binary")
         .alias("value"),
-        F.when(sendable, F.lit(vacancy_topic)).otherwise(F.lit(error_topic)).alias("topic"),
+        F.when(parsed_ok, F.lit(vacancy_topic)).otherwise(F.lit(error_topic)).alias("topic"),
         X.message_headers(F.col("source")).alias("headers"),
     )
 
 
-def publish_to_kafka(messages: DataFrame, bootstrap_servers: str) -> None:
-    """Send messages to their topics (the ``topic`` column) with Spark's Kafka sink."""
+def publish_to_kafka(
+    messages: DataFrame, bootstrap_servers: str, producer_options: dict[str, str] | None = None
+) -> None:
+    """Send messages to their topics (the ``topic`` column) with Spark's Kafka sink.
+
+    ``producer_options`` are the producer's own settings, such as ``max.request.size``
+    where records can exceed the broker's default limit of 1 MiB.
+    """
     (
         messages.write.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
+        .options(**{f"kafka.{k}": v for k, v in (producer_options or {}).items()})
         .save()
     )
 
@@ -84,13 +73,18 @@ def publish_to_files(messages: DataFrame, folder: str) -> None:
     """Append messages as Parquet files, one folder per topic, for a file-fed landing stream.
 
     Each file holds the broker's columns, so the landing stream reads it as it
-    would read the topic; partition and offset number the messages in the
-    order this write assigns.
+    would read the topic. Offsets go on after the largest one in the folder,
+    so no two messages share an id and later ones win ties between versions.
     """
+    spark = messages.sparkSession
+    first = 0
+    if path_kind(spark, folder) == "folder":
+        earlier = spark.read.schema(schemas.MESSAGE_SCHEMA).parquet(folder)
+        first = (earlier.agg(F.max("offset")).first()[0] or -1) + 1
     numbered = messages.select(
         *[F.col(f.name) for f in schemas.OUTGOING_MESSAGE_SCHEMA.fields],
         F.lit(0).alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        (F.monotonically_increasing_id() + F.lit(first)).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     ).select(*[f.name for f in schemas.MESSAGE_SCHEMA.fields])

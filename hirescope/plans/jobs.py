@@ -23,7 +23,7 @@ from hirescope.plans.gold import build_gold_frames, refresh_gold
 from hirescope.plans.refresh import full_refresh as run_full_refresh
 from hirescope.plans.silver import build_silver_frames, refresh_silver
 from hirescope.plans.upsert import upsert_vacancies
-from hirescope.session import run_folder
+from hirescope.session import path_kind, run_folder
 from hirescope.sources import tables
 from hirescope.sources.lakehouse import TABLES, Lakehouse
 from hirescope.streaming.landing import land_messages, read_message_files
@@ -374,8 +374,11 @@ def dashboard_dataset(
 
 
 def backlog_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's backlog table read as a message stream."""
-    return read_message_files(spark, folder, f"{tables.TOPIC_BACKLOG}.parquet")
+    """The folder's backlog table, one file or a folder of part files, as a message stream."""
+    name = f"{tables.TOPIC_BACKLOG}.parquet"
+    if path_kind(spark, f"{folder}/{name}") == "folder":
+        return read_message_files(spark, f"{folder}/{name}")
+    return read_message_files(spark, folder, name)
 
 
 def new_lake(spark: SparkSession, purpose: str) -> Lakehouse:

@@ -105,6 +105,15 @@ def _delete_cuts(spark: SparkSession) -> None:
         _delete(spark, _CUT_FOLDERS.popitem()[1])
 
 
+def path_kind(spark: SparkSession, path: str) -> str | None:
+    """"folder" or "file", or None where there is neither."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(hadoop_path):
+        return None
+    return "folder" if files.getFileStatus(hadoop_path).isDirectory() else "file"
+
+
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the lakehouse root for one run of a job."""
     return f"{lake_root(spark)}/runs/{purpose}-{uuid.uuid4().hex[:12]}"

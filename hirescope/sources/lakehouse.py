@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -170,6 +170,13 @@ class Lakehouse:
         writer.save(path)
 
     def _register(self, spec: TableSpec, path: str) -> None:
+        if self.spark.catalog.tableExists(spec.qualified):
+            described = self.spark.sql(f"DESCRIBE FORMATTED {spec.qualified}")
+            location = described.where("col_name = 'Location'").first().data_type
+            if location.rstrip("/").removeprefix("file:") == path.removeprefix("file:"):
+                return
+            # Another lake of this session has the name; its files stay.
+            self.spark.sql(f"DROP TABLE {spec.qualified}")
         part = f" PARTITIONED BY (`{spec.partition_by}`)" if spec.partition_by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {spec.qualified} ({_ddl(spec)}) USING parquet"
@@ -200,23 +207,22 @@ class Lakehouse:
     def overwrite(self, table: str, df: DataFrame) -> int:
         """Replace every row of a table, so keys that vanished from the input vanish here.
 
-        Returns the number of rows written, counted during the write itself.
+        Returns the number of rows written, as the new files' footers give it.
         Date-partitioned tables are rebalanced by their date first: each date
         folder gets few files, and AQE splits a hot date over several tasks
         instead of writing it from one.
         """
         spec = TABLES[table]
         ordered = df.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields])
-        rows = Observation(f"rows_{spec.name}")
-        writer_df = ordered.observe(rows, F.count(F.lit(1)).alias("rows"))
+        writer_df = ordered
         if spec.partition_by:
-            writer_df = writer_df.hint("rebalance", spec.partition_by)
+            writer_df = ordered.hint("rebalance", spec.partition_by)
         writer = writer_df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if spec.partition_by:
             writer = writer.partitionBy(spec.partition_by)
         writer.parquet(self.path(table))
         self._refresh(spec)
-        return int(rows.get["rows"])
+        return self.read(table).count()
 
     def import_history(self, log: DataFrame) -> None:
         """Seed bronze with an already-landed log (replacing earlier imports)."""
@@ -230,4 +236,6 @@ class Lakehouse:
 
     def _refresh(self, spec: TableSpec) -> None:
         if self.spark.catalog.tableExists(spec.qualified):
+            if spec.partition_by:
+                self.spark.sql(f"MSCK REPAIR TABLE {spec.qualified} SYNC PARTITIONS")
             self.spark.catalog.refreshTable(spec.qualified)

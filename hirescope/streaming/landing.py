@@ -31,18 +31,20 @@ def read_kafka_stream(
     topic: str = VACANCY_TOPIC,
     starting_offsets: str = "earliest",
     max_offsets_per_trigger: int | None = None,
+    fail_on_data_loss: bool = True,
 ) -> DataFrame:
     """Subscribe to one topic with headers, from the earliest offset by default.
 
-    Needs the spark-sql-kafka connector on the classpath. Data loss (offsets
-    aged out of the broker) is tolerated, as for a best-effort lake.
+    Needs the spark-sql-kafka connector on the classpath. Messages that
+    aged out of the broker before they were landed stop the stream, unless
+    ``fail_on_data_loss`` is off.
     """
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
-        .option("failOnDataLoss", "false")
+        .option("failOnDataLoss", str(fail_on_data_loss).lower())
         .option("includeHeaders", "true")
     )
     if max_offsets_per_trigger:

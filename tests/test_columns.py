@@ -50,7 +50,7 @@ def test_hash_key_matches_sha256(spark):
     [
         ("2026-05-16", date(2026, 5, 16)),
         (" 2026-05-16T10:00:00 ", date(2026, 5, 16)),
-        ("2026-05-16 whatever", date(2026, 5, 16)),
+        ("2026-05-16 whatever", None),
         ("16.05.2026", None),
         ("soon", None),
         ("2026-02-30", None),

@@ -8,6 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from hirescope import schemas
 from hirescope.operators import extract as X
 from hirescope.plans.extraction import extraction_messages, publish_to_files
 from hirescope.plans.silver import build_silver_frames
@@ -37,20 +38,23 @@ def test_pages_flow_into_silver(spark, data_dir):
     assert silver["vacancies"].count() == expected
 
 
-def test_oversized_record_becomes_a_publish_dead_letter(spark):
-    # Made-up page whose description is far larger than the message limit used here.
-    state = {"vacancy": {"id": 5, "title": "t", "description": "x" * 5000}, "company": {}}
+def test_large_record_stays_a_vacancy_message(spark):
+    # Made-up page whose description alone exceeds a broker's usual limit.
+    state = {"vacancy": {"id": 5, "title": "t", "description": "x" * 1_100_000}, "company": {}}
     html = f'<script type="application/json" data-ssr-state="true">{json.dumps(state)}</script>'
     pages = spark.createDataFrame(
         [("https://jobsphere.example/vacancies/5", None, 200, html)],
         "url string, fetched_at timestamp, http_status int, html string",
     )
-    (msg,) = extraction_messages(pages, max_message_bytes=1000).collect()
-    assert msg.key is None and msg.topic == X.ERROR_TOPIC
-    assert json.loads(msg.value) == {
-        "stage": "publish",
-        "source": "jobsphere",
-        "url": "https://jobsphere.example/vacancies/5",
-        "error": "message_too_large",
-        "vacancy_id": "5",
-    }
+    (msg,) = extraction_messages(pages).collect()
+    assert bytes(msg.key) == b"5" and msg.topic == X.VACANCY_TOPIC and len(msg.value) > 1_100_000
+
+
+def test_published_offsets_go_on(spark, tmp_path):
+    # Made-up messages.
+    row = (b"1", b"{}", X.VACANCY_TOPIC, None)
+    messages = spark.createDataFrame([row, row], schemas.OUTGOING_MESSAGE_SCHEMA)
+    for _ in range(2):
+        publish_to_files(messages, str(tmp_path / "outbox"))
+    offsets = [r.offset for r in spark.read.parquet(str(tmp_path / "outbox")).collect()]
+    assert len(set(offsets)) == 4
