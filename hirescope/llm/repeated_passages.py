@@ -247,13 +247,16 @@ KEPT = T.StructType(
         T.StructField("n_removed", T.LongType()),
         T.StructField("n_spans", T.LongType()),
         T.StructField("sha256", T.StringType()),
-        T.StructField("text", T.BinaryType()),
+        T.StructField("text", T.StringType()),
     ]
 )
 
 
-def keep_rest(text: bytes, spans: list[dict]) -> tuple[int, int, str, bytes]:
-    """The text without the bytes of the repeated windows ``lo`` to ``hi``."""
+def keep_rest(text: bytes, spans: list[dict]) -> tuple[int, int, str, str]:
+    """The text without the bytes of the repeated windows ``lo`` to ``hi``.
+
+    The digest is of all bytes that stay; the text leaves out cut characters.
+    """
     change = np.zeros(len(text) + 1, np.int32)
     for s in spans:
         change[s["lo"]] += 1
@@ -261,13 +264,13 @@ def keep_rest(text: bytes, spans: list[dict]) -> tuple[int, int, str, bytes]:
     gone = np.cumsum(change)[:-1] > 0
     rest = np.frombuffer(text, np.uint8)[~gone].tobytes()
     starts = np.count_nonzero(gone & ~np.concatenate([[False], gone[:-1]]))
-    return len(text) - len(rest), starts, hashlib.sha256(rest).hexdigest(), rest
+    return len(text) - len(rest), starts, hashlib.sha256(rest).hexdigest(), rest.decode("utf-8", "ignore")
 
 
 @F.arrow_udf(KEPT)
 def rest_of(texts: pa.Array, spans: pa.Array) -> pa.Array:
     rows = [keep_rest(t.as_py(), s.as_py() or []) for t, s in zip(texts, spans, strict=True)]
-    types = [pa.int64(), pa.int64(), pa.string(), pa.binary()]
+    types = [pa.int64(), pa.int64(), pa.string(), pa.string()]
     columns = zip(*rows) if rows else [[]] * 4
     return pa.StructArray.from_arrays(
         [pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=KEPT.names
@@ -324,8 +327,7 @@ def without_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
     """
     found = repeats(docs, text, doc_id).select("node", F.col("rest.text").alias("rest"))
     rows = packed(docs, node=text_node(quoted(text))).join(found, "node", "left")
-    valid = F.regexp_replace(F.decode("rest", "UTF-8"), "�", "")
-    changed = F.when(F.col("rest").isNull(), F.col("row")[text]).otherwise(valid)
+    changed = F.coalesce("rest", F.col("row")[text])
     return rows.select(*[(changed if c == text else F.col("row")[c]).alias(c) for c in docs.columns])
 
 

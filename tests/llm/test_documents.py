@@ -139,6 +139,13 @@ def test_repeated_passages_equal_brute_force(docs):
     assert left.columns == docs.columns and left.count() == docs.count()
 
 
+def test_a_cut_inside_a_character_leaves_valid_text(spark):
+    passage = sentence(5, 120)
+    # The first characters differ, but their last bytes are the same.
+    docs = spark.createDataFrame([(1, "one é" + passage), (2, "two ĩ" + passage)], "doc_id long, text string")
+    assert keyed(repeated_passages.without_repeats(docs).collect()) == [(1, "one "), (2, "two ")]
+
+
 def test_packing_is_an_exact_round_trip(docs):
     file = packing.default_tokenizer()
     placed = packing.pack(packing.token_pieces(docs, file, 64, with_ids=True), 64).collect()
