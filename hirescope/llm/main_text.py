@@ -3,8 +3,8 @@
 A page is read as a stream of block elements and texts. Streams of one host are aligned
 one after the other into a wrapper, a regular expression without alternatives: what only
 some pages have becomes an optional group, neighbours of one kind become a repeated
-group, and texts that differ become slots, while a text that stays the same is part of
-the template. Of a wrapper's slots those count as main text that stand in its article (or
+group, and texts that differ become slots, while a text that stays the same on
+nearly all pages is part of the template. Of a wrapper's slots those count as main text that stand in its article (or
 main element), or, if the host has neither, all outside menus, headers, footers and the
 like. Each page is then read again, and the texts in those slots are its main text.
 
@@ -21,7 +21,8 @@ from __future__ import annotations
 import html
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from operator import add
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -56,12 +57,12 @@ ASIDE_WORDS = set(
     " promoted related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar"
     " widget alert".split()
 )
-#: Pages on which a text must be the same to belong to the template.
-TEMPLATE_PAGES = 3
+#: Pages that must have a text, always the same, if it is to belong to the template, and their share of the host's.
+TEMPLATE_PAGES, TEMPLATE_SHARE = 3, 0.9
 #: Hosts whose wrappers a task keeps before it hands them on.
 HOSTS_HELD = 5000
 
-# A wrapper's node is [label, repeat mark, children]; a text is ["#", mark, text or None for a slot].
+# A wrapper's node is [label, repeat mark, children]; a text is ["#", mark, text or None for a slot, pages that have it].
 
 
 def label_of(tag: str, attributes: str) -> str:
@@ -123,7 +124,7 @@ def stream_of(page: str) -> list:
             children: list = []
             (open_[-1][1] if open_ else root).append([label, "", children])
             open_.append((label, children))
-        (open_[-1][1] if open_ else root).append(["#", "", text[:200]])
+        (open_[-1][1] if open_ else root).append(["#", "", text[:200], 1])
     return folded(root)
 
 
@@ -147,17 +148,18 @@ def mark_of(*marks: str) -> str:
     return "*" if optional and repeated else "?" if optional else "+" if repeated else ""
 
 
-def united(a: list, b: list) -> list:
+def united(a: list, b: list, pages: Callable[[int, int], int] = max) -> list:
+    """One node for both; ``pages`` counts the pages of a text, ``max`` if both are of the same pages."""
     mark = mark_of(a[1], b[1])
     if a[0] == "#":
-        return ["#", mark, a[2] if a[2] == b[2] else None]
-    return [a[0], mark, aligned(a[2], b[2])]
+        return ["#", mark, a[2] if a[2] == b[2] else None, pages(a[3], b[3])]
+    return [a[0], mark, aligned(a[2], b[2], pages)]
 
 
-def aligned(a: list, b: list) -> list:
+def aligned(a: list, b: list, pages: Callable[[int, int], int] = add) -> list:
     """One sequence that fits both: common nodes are united, all others become optional."""
     if [x[0] for x in a] == [x[0] for x in b]:
-        return [united(x, y) for x, y in zip(a, b, strict=True)]
+        return [united(x, y, pages) for x, y in zip(a, b, strict=True)]
     longest = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
     for i in reversed(range(len(a))):
         for j in reversed(range(len(b))):
@@ -166,20 +168,20 @@ def aligned(a: list, b: list) -> list:
     out, i, j = [], 0, 0
     while i < len(a) or j < len(b):
         if i < len(a) and j < len(b) and a[i][0] == b[j][0]:
-            out.append(united(a[i], b[j]))
+            out.append(united(a[i], b[j], pages))
             i, j = i + 1, j + 1
             continue
         take_a = j == len(b) or (i < len(a) and longest[i + 1][j] >= longest[i][j + 1])
         node = a[i] if take_a else b[j]
         i, j = i + take_a, j + (not take_a)
-        out.append([node[0], mark_of(node[1], "?"), node[2]])
+        out.append([node[0], mark_of(node[1], "?"), *node[2:]])
     return folded(out)
 
 
 def pattern(nodes: list) -> str:
     """A wrapper in the usual notation, for reading."""
     parts = []
-    for label, mark, inner in nodes:
+    for label, mark, inner, *_ in nodes:
         body = (inner or "#text") if label == "#" else f"<{label}>{pattern(inner)}</{label}>"
         parts.append(f"({body}){mark}" if mark else body)
     return "".join(parts)
@@ -190,9 +192,9 @@ def main_slots(wrapper: list, pages: int) -> list[str]:
     found: list[tuple[tuple[str, ...], bool]] = []
 
     def walk(nodes: list, path: tuple[str, ...]) -> None:
-        for label, _, inner in nodes:
+        for label, _, inner, *seen in nodes:
             if label == "#":
-                found.append((path, inner is not None and pages >= TEMPLATE_PAGES))
+                found.append((path, inner is not None and seen[0] >= max(TEMPLATE_PAGES, TEMPLATE_SHARE * pages)))
             elif not label.endswith("!"):
                 walk(inner, (*path, label))
 
@@ -217,6 +219,8 @@ def aligned_by_host(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for host, pages, text in zip(*batch.columns, strict=True):
             host, pages, text = host.as_py(), pages.as_py(), text.as_py()
             wrapper = json.loads(text) if pages else stream_of(text or "")
+            if not wrapper:
+                continue  # a page without text says nothing about the template
             if host in held:
                 before, known = held[host]
                 held[host] = before + max(pages, 1), aligned(known, wrapper)

@@ -27,6 +27,14 @@ def test_text_that_a_host_repeats_belongs_to_its_template(spark):
     assert {r.text for r in main_text.extract(frame).collect()} == {f"text {i}" for i in range(4)}
 
 
+def test_text_on_one_page_only_is_no_template(spark):
+    pages = [(i, "http://h.x/", f"<div>Same on all</div><div><p>text {i}</p></div>") for i in range(4)]
+    pages += [(4, "http://h.x/", "<div>Same on all</div><div><h2>Once</h2><p>text 4</p><blockquote>said</blockquote></div>")]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string")
+    got = {r.row.page_id: r.text for r in main_text.extract(frame).collect()}
+    assert got == {i: f"text {i}" for i in range(4)} | {4: "Once\n\ntext 4\n\nsaid"}
+
+
 def test_wrapper_has_optional_and_repeated_groups():
     pages = ["<main><h1>a</h1><p>b</p></main>", "<main><h1>c</h1><h2>s</h2><p>d</p><p>e</p></main>"]
     wrapper = main_text.aligned(*map(main_text.stream_of, pages))
