@@ -4,9 +4,9 @@ A page is read as a stream of block elements and texts. Streams of one host are
 one after the other into a wrapper, a regular expression without alternatives: what only
 some pages have becomes an optional group, neighbours of one kind become a repeated
 group, and texts that differ become slots, while a text that stays the same on
-nearly all pages is part of the template. Of a wrapper's slots those count as main text that stand in its article (or
-main element), or, if the host has neither, all outside menus, headers, footers and the
-like. Each page is then read again, and the texts in those slots are its main text.
+nearly all pages is part of the template. Each page is then read again. Its main text are the texts in slots
+of its article (or main element), or, if the page has no text there, in all slots outside
+menus, headers, footers and the like.
 
 Each task aligns the pages that it has, and wrappers are merged by host as they stream
 in, so a host with very many pages is spread over tasks.
@@ -188,7 +188,7 @@ def pattern(nodes: list) -> str:
 
 
 def main_slots(wrapper: list, pages: int) -> list[str]:
-    """Paths of the slots that hold main text."""
+    """Paths of the slots that hold main text, in the article or, for pages without one, elsewhere."""
     found: list[tuple[tuple[str, ...], bool]] = []
 
     def walk(nodes: list, path: tuple[str, ...]) -> None:
@@ -199,8 +199,7 @@ def main_slots(wrapper: list, pages: int) -> list[str]:
                 walk(inner, (*path, label))
 
     walk(wrapper, ())
-    inside = [path for path, _ in found if MAIN.intersection(path)]
-    return sorted({"/".join(path) for path in inside or [path for path, fixed in found if not fixed]})
+    return sorted({"/".join(path) for path, fixed in found if not fixed or MAIN.intersection(path)})
 
 
 def aligned_by_host(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -253,8 +252,11 @@ def slots_of(wrapper: pa.Array, pages: pa.Array) -> pa.Array:
 
 
 def text_in_slots(page: str | None, slots: list[str] | None) -> str:
+    """The texts in the page's article or, if it has none there, in all of the slots."""
     wanted = set(slots or ())
-    return "\n\n".join(text for path, text in text_blocks(page or "") if "/".join(path) in wanted)
+    found = [(path, text) for path, text in text_blocks(page or "") if "/".join(path) in wanted]
+    inside = [text for path, text in found if MAIN.intersection(path)]
+    return "\n\n".join(inside or [text for _, text in found])
 
 
 @F.arrow_udf(T.StringType())

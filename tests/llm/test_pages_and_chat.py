@@ -35,6 +35,14 @@ def test_text_on_one_page_only_is_no_template(spark):
     assert got == {i: f"text {i}" for i in range(4)} | {4: "Once\n\ntext 4\n\nsaid"}
 
 
+def test_pages_without_an_article_keep_their_text_beside_pages_with_one(spark):
+    pages = [(1, "http://h.x/1", "<article><p>one</p></article><div>aside</div>"), (2, "http://h.x/2", "<div><p>two</p></div>"),
+             (3, None, "<article>three</article>"), (4, "no host", "<div>four</div>"), (5, None, "<main></main><p>five")]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string")
+    got = {r.row.page_id: r.text for r in main_text.extract(frame).collect()}
+    assert got == {1: "one", 2: "two", 3: "three", 4: "four", 5: "five"}
+
+
 def test_wrapper_has_optional_and_repeated_groups():
     pages = ["<main><h1>a</h1><p>b</p></main>", "<main><h1>c</h1><h2>s</h2><p>d</p><p>e</p></main>"]
     wrapper = main_text.aligned(*map(main_text.stream_of, pages))
