@@ -3,10 +3,10 @@
 A page is read as a stream of block elements and texts. Streams of one host are aligned
 one after the other into a wrapper, a regular expression without alternatives: what only
 some pages have becomes an optional group, neighbours of one kind become a repeated
-group, and texts that differ become slots, while a text that stays the same on
-nearly all pages is part of the template. Each page is then read again. Its main text are the texts in slots
-of its article (or main element), or, if the page has no text there, in all slots outside
-menus, headers, footers and the like.
+group, and texts that differ become slots, while a text that stays the same on nearly all
+pages is part of the template. Each page is then read again. Its main text is what stands
+in slots of its article (or main element), or, if it has no text there, in all slots
+outside menus, headers, footers and the like.
 
 Each task aligns the pages that it has, and wrappers are merged by host as they stream
 in, so a host with very many pages is spread over tasks.
@@ -18,6 +18,7 @@ page; repeated rows give equal texts; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
 import re
@@ -62,7 +63,8 @@ TEMPLATE_PAGES, TEMPLATE_SHARE = 3, 0.9
 #: Hosts whose wrappers a task keeps before it hands them on.
 HOSTS_HELD = 5000
 
-# A wrapper's node is [label, repeat mark, children]; a text is ["#", mark, text or None for a slot, pages that have it].
+# A wrapper's node is [label, repeat mark, children]; a text is
+# ["#", mark, its beginning or None for a slot, pages that have it, digest of all of it].
 
 
 def label_of(tag: str, attributes: str) -> str:
@@ -109,6 +111,10 @@ def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
     yield from block()
 
 
+def digest_of(text: str) -> str:
+    return hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=16).hexdigest()
+
+
 def stream_of(page: str) -> list:
     """The page as a wrapper that fits it alone."""
     root: list = []
@@ -124,7 +130,7 @@ def stream_of(page: str) -> list:
             children: list = []
             (open_[-1][1] if open_ else root).append([label, "", children])
             open_.append((label, children))
-        (open_[-1][1] if open_ else root).append(["#", "", text[:200], 1])
+        (open_[-1][1] if open_ else root).append(["#", "", text[:200], 1, digest_of(text)])
     return folded(root)
 
 
@@ -152,7 +158,7 @@ def united(a: list, b: list, pages: Callable[[int, int], int] = max) -> list:
     """One node for both; ``pages`` counts the pages of a text, ``max`` if both are of the same pages."""
     mark = mark_of(a[1], b[1])
     if a[0] == "#":
-        return ["#", mark, a[2] if a[2] == b[2] else None, pages(a[3], b[3])]
+        return ["#", mark, a[2] if a[4] == b[4] else None, pages(a[3], b[3]), a[4] if a[4] == b[4] else None]
     return [a[0], mark, aligned(a[2], b[2], pages)]
 
 

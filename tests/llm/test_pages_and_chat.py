@@ -43,6 +43,12 @@ def test_pages_without_an_article_keep_their_text_beside_pages_with_one(spark):
     assert got == {1: "one", 2: "two", 3: "three", 4: "four", 5: "five"}
 
 
+def test_long_texts_that_begin_alike_are_no_template(spark):
+    pages = [(i, "http://h.x/", f"<p>{'as always ' * 30}and {i}") for i in range(4)]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string")
+    assert {r.text for r in main_text.extract(frame).collect()} == {f"{'as always ' * 30}and {i}" for i in range(4)}
+
+
 def test_wrapper_has_optional_and_repeated_groups():
     pages = ["<main><h1>a</h1><p>b</p></main>", "<main><h1>c</h1><h2>s</h2><p>d</p><p>e</p></main>"]
     wrapper = main_text.aligned(*map(main_text.stream_of, pages))
