@@ -277,6 +277,11 @@ def rest_of(texts: pa.Array, spans: pa.Array) -> pa.Array:
     )
 
 
+def spans_by_text(spans: DataFrame, name: str) -> DataFrame:
+    """The different spans of each ``node`` as a list, no longer than the text however many copies it has."""
+    return spans.groupBy("node").agg(F.collect_set(F.struct("lo", "hi")).alias(name))
+
+
 def repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """``node`` and ``rest`` (the fields of ``KEPT``) of each distinct text that loses bytes."""
     source = docs.select(
@@ -300,8 +305,7 @@ def repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> Data
     sort = same_text.join(edges, "key").select(
         "one.node", F.struct("key", "one.lo", "one.hi", (F.col("n") == 1).alias("open"), blocks).alias("run")
     )
-    # Lists for one text are no longer than the text.
-    whole = whole.groupBy("node").agg(F.collect_list(F.struct("lo", "hi")).alias("whole"))
+    whole = spans_by_text(whole, "whole")
     sort = sort.groupBy("node").agg(F.collect_list("run").alias("sort"))
     ids = long.groupBy("node").agg(F.min("doc_id").alias("first_id"))
     wanted = whole.join(sort, "node", "full").join(ids, "node").withColumnRenamed("node", "n")
@@ -313,7 +317,7 @@ def repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> Data
     spans = cut.repartition(*bucket).sortWithinPartitions(*bucket).mapInArrow(
         repeated_spans, "node binary, lo int, hi int"
     )
-    spans = spans.groupBy("node").agg(F.collect_list(F.struct("lo", "hi")).alias("parts"))
+    spans = spans_by_text(spans, "parts")
     none = F.array().cast("array<struct<lo:int,hi:int>>")
     all_spans = F.concat(F.coalesce("whole", none), F.coalesce("parts", none))
     found = texts.join(spans, "node", "left").where("whole IS NOT NULL OR parts IS NOT NULL")

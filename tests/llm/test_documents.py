@@ -139,6 +139,21 @@ def test_repeated_passages_equal_brute_force(docs):
     assert left.columns == docs.columns and left.count() == docs.count()
 
 
+def test_copies_of_a_text_add_no_spans(spark, monkeypatch):
+    gathered = {}
+    by_text = repeated_passages.spans_by_text
+
+    def kept(spans, name):
+        gathered[name] = by_text(spans, name)
+        return gathered[name]
+
+    monkeypatch.setattr(repeated_passages, "spans_by_text", kept)
+    docs = spark.createDataFrame([(i, sentence(5, 300)) for i in range(20)], "doc_id long, text string")
+    assert repeated_passages.repeats(docs).count() == 1
+    (spans,) = [r.whole for r in gathered["whole"].collect()]
+    assert len(spans) == len(set(spans)) == len(repeated_passages.anchored_runs(sentence(5, 300).encode())[0])
+
+
 def test_a_cut_inside_a_character_leaves_valid_text(spark):
     passage = sentence(5, 120)
     # The first characters differ, but their last bytes are the same.
