@@ -24,9 +24,12 @@ import json
 import os
 import zlib
 from array import array
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
+from operator import neg
 from pathlib import Path
 
 import numpy as np
@@ -160,8 +163,14 @@ def arrow_types(with_ids: bool) -> list[pa.DataType]:
 
 
 def fullest_filling(room: int, left: Counter[int]) -> list[int]:
-    """Lengths from ``left`` that fill ``room`` with the least waste, longer ones first."""
+    """Lengths from ``left`` that fill ``room`` with the least waste, longer ones first.
+
+    A step takes all pieces of one length at once, so the search is only as deep as
+    different lengths fit into ``room``.
+    """
     lengths = sorted((n for n in left if left[n] > 0 and n <= room), reverse=True)
+    # What the pieces from each length on can fill together.
+    rest = [*accumulate((n * left[n] for n in reversed(lengths)), initial=0)][::-1]
     best: list[int] = []
     least, nodes = room, 0
 
@@ -169,18 +178,15 @@ def fullest_filling(room: int, left: Counter[int]) -> list[int]:
         nonlocal best, least, nodes
         nodes += 1
         if room < least:
-            best, least = list(chosen), room
-        tried = 0
-        for at in range(start, len(lengths)):
-            if not least or nodes > MAX_NODES:
-                return
+            best, least = chosen, room
+        for at in range(max(start, bisect_left(lengths, -room, key=neg)), len(lengths)):
             n = lengths[at]
-            if n > room or chosen.count(n) >= left[n]:
-                continue
-            if tried and n == lengths[-1] and room % n >= least:
-                return  # the shortest pieces alone can't waste less
-            tried += 1
-            search(room - n, at, [*chosen, n])
+            for times in range(min(room // n, left[n]), 0, -1):
+                if not least or nodes > MAX_NODES:
+                    return
+                if room - n * times - rest[at + 1] >= least:
+                    break  # all shorter pieces together can't fill enough
+                search(room - n * times, at + 1, [*chosen, *[n] * times])
 
     search(room, 0, [])
     return best

@@ -188,6 +188,16 @@ def test_packing_plan_wastes_nothing_where_that_is_possible():
     assert packing.packing_plan({}, 10) == []
 
 
+def test_packing_plan_of_very_short_pieces():
+    plan = packing.packing_plan({1: 5000, 2: 3000})
+    assert sum(times for times, _ in plan) == 6  # 11,000 tokens
+    used = Counter()
+    for times, filling in plan:
+        assert sum(filling) <= packing.SEQUENCE_TOKENS
+        used.update({n: k * times for n, k in Counter(filling).items()})
+    assert used == {1: 5000, 2: 3000}
+
+
 def test_decontamination_finds_reworded_items_and_leaves_others(spark):
     items = [(i, sentence(1000 + i, 16 + 4 * i)) for i in range(10)] + [(98, None), (99, "too short")]
     corpus = [(i, sentence(i, 150)) for i in range(60)]
