@@ -26,9 +26,9 @@ from hirescope.session import cut_lineage, release
 
 DAMPING = 0.85
 MIN_DISTRUST = 0.3
-#: Steps of propagation; it ends sooner once no score moves by ``TOLERANCE``.
-STEPS = 12
-TOLERANCE = 0.01
+#: Propagation ends once no score moves by this. As moves shrink by ``DAMPING`` a step, what
+#: a score still lacks then is under six times as much.
+TOLERANCE = 0.0005
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LINK = r"""(?i)<a\b[^>]*?\bhref\s*=\s*["']?\s*(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s>]+)"""
@@ -92,7 +92,7 @@ def propagate(seeds: DataFrame, links: DataFrame) -> DataFrame:
     scores = seeds
     if ways.isEmpty():
         return scores
-    for _ in range(STEPS):
+    while True:
         flow = ways.join(scores, ["kind", "host"]).select(
             "kind", F.col("to").alias("host"), (F.col("p") * F.col("score")).alias("score"), F.lit(0.0).alias("old")
         )
@@ -106,8 +106,7 @@ def propagate(seeds: DataFrame, links: DataFrame) -> DataFrame:
             release(before)
         before, scores = following, following.select("kind", "host", "score")
         if (moved or 0) < TOLERANCE:
-            break
-    return scores
+            return scores
 
 
 def judge(pages: DataFrame, rules: list[Rule], url: str = "url", page: str = "html") -> DataFrame:
