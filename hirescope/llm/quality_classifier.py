@@ -161,9 +161,10 @@ def matrix(features: pa.Array) -> np.ndarray:
 def fit(labelled: DataFrame) -> Network | None:
     """Learns from ``features`` and ``label``, with a fifth of the rows for the temperature.
 
-    Beyond ``MAX_LABELLED`` rows a share of them is taken, by a hash of the features.
+    Beyond ``MAX_LABELLED`` rows a share of them is taken, by a hash of ``doc_id`` and the
+    features, so that copies of a text are dealt out one by one.
     """
-    deal = F.pmod(F.xxhash64("features", F.lit(1)), F.lit(1_000_000))
+    deal = F.pmod(F.xxhash64("doc_id", "features", F.lit(1)), F.lit(1_000_000))
     share = min(1.0, MAX_LABELLED / max(labelled.count(), 1))
     rows = labelled.where(deal < int(share * 1_000_000)).select("features", "label").toArrow()
     if not len(rows):

@@ -243,3 +243,12 @@ def test_classifier_without_labels_or_text(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (None, "a b")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, label int")
     assert [r.score for r in quality_classifier.score_documents(docs, labels).collect()] == [0.5] * 3
+
+
+def test_copies_are_sampled_one_by_one(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(quality_classifier, "MAX_LABELLED", 500)
+    monkeypatch.setattr(quality_classifier, "Network", lambda x, y, calibration: sizes.append(len(x)))
+    features = F.lit(bytes(4 * quality_classifier.FEATURES)).alias("features")
+    quality_classifier.fit(spark.range(2000).select(F.col("id").alias("doc_id"), features, F.lit(1).alias("label")))
+    assert len(sizes) == 1 and 400 < sizes[0] < 600
