@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from hirescope.llm import source_divergence
@@ -42,9 +44,31 @@ def plain(rows, least, top):
 
 
 @pytest.mark.parametrize("columns", [512, 3], ids=["one product", "halves and stripes"])
-def test_equals_the_plain_version(spark, monkeypatch, columns):
+def test_products_count_terms(monkeypatch, columns):
     monkeypatch.setattr(source_divergence, "MOST_COLUMNS", columns)
-    monkeypatch.setattr(source_divergence, "MOST_TERMS", 20)
+    deal = np.random.default_rng(1)
+    table = deal.integers(0, 4, (60, 7))
+    rows, groups = np.nonzero(table)
+    found = Counter()
+    for part in source_divergence.products(rows, groups, table[rows, groups]):
+        for a, i, b, j, terms in zip(*part, strict=True):
+            found[tuple(sorted([(a, i), (b, j)]))] += terms
+    assert found == Counter(((a, r[a]), (b, r[b])) for r in table for a in range(7) for b in range(a + 1, 7) if r[a] and r[b])
+
+
+def test_tasks_hand_on_terms_in_parts(monkeypatch):
+    monkeypatch.setattr(source_divergence, "MOST_TERMS", 3)
+    texts = [b"a b c", b"A d", b"e f", b"a"]
+    batch = pa.RecordBatch.from_pydict({"lang": ["x"] * 4, "source": ["s"] * 4, "text": texts})
+    parts = [*source_divergence.count_terms(iter([batch]))]
+    assert len(parts) == 2
+    found = Counter()
+    for part in parts:
+        found.update(dict(zip(part["term"].to_pylist(), part["n"].to_pylist(), strict=True)))
+    assert found == Counter([b"a", b"b", b"c", b"a", b"d", b"e", b"f", b"a"])
+
+
+def test_equals_the_plain_version(spark):
     deal = random.Random(3)
     words = [f"W{chr(97 + i)}{'é' * (i % 3)}" for i in range(26)] + ["漢字", "İx", "a1b"]
     rows = [
