@@ -47,6 +47,7 @@ STRETCH, MOST_PHRASES = 1 << 20, 400_000
 #: Each bitmap has two to the power of this many bits.
 BITS = 27
 BUCKET = 32768  # bits that one row of a bitmap in Spark holds
+PARTS = 64  # of a language's phrases, when they are ranked
 #: The score aimed at is that of the pair with this many times ``TOP`` better ones; None: 0.
 ROUNDS = (2, 16, None)
 
@@ -213,6 +214,19 @@ def reaching(counts: DataFrame, limits: DataFrame, side: str) -> DataFrame:
     return counts.join(limits, "lang").where(bound >= F.col("limit")).select(F.col("phrase").cast("binary").alias("phrase"))
 
 
+def leading(rows: DataFrame, top: int, *order: Column | str) -> DataFrame:
+    """The first ``top`` rows of each language, with ``rank``.
+
+    A language may have very many phrases, so they are ranked in parts first; the last
+    ranking gets ``top`` rows of each part at most.
+    """
+    dealt = rows.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(PARTS)))
+    for keys in (["lang", "part"], ["lang"]):
+        by_order = Window.partitionBy(*keys).orderBy(*order)
+        dealt = dealt.withColumn("rank", F.row_number().over(by_order)).where(F.col("rank") <= top)
+    return dealt.drop("part")
+
+
 def survivors(levels: list[DataFrame], limits: DataFrame) -> DataFrame:
     """Scored phrases that reach the limit and don't mostly occur inside a longer one."""
     result = None
@@ -246,23 +260,23 @@ def collocations(
     frequent = bitmap(single.select("phrase"), bits)
     pairs = cut_lineage(with_parts(count_phrases(named, 2, Growth(1, frequent), min_count), words))
     frequent = bitmap(pairs.select(F.col("phrase").cast("binary").alias("phrase")), bits)
-    by_score = Window.partitionBy("lang").orderBy(F.desc("score"))
     results, open_langs = [], sizes.select("lang")
     for times in ROUNDS:
         limits = open_langs.withColumn("limit", F.lit(0).cast("long"))
         if times:
-            ranks = pairs.select("lang", weakest_cut(2)["score"].alias("score")).withColumn("at", F.row_number().over(by_score))
-            aims = ranks.where(F.col("at") <= times * top).groupBy("lang").agg(F.max("at").alias("at"), F.min("score").alias("aim"))
-            aim = F.when(F.col("at") == times * top, F.col("aim")).otherwise(0)
+            scores = pairs.select("lang", "phrase", weakest_cut(2)["score"].alias("score"))
+            aims = leading(scores, times * top, F.desc("score")).groupBy("lang").agg(
+                F.max("rank").alias("pairs"), F.min("score").alias("aim")
+            )
+            aim = F.when(F.col("pairs") == times * top, F.col("aim")).otherwise(0)
             limits = open_langs.join(aims, "lang", "left").select("lang", F.coalesce(aim, F.lit(0)).alias("limit"))
         limits = cut_lineage(limits)
         levels, texts = [pairs], named.join(limits.select("lang"), "lang", "left_semi") if results else named
         for length in range(3, LONGEST + 1):
             growth = Growth(2, frequent, *(bitmap(reaching(levels[-1], limits, side), bits) for side in ("heads", "tails")))
             levels.append(cut_lineage(with_parts(count_phrases(texts, length, growth, min_count), levels[-1])))
-        order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("n"), "phrase")
-        best = survivors(levels, limits).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
-        results.append(cut_lineage(best))
+        best = survivors(levels, limits)
+        results.append(cut_lineage(leading(best, top, F.desc("cut.score"), F.desc("n"), "phrase")))
         full = results[-1].where(F.col("rank") == top).select("lang")
         open_langs = cut_lineage(limits.where("limit > 0").select("lang").join(full, "lang", "left_anti"))
         results[-1] = results[-1].join(open_langs, "lang", "left_anti")
