@@ -22,16 +22,19 @@ are sorted, so that no task grows with the corpus.
 Defined results: a null text counts as empty; texts shorter than ``LENGTH`` stay whole;
 copies of a text, repeated rows included, are repeats of each other; an empty table
 gives an empty result.
+
+``LENGTH`` is the default; passages can be shorter, and be counted in words besides.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,9 +44,6 @@ from hirescope.llm.rows import packed, quoted
 from hirescope.session import cut_lineage
 
 LENGTH = 400
-ANCHOR = 100
-#: Places of an anchor in a window.
-PLACES = LENGTH - ANCHOR + 1
 #: Windows handled at once; a longer text is taken in parts.
 PART = 1 << 18
 #: Different runs of one anchor that make a block.
@@ -69,50 +69,61 @@ def window_minima(values: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(ahead[: n - size + 1], behind[size - 1 : n])
 
 
-def anchored_runs(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def anchor_size(length: int) -> int:
+    """Bytes of an anchor inside a window of ``length`` bytes."""
+    return length // 4
+
+
+def anchored_runs(text: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(first window, last window, anchor's hash, digest of the run's text) of each run."""
     found = [
-        _runs(np.frombuffer(text[at : at + PART + LENGTH - 1], np.uint8), at)
-        for at in range(0, max(len(text) - LENGTH + 1, 0), PART)
+        _runs(np.frombuffer(text[at : at + PART + length - 1], np.uint8), at, length)
+        for at in range(0, max(len(text) - length + 1, 0), PART)
     ]
     return tuple(np.concatenate(c) for c in zip(*found)) if found else (np.array([], np.int64),) * 4
 
 
-def _runs(text: np.ndarray, offset: int) -> tuple[np.ndarray, ...]:
+def _runs(text: np.ndarray, offset: int, length: int) -> tuple[np.ndarray, ...]:
     prefixes = prefix_hashes(text)
-    n = len(text) - ANCHOR + 1
-    keys = mixed((prefixes[ANCHOR:] - prefixes[:-ANCHOR]) * powers(len(text))[1][:n])
+    anchor = anchor_size(length)
+    n = len(text) - anchor + 1
+    keys = mixed((prefixes[anchor:] - prefixes[:-anchor]) * powers(len(text))[1][:n])
     # The low bits hold the place: of equal hashes the first one counts.
     low = np.uint64((1 << 20) - 1)
-    at = (window_minima((keys & ~low) | np.arange(n, dtype=np.uint64), PLACES) & low).astype(np.int64)
+    at = (window_minima((keys & ~low) | np.arange(n, dtype=np.uint64), length - anchor + 1) & low).astype(np.int64)
     lo = np.concatenate([[0], np.flatnonzero(np.diff(at)) + 1])
     hi = np.concatenate([lo[1:], [len(at)]]) - 1
-    digest = part_hashes(prefixes, lo, hi + LENGTH)
+    digest = part_hashes(prefixes, lo, hi + length)
     return lo + offset, hi + offset, keys[at[lo]].view(np.int64), digest.view(np.int64)
 
 
-@F.arrow_udf(T.ArrayType(RUN_FIELDS))
-def runs_of(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for batch in texts:
-        runs = [anchored_runs(t.as_py()) for t in batch]
-        ends = np.cumsum([0, *[len(r[0]) for r in runs]]).astype(np.int32)
-        columns = [np.concatenate(c) for c in zip(*runs)] if runs else [np.array([], np.int64)] * 4
-        types = [pa.int32(), pa.int32(), pa.int64(), pa.int64()]
-        arrays = [pa.array(c).cast(t) for c, t in zip(columns, types, strict=True)]
-        yield pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(arrays, names=RUN_FIELDS.names))
+def runs_of(text: str, length: int) -> Column:
+    """The runs of the texts in a column."""
+
+    @F.arrow_udf(T.ArrayType(RUN_FIELDS))
+    def runs(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in texts:
+            found = [anchored_runs(t.as_py(), length) for t in batch]
+            ends = np.cumsum([0, *[len(r[0]) for r in found]]).astype(np.int32)
+            columns = [np.concatenate(c) for c in zip(*found)] if found else [np.array([], np.int64)] * 4
+            types = [pa.int32(), pa.int32(), pa.int64(), pa.int64()]
+            arrays = [pa.array(c).cast(t) for c, t in zip(columns, types, strict=True)]
+            yield pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(arrays, names=RUN_FIELDS.names))
+
+    return runs(text)
 
 
 class Suffixes:
-    """Suffixes of a text, compared over ``LENGTH`` bytes by hashes of its prefixes."""
+    """Suffixes of a text, compared over ``length`` bytes by hashes of its prefixes."""
 
-    def __init__(self, text: np.ndarray):
-        self.text, self.prefixes = text, prefix_hashes(text)
+    def __init__(self, text: np.ndarray, length: int = LENGTH):
+        self.text, self.prefixes, self.length = text, prefix_hashes(text), length
         self.down = powers(len(text))[1]
 
     def agreement(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """How many bytes two suffixes have in common, by binary search."""
-        least, most = np.zeros(len(a), np.int64), np.full(len(a), LENGTH)
-        for _ in range(LENGTH.bit_length()):
+        least, most = np.zeros(len(a), np.int64), np.full(len(a), self.length)
+        for _ in range(self.length.bit_length()):
             middle = (least + most + 1) >> 1
             left = (self.prefixes[a + middle] - self.prefixes[a]) * self.down[a]
             right = (self.prefixes[b + middle] - self.prefixes[b]) * self.down[b]
@@ -123,8 +134,8 @@ class Suffixes:
     def before(self, a: np.ndarray, b: np.ndarray, or_equal: np.ndarray) -> np.ndarray:
         """Whether suffix ``a`` sorts before ``b``."""
         n = self.agreement(a, b)
-        end = np.minimum(n, LENGTH - 1)
-        return np.where(n == LENGTH, or_equal, self.text[a + end] < self.text[b + end])
+        end = np.minimum(n, self.length - 1)
+        return np.where(n == self.length, or_equal, self.text[a + end] < self.text[b + end])
 
     def sort(self, starts: np.ndarray, group: np.ndarray) -> np.ndarray:
         """The order that sorts suffixes within each group; ``group`` is ascending.
@@ -160,8 +171,8 @@ class Suffixes:
         order = self.sort(starts, group)
         a, b = starts[order[:-1]], starts[order[1:]]
         same = np.flatnonzero(group[order[:-1]] == group[order[1:]])
-        same = same[self.agreement(a[same], b[same]) == LENGTH]
-        windows = np.lib.stride_tricks.sliding_window_view(self.text, LENGTH)
+        same = same[self.agreement(a[same], b[same]) == self.length]
+        windows = np.lib.stride_tricks.sliding_window_view(self.text, self.length)
         out = np.zeros(len(starts), bool)
         for at in range(0, len(same), 4096):
             pair = same[at : at + 4096]
@@ -180,17 +191,18 @@ SEGMENT_FIELDS = "key long, i int, j int, node binary, lo int, anchor int, open
 SPANS = pa.schema([("node", pa.binary()), ("lo", pa.int32()), ("hi", pa.int32())])
 
 
-def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def segments(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """The text of each run to be sorted, once for each pair of blocks it belongs to."""
+    size = anchor_size(length)
     for batch in batches:
         for node, text, runs in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             rows = []
             for r in runs:
-                part = text[r["lo"] : r["hi"] + LENGTH]
-                window = np.frombuffer(part[:LENGTH], np.uint8)
+                part = text[r["lo"] : r["hi"] + length]
+                window = np.frombuffer(part[:length], np.uint8)
                 prefixes = prefix_hashes(window)
-                at = np.arange(PLACES)
-                keys = part_hashes(prefixes, at, at + ANCHOR).view(np.int64)
+                at = np.arange(length - size + 1)
+                keys = part_hashes(prefixes, at, at + size).view(np.int64)
                 anchor = int(np.flatnonzero(keys == r["key"])[0])
                 own = int.from_bytes(node[:4], "little") % r["blocks"]
                 for other in range(r["blocks"]):
@@ -201,33 +213,33 @@ def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays(columns, schema=SEGMENTS)
 
 
-def repeated_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def repeated_spans(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Repeated windows of runs that come sorted by ``key``, ``i`` and ``j``."""
     rows: list[tuple] = []
     held = 0
     for batch in batches:
         for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             if held > SORTED_BYTES and row[:3] != rows[-1][:3]:
-                yield spans_of(rows)
+                yield spans_of(rows, length)
                 rows, held = [], 0
             rows.append(row)
             held += len(row[-1])
     if rows:
-        yield spans_of(rows)
+        yield spans_of(rows, length)
 
 
-def spans_of(rows: list[tuple]) -> pa.RecordBatch:
+def spans_of(rows: list[tuple], length: int) -> pa.RecordBatch:
     bucket = np.cumsum([0, *[a[:3] != b[:3] for a, b in zip(rows, rows[1:])]])
     anchor = np.array([r[5] for r in rows])
     sizes = np.array([len(r[-1]) for r in rows])
     begin = np.cumsum(sizes) - sizes
-    windows = sizes - LENGTH + 1
+    windows = sizes - length + 1
     row = np.repeat(np.arange(len(rows)), windows)
     shift = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
     # Equal windows have their anchor in the same place.
     group = bucket[row] * (2 * PART) + (anchor[row] - shift + PART)
     by_group = np.argsort(group, kind="stable")
-    suffixes = Suffixes(np.frombuffer(b"".join(r[-1] for r in rows), np.uint8))
+    suffixes = Suffixes(np.frombuffer(b"".join(r[-1] for r in rows), np.uint8), length)
     again = np.zeros(len(row) + 1, bool)
     again[by_group] = suffixes.repeated(begin[row[by_group]] + shift[by_group], group[by_group])
     again[:-1] &= np.array([r[6] for r in rows])[row]
@@ -252,29 +264,40 @@ KEPT = T.StructType(
 )
 
 
-def keep_rest(text: bytes, spans: list[dict]) -> tuple[int, int, str, str]:
+def keep_rest(text: bytes, spans: list[dict], length: int = LENGTH, over_words: int = 0) -> tuple[int, int, str, str]:
     """The text without the bytes of the repeated windows ``lo`` to ``hi``.
 
+    Of runs of such bytes only those with more than ``over_words`` words go.
+
     The digest is of all bytes that stay; the text leaves out cut characters.
     """
     change = np.zeros(len(text) + 1, np.int32)
     for s in spans:
         change[s["lo"]] += 1
-        change[s["hi"] + LENGTH] -= 1
+        change[s["hi"] + length] -= 1
     gone = np.cumsum(change)[:-1] > 0
+    if over_words:
+        edges = np.flatnonzero(np.diff(gone, prepend=False, append=False)).tolist()
+        for start, end in zip(edges[::2], edges[1::2], strict=True):
+            gone[start:end] = len(text[start:end].split()) > over_words
     rest = np.frombuffer(text, np.uint8)[~gone].tobytes()
     starts = np.count_nonzero(gone & ~np.concatenate([[False], gone[:-1]]))
     return len(text) - len(rest), starts, hashlib.sha256(rest).hexdigest(), rest.decode("utf-8", "ignore")
 
 
-@F.arrow_udf(KEPT)
-def rest_of(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    rows = [keep_rest(t.as_py(), s.as_py() or []) for t, s in zip(texts, spans, strict=True)]
-    types = [pa.int64(), pa.int64(), pa.string(), pa.string()]
-    columns = zip(*rows) if rows else [[]] * 4
-    return pa.StructArray.from_arrays(
-        [pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=KEPT.names
-    )
+def rest_of(text: str, spans: Column, length: int, over_words: int) -> Column:
+    """What ``keep_rest`` makes of the texts in a column."""
+
+    @F.arrow_udf(KEPT)
+    def rest(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        rows = [keep_rest(t.as_py(), s.as_py() or [], length, over_words) for t, s in zip(texts, spans, strict=True)]
+        types = [pa.int64(), pa.int64(), pa.string(), pa.string()]
+        columns = zip(*rows) if rows else [[]] * 4
+        return pa.StructArray.from_arrays(
+            [pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=KEPT.names
+        )
+
+    return rest(text, spans)
 
 
 def spans_by_text(spans: DataFrame, name: str) -> DataFrame:
@@ -282,16 +305,18 @@ def spans_by_text(spans: DataFrame, name: str) -> DataFrame:
     return spans.groupBy("node").agg(F.collect_set(F.struct("lo", "hi")).alias(name))
 
 
-def repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """``node`` and ``rest`` (the fields of ``KEPT``) of each distinct text that loses bytes."""
+def repeats(
+    docs: DataFrame, text: str = "text", doc_id: str = "doc_id", length: int = LENGTH, over_words: int = 0
+) -> DataFrame:
+    """``node`` and ``rest`` (the fields of ``KEPT``) of each distinct text with repeated bytes."""
     source = docs.select(
         quoted(doc_id).alias("doc_id"),
         F.coalesce(quoted(text).cast("binary"), F.lit(b"")).alias("text"),
         text_node(quoted(text)).alias("node"),
     )
-    long = source.where(F.length("text") >= LENGTH)
-    runs = long.select("node", F.inline(runs_of("text")))
-    shared = long.select(F.inline(runs_of("text"))).groupBy("key").count().where("count > 1")
+    long = source.where(F.length("text") >= length)
+    runs = long.select("node", F.inline(runs_of("text", length)))
+    shared = long.select(F.inline(runs_of("text", length))).groupBy("key").count().where("count > 1")
     runs = cut_lineage(runs.join(shared.select("key"), "key"))
 
     same_text = runs.groupBy("key", "digest").agg(
@@ -312,24 +337,30 @@ def repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> Data
     same = (F.col("node") == F.col("n")) & F.col("doc_id").eqNullSafe(F.col("first_id"))
     texts = cut_lineage(long.join(wanted, same).select("node", "text", "whole", "sort"))
 
-    cut = texts.where("sort IS NOT NULL").select("node", "text", "sort").mapInArrow(segments, SEGMENT_FIELDS)
+    cut = texts.where("sort IS NOT NULL").select("node", "text", "sort").mapInArrow(
+        partial(segments, length=length), SEGMENT_FIELDS
+    )
     bucket = ["key", "i", "j"]
     spans = cut.repartition(*bucket).sortWithinPartitions(*bucket).mapInArrow(
-        repeated_spans, "node binary, lo int, hi int"
+        partial(repeated_spans, length=length), "node binary, lo int, hi int"
     )
     spans = spans_by_text(spans, "parts")
     none = F.array().cast("array<struct<lo:int,hi:int>>")
     all_spans = F.concat(F.coalesce("whole", none), F.coalesce("parts", none))
     found = texts.join(spans, "node", "left").where("whole IS NOT NULL OR parts IS NOT NULL")
-    return found.select("node", rest_of("text", all_spans).alias("rest")).dropDuplicates(["node"])
+    return found.select("node", rest_of("text", all_spans, length, over_words).alias("rest")).dropDuplicates(["node"])
 
 
-def without_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+def without_repeats(
+    docs: DataFrame, text: str = "text", doc_id: str = "doc_id", length: int = LENGTH, over_words: int = 0
+) -> DataFrame:
     """The documents with repeated passages taken out of their text; all rows stay.
 
+    A passage has at least ``length`` bytes and more than ``over_words`` words.
+
     Where a cut falls inside a character, what is left of it goes too.
     """
-    found = repeats(docs, text, doc_id).select("node", F.col("rest.text").alias("rest"))
+    found = repeats(docs, text, doc_id, length, over_words).select("node", F.col("rest.text").alias("rest"))
     rows = packed(docs, node=text_node(quoted(text))).join(found, "node", "left")
     changed = F.coalesce("rest", F.col("row")[text])
     return rows.select(*[(changed if c == text else F.col("row")[c]).alias(c) for c in docs.columns])

@@ -198,6 +198,17 @@ def test_packing_plan_of_very_short_pieces():
     assert used == {1: 5000, 2: 3000}
 
 
+def test_shorter_passages_counted_in_words(spark):
+    long, short = sentence(41, 52), "notwithstanding " * 20
+    rows = [(i, f"{sentence(50 + i, 60)}\n{passage}\n{sentence(60 + i, 60)}")
+            for i, passage in enumerate([long, long, short, short])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = {r.doc_id: r.text for r in repeated_passages.without_repeats(docs, length=200, over_words=50).collect()}
+    assert 200 < len(long) < repeated_passages.LENGTH
+    assert all(long not in left[i] and len(rows[i][1]) - len(left[i]) - len(long) in (0, 1, 2, 3) for i in (0, 1))
+    assert [left[i] for i in (2, 3)] == [text for _, text in rows[2:]]
+
+
 def test_decontamination_finds_reworded_items_and_leaves_others(spark):
     items = [(i, sentence(1000 + i, 16 + 4 * i)) for i in range(10)] + [(98, None), (99, "too short")]
     corpus = [(i, sentence(i, 150)) for i in range(60)]
