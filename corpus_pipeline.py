@@ -3,6 +3,10 @@
 Each stage takes the documents that the one before it left, and all but the last return
 documents again: ``run`` writes every stage's result to the session's shared storage
 and reads it back, so a stage starts from a table and not from the work before it.
+
+Defined results: documents with null or empty texts fail the quality rules; of repeated
+rows one stays; columns beside those of the stages are passed on as they are; an empty
+table gives an empty result.
 """
 
 from __future__ import annotations
@@ -17,6 +21,9 @@ from hirescope.llm.quality_rules import passing_documents
 from hirescope.llm.repeated_passages import without_repeats
 from hirescope.session import cut_lineage
 
+#: Repeated passages of more than 50 words go. In running text they have at least 200 bytes.
+PASSAGE_WORDS, PASSAGE_BYTES = 50, 200
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality rules reject go."""
@@ -30,7 +37,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Long passages that stand in several places are cut out; emptied documents go."""
-    left = without_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
+    left = without_repeats(docs, length=PASSAGE_BYTES, over_words=PASSAGE_WORDS).withColumn("n_chars", F.length("text").cast("long"))
     return left.where("n_chars > 0")
 
 
