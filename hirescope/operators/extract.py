@@ -38,7 +38,8 @@ STATE_MARKER = "data-ssr-state"
 COMMENT = r"(?s)<!--.*?-->"
 # Attribute values in quotes may hold ">".
 ANCHOR_TAG = r"""(?is)<a\b(?:"[^"]*+"|'[^']*+'|[^>"']++)*+>"""
-SCRIPT_TAG = r"(?is)<script\b([^>]*)>(.*?)</script\s*>"
+# A comment is matched as a whole, so that scripts inside it don't count; its groups are empty.
+SCRIPT_TAG = r"(?is)<!--.*?-->|<script\b([^>]*)>(.*?)</script\s*>"
 SITE_ROOT = r"^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]+)"
 HOST_FIRST_LABEL = r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#.:]+)"
 

@@ -129,7 +129,9 @@ def parse_payloads(bronze: DataFrame) -> DataFrame:
         *[F.col(src).alias(dst) for src, dst in LINEAGE_COLUMNS], parsed.alias("vacancy")
     )
     # The parser stops at the end of the first value; text after it makes the payload corrupt too.
-    trailing = ~F.col("bronze_payload").rlike(r"(^|\})\s*$")
+    payload = F.col("bronze_payload")
+    values = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]")))
+    trailing = payload.rlike(r"\S") & ~(payload.rlike(r"\}\s*$") & (F.coalesce(values, F.lit(0)) == 1))
     return evaluate_once(staged).withColumn(
         "corrupt_record",
         F.coalesce(
@@ -335,6 +337,24 @@ def select_latest_vacancies(keyed: DataFrame) -> DataFrame:
     return clean_fields(latest) if "vacancy" in latest.columns else latest
 
 
+def settle_messages(keyed: DataFrame) -> DataFrame:
+    """The latest valid message of each vacancy, and every message that can't become one.
+
+    Both come from one pass over the parsed log: a bad message is a key of its own, so
+    none of them is ranked away. Only bad messages keep their payload.
+    """
+    own = F.when(~is_valid(), F.monotonically_increasing_id())
+    settled = latest_per(keyed.withColumn("_own", own), ["source", "vacancy_id", "_own"])
+    return clean_fields(settled.drop("_own")).withColumn(
+        "bronze_payload", F.when(~is_valid(), F.col("bronze_payload"))
+    )
+
+
+def settled_vacancies(settled: DataFrame) -> DataFrame:
+    """The valid messages of ``settle_messages``, as ``select_latest_vacancies`` gives them."""
+    return settled.filter(is_valid()).drop("bronze_payload", "corrupt_record")
+
+
 VACANCY_COLUMNS = [f.name for f in schemas.SILVER_VACANCIES.fields]
 
 

@@ -9,12 +9,14 @@ broker is reachable.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirescope import schemas
 from hirescope.operators import extract as X
-from hirescope.session import path_kind
+from hirescope.session import cut_lineage, path_kind, release
+
+LEDGER_SCHEMA = "next_offset bigint"
 
 
 def extraction_messages(
@@ -69,23 +71,53 @@ def publish_to_kafka(
     )
 
 
-def publish_to_files(messages: DataFrame, folder: str) -> None:
-    """Append messages as Parquet files, one folder per topic, for a file-fed landing stream.
+def first_free_offset(folder: str, messages: DataFrame, landed: DataFrame | None) -> int:
+    """Where the messages of a topic folder go on.
 
-    Each file holds the broker's columns, so the landing stream reads it as it
-    would read the topic. Offsets go on after the largest one in the folder,
-    so no two messages share an id and later ones win ties between versions.
+    The folder's ledger has a row for each earlier run with the first offset after it.
+    Without a ledger the offsets begin above all published and ``landed`` ones.
     """
-    spark = messages.sparkSession
-    first = 0
+    spark, ledger = messages.sparkSession, ledger_path(folder)
+    if path_kind(spark, ledger):
+        return spark.read.schema(LEDGER_SCHEMA).parquet(ledger).agg(F.max("next_offset")).first()[0]
+    used = [landed.select(F.max("kafka_offset"))] if landed is not None else []
     if path_kind(spark, folder) == "folder":
-        earlier = spark.read.schema(schemas.MESSAGE_SCHEMA).parquet(folder)
-        first = (earlier.agg(F.max("offset")).first()[0] or -1) + 1
-    numbered = messages.select(
-        *[F.col(f.name) for f in schemas.OUTGOING_MESSAGE_SCHEMA.fields],
+        used.append(spark.read.schema(schemas.MESSAGE_SCHEMA).parquet(folder).select(F.max("offset")))
+    return max((row[0] + 1 for frame in used if (row := frame.first())[0] is not None), default=0)
+
+
+def ledger_path(folder: str) -> str:
+    return folder.rstrip("/") + "_positions"
+
+
+def publish_to_files(messages: DataFrame, folder: str, landed: DataFrame | None = None) -> int:
+    """Append messages as Parquet files, one folder per topic, for a file-fed landing stream.
+
+    Each file holds the broker's columns, so the landing stream reads it as it would
+    read the topic. Returns the first offset of the run; its messages follow without
+    gaps, above those of earlier runs and, to begin with, above those of ``landed``
+    bronze rows. Offsets are reserved in a ledger before anything is written, so a run
+    after a crash doesn't use them again.
+    """
+    fields = [F.col(f.name) for f in schemas.OUTGOING_MESSAGE_SCHEMA.fields]
+    # The id holds the task in its upper bits and the row within the task in the lower 33.
+    held = cut_lineage(messages.select(*fields, F.monotonically_increasing_id().alias("_id")))
+    task = F.shiftright("_id", 33).alias("_task")
+    earlier = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = held.groupBy(task).agg(F.count(F.lit(1)).alias("_rows")).select(  # one row a task
+        "_task", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start")
+    )
+    first = first_free_offset(folder, messages, landed)
+    reserved = messages.sparkSession.createDataFrame([(first + held.count(),)], LEDGER_SCHEMA)
+    reserved.coalesce(1).write.mode("append").parquet(ledger_path(folder))
+    row = F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
+    numbered = held.select("*", task).join(starts, "_task").select(
+        *fields,
         F.lit(0).alias("partition"),
-        (F.monotonically_increasing_id() + F.lit(first)).alias("offset"),
+        (F.lit(first) + F.col("_start") + row).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     ).select(*[f.name for f in schemas.MESSAGE_SCHEMA.fields])
     numbered.write.mode("append").partitionBy("topic").parquet(folder)
+    release(held)
+    return first

@@ -15,14 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope.operators import extract as X
+from hirescope.operators import history as H
 from hirescope.operators import marts as M
 from hirescope.operators import normalize as N
 from hirescope.operators import serving as Q
+from hirescope.operators.skill_pairs import build_skill_pairs
+from hirescope.plans.collection import collect_pages
 from hirescope.plans.extraction import extraction_messages
 from hirescope.plans.gold import build_gold_frames, refresh_gold
+from hirescope.plans.reconciliation import reconcile_marts
 from hirescope.plans.refresh import full_refresh as run_full_refresh
 from hirescope.plans.silver import build_silver_frames, refresh_silver
-from hirescope.plans.upsert import upsert_vacancies
+from hirescope.plans.upsert import upsert_new_landings
 from hirescope.session import path_kind, run_folder
 from hirescope.sources import tables
 from hirescope.sources.lakehouse import TABLES, Lakehouse
@@ -157,6 +161,39 @@ def salary_by_skill(spark: SparkSession, folder: str) -> DataFrame:
     return M.build_item_salary(s["vacancies"], s["vacancy_skills"], s["skills"], N.SKILLS)
 
 
+def skill_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Skills that current vacancies list together, with shares and lift per source."""
+    s = build_silver_frames(tables.read_vacancy_log(spark, folder), materialize=True)
+    return build_skill_pairs(s["vacancies"], s["vacancy_skills"], s["skills"])
+
+
+# ----------------------------------------------------------------- history
+
+
+def vacancy_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which a vacancy's title, company, remote flag and salary stayed the same."""
+    return H.vacancy_history(tables.read_vacancy_log(spark, folder))
+
+
+def vacancy_lifetime(spark: SparkSession, folder: str) -> DataFrame:
+    """How long vacancies stay open, per source and week of first sighting."""
+    return H.vacancy_lifetime(tables.read_vacancy_log(spark, folder))
+
+
+def company_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Companies of one board that may be one, as their names differ by case or spacing."""
+    return H.company_name_variants(tables.read_vacancy_log(spark, folder))
+
+
+def crawl_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per listing crawl: links collected, pages fetched, vacancies landed, links missed."""
+    return H.crawl_coverage(
+        tables.read_listing_pages(spark, folder),
+        tables.read_detail_pages(spark, folder),
+        tables.read_vacancy_log(spark, folder),
+    )
+
+
 # ----------------------------------------------------------------- serving
 
 
@@ -397,6 +434,13 @@ def land_vacancy_messages(spark: SparkSession, folder: str) -> DataFrame:
     return lake.read_bronze()
 
 
+def collect_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish and land the folder's detail pages, on top of a bronze log that holds its log."""
+    lake = new_lake(spark, "collection")
+    lake.import_history(tables.read_vacancy_log(spark, folder))
+    return collect_pages(lake, tables.read_detail_pages(spark, folder))
+
+
 def silver_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild and overwrite the nine silver tables in a fresh lake; returns row counts."""
     lake = new_lake(spark, "silver")
@@ -411,6 +455,12 @@ def gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh_gold(lake, stamp)
 
 
+def mart_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh silver and gold in a fresh lake, then compare the stored marts with silver."""
+    gold_refresh(spark, folder)
+    return reconcile_marts(spark)
+
+
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze seeded with the folder's log, then landing, silver and gold in order."""
     lake = new_lake(spark, "full")
@@ -427,8 +477,7 @@ def upsert_silver_vacancies(spark: SparkSession, folder: str) -> DataFrame:
     land_messages(
         backlog_stream(spark, folder), lake
     )
-    landed = lake.read("bronze").drop("ingest_date")
-    return upsert_vacancies(lake, landed, stamp)
+    return upsert_new_landings(lake, stamp)
 
 
 def provision_lakehouse_tables(spark: SparkSession, folder: str) -> DataFrame:

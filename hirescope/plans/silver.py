@@ -1,8 +1,7 @@
 """Silver build: the whole bronze log to nine silver tables.
 
 ``build_silver_frames`` is lazy and side-effect free; ``refresh_silver``
-materialises the current-version frame once (it feeds five tables), then
-overwrites each silver table in full.
+parses the log once, then overwrites each silver table in full.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from hirescope.operators import normalize as N
+from hirescope.plans.merged_landings import record_merged, unmerged_landings
 from hirescope.session import cut_lineage, release
 from hirescope.sources.lakehouse import SILVER_TABLE_NAMES, Lakehouse
 
@@ -38,10 +38,16 @@ class SilverFrames(Mapping[str, DataFrame]):
         """Every message keyed; its other fields are still the parsed struct."""
         return N.key_messages(N.parse_payloads(self._bronze))
 
+    @cached_property
+    def settled(self) -> DataFrame:
+        """Current versions and bad messages, written once so that the log is parsed once."""
+        return cut_lineage(N.settle_messages(self.flat))
+
     @cached_property
     def latest(self) -> DataFrame:
-        latest = N.select_latest_vacancies(self.flat)
-        return cut_lineage(latest) if self._materialize else latest
+        if self._materialize:
+            return N.settled_vacancies(self.settled)
+        return N.select_latest_vacancies(self.flat)
 
     def _items(self, kind: N.ItemKind) -> DataFrame:
         key = f"_items_{kind.array_col}"
@@ -51,7 +57,8 @@ class SilverFrames(Mapping[str, DataFrame]):
 
     def _build(self, name: str) -> DataFrame:
         if name == "rejected_vacancies":
-            return N.build_rejected_vacancies(self.flat, self._stamp)
+            messages = self.settled if self._materialize else self.flat
+            return N.build_rejected_vacancies(messages, self._stamp)
         if name == "vacancies":
             return N.build_vacancies(self.latest, self._stamp)
         if name == "companies":
@@ -65,8 +72,8 @@ class SilverFrames(Mapping[str, DataFrame]):
 
     def release(self) -> None:
         """Free the materialised current versions once every table is written."""
-        if self._materialize and "latest" in self.__dict__:
-            release(self.__dict__.pop("latest"))
+        if "settled" in self.__dict__:
+            release(self.__dict__.pop("settled"))
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in SILVER_TABLE_NAMES:
@@ -87,8 +94,8 @@ def build_silver_frames(
 ) -> SilverFrames:
     """The nine silver tables as lazy DataFrames over a bronze log.
 
-    With ``materialize`` the current-version frame, which feeds five tables,
-    is computed once and reused.
+    With ``materialize`` the current versions and the bad messages, which feed
+    all nine tables, are computed once and reused.
     """
     return SilverFrames(bronze, stamp, materialize)
 
@@ -107,8 +114,11 @@ def refresh_silver(
     """
     lake.ensure_provisioned()
     stamp = stamp or datetime.now(timezone.utc)
+    landings = unmerged_landings(lake) if bronze is None else None
     source = bronze if bronze is not None else lake.read_bronze()
     frames = build_silver_frames(source, stamp, materialize=True)
     counts = [(name, lake.overwrite(name, frame)) for name, frame in frames.items()]
     frames.release()
+    if landings is not None:
+        record_merged(lake, landings)
     return table_counts(lake.spark, counts)

@@ -1,59 +1,74 @@
-"""Incremental merge of newly landed messages into the current vacancy table.
+"""Incremental merge of newly landed messages into the vacancy table.
 
-Only the new messages are parsed; the stored vacancy table is read, never
-the whole log. A new valid message replaces a stored vacancy only when it
-ranks later in the version order (message time, ingest time, offset,
-partition; NULL lowest), so replaying old or corrupt messages changes
-nothing, and the result equals a full rebuild over old plus new messages.
+Only messages of landing runs that were not merged before are parsed, never the whole
+log. A new valid message replaces a stored vacancy only when it ranks later in the
+version order (message time, ingest time, offset, partition; NULL lowest), so the
+result equals a full rebuild over old plus new messages. Merging messages again changes
+nothing: no vacancy gets a later version, and bad messages that the quarantine holds
+are left out.
 
-Plain Parquet cannot rewrite single rows, so the merged table is written as a
-new snapshot. The merge result is checkpointed first: that cuts its lineage
-from the table it replaces.
+The comparison with stored vacancies shuffles their keys and versions only. If any
+vacancy changes, the table is written once, as a new snapshot; readers keep the old one.
 """
 
 from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from hirescope.operators import normalize as N
+from hirescope.plans.merged_landings import landed_messages, record_merged, unmerged_landings
 from hirescope.session import cut_lineage, release
 from hirescope.sources.lakehouse import Lakehouse
 
+#: A message landed again under a new landing stamp is a row of its own in the quarantine.
+MESSAGE = ["bronze_kafka_topic", "bronze_kafka_partition", "bronze_kafka_offset", "bronze_ingested_at"]
 
-def merge_vacancies(
-    current: DataFrame, new_bronze: DataFrame, stamp: datetime | None = None
-) -> DataFrame:
-    """Current vacancy rows merged with the latest valid version among new messages.
 
-    Only vacancies touched by a new message are re-ranked; all other rows pass
-    through unchanged, including their processing stamp.
-    """
-    new_latest = N.select_latest_vacancies(N.key_messages(N.parse_payloads(new_bronze)))
-    candidates = N.build_vacancies(new_latest, stamp)
-    touched = candidates.select("vacancy_uid")
-    untouched = current.join(touched, "vacancy_uid", "left_anti")
-    contenders = current.join(touched, "vacancy_uid", "left_semi").unionByName(candidates)
-    winners = N.latest_per(contenders, ["vacancy_uid"])
-    return untouched.unionByName(winners)
+def version() -> Column:
+    """The version columns as one value; structs compare in order, with NULL lowest."""
+    return F.struct(*N.VERSION_COLUMNS)
+
 
+def later_vacancies(current: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Candidates that are new or rank later than the stored row of their vacancy."""
+    stored = current.select("vacancy_uid", version().alias("_stored"))
+    joined = candidates.join(stored, "vacancy_uid", "left")
+    return joined.where(F.col("_stored").isNull() | (version() > F.col("_stored"))).select(*candidates.columns)
 
-def upsert_vacancies(
-    lake: Lakehouse, new_bronze: DataFrame, stamp: datetime | None = None
-) -> DataFrame:
-    """Merge new messages into ``silver.vacancies`` and quarantine the bad ones.
 
-    Returns the merged vacancy table as stored.
+def upsert_vacancies(lake: Lakehouse, new_bronze: DataFrame, stamp: datetime | None = None) -> DataFrame:
+    """Merge messages into ``silver.vacancies`` and quarantine the bad ones.
+
+    Returns the vacancy table as stored.
     """
     lake.ensure_provisioned()
     stamp = stamp or datetime.now(timezone.utc)
-    rejects = N.build_rejected_vacancies(N.key_messages(N.parse_payloads(new_bronze)), stamp)
-    merged = cut_lineage(merge_vacancies(lake.read("vacancies"), new_bronze, stamp))
-    lake.overwrite("vacancies", merged)
-    kept_rejects = cut_lineage(lake.read("rejected_vacancies").unionByName(rejects))
-    lake.overwrite("rejected_vacancies", kept_rejects)
-    release(merged)
-    release(kept_rejects)
+    settled = cut_lineage(N.settle_messages(N.key_messages(N.parse_payloads(new_bronze))))
+
+    known = lake.read("rejected_vacancies").select(*MESSAGE)
+    rejects = cut_lineage(N.build_rejected_vacancies(settled, stamp).join(known, MESSAGE, "left_anti"))
+    if not rejects.isEmpty():
+        lake.append("rejected_vacancies", rejects)
+
+    current = lake.read("vacancies")
+    later = cut_lineage(later_vacancies(current, N.build_vacancies(N.settled_vacancies(settled), stamp)))
+    if not later.isEmpty():
+        kept = current.join(later.select("vacancy_uid"), "vacancy_uid", "left_anti")
+        lake.overwrite("vacancies", kept.unionByName(later))
+    for frame in (settled, rejects, later):
+        release(frame)
     return lake.read("vacancies")
 
+
+def upsert_new_landings(lake: Lakehouse, stamp: datetime | None = None) -> DataFrame:
+    """Merge what has landed in bronze since the last merge or full refresh."""
+    lake.ensure_provisioned()
+    landings = unmerged_landings(lake)
+    if not landings:
+        return lake.read("vacancies")
+    merged = upsert_vacancies(lake, landed_messages(lake, landings), stamp)
+    record_merged(lake, landings)
+    return merged

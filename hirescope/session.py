@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import atexit
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,8 +61,9 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
 
 
-# Folders written by cut_lineage in this process, by the id of the frame read back.
-_CUT_FOLDERS: dict[int, str] = {}
+# Folders written by cut_lineage in this process, and which frame reads which of them.
+_CUT_FOLDERS: set[str] = set()
+_FOLDER_OF: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -80,14 +82,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     cut = spark.read.schema(df.schema).parquet(path)
     if not _CUT_FOLDERS:
         atexit.register(_delete_cuts, spark)
-    _CUT_FOLDERS[id(cut)] = path
+    _CUT_FOLDERS.add(path)
+    _FOLDER_OF[cut] = path
     return cut
 
 
 def release(df: DataFrame) -> None:
     """Delete the folder of a frame made by ``cut_lineage``."""
-    path = _CUT_FOLDERS.pop(id(df), None)
-    if path is not None:
+    path = _FOLDER_OF.pop(df, None)
+    if path in _CUT_FOLDERS:
+        _CUT_FOLDERS.remove(path)
         _delete(df.sparkSession, path)
 
 
@@ -102,7 +106,7 @@ def _delete_cuts(spark: SparkSession) -> None:
     if spark.sparkContext._jsc is None:  # the session has ended before the process
         return
     while _CUT_FOLDERS:
-        _delete(spark, _CUT_FOLDERS.popitem()[1])
+        _delete(spark, _CUT_FOLDERS.pop())
 
 
 def path_kind(spark: SparkSession, path: str) -> str | None:

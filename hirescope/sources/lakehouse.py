@@ -1,19 +1,23 @@
 """Lakehouse tables: three namespaces of Parquet tables under one root folder.
 
-Each table is a Parquet folder ``<root>/<namespace>/<table>`` registered in
-the session catalog as ``<namespace>.<table>``, so it can be read by name in
-SQL or by path. Writes replace a table's whole contents (a snapshot
-overwrite); the landing stream appends to bronze through Spark's file sink,
-whose commit log makes each micro-batch visible exactly once.
-
-Plain Parquet has no multi-file transactions: an overwrite is not atomic for
-concurrent readers, unlike a table format such as Iceberg or Delta. Jobs here
-write each table once per run and readers run after the writers finish.
+Bronze is one Parquet folder, to which the landing stream appends through
+Spark's file sink; its commit log makes each micro-batch visible exactly once.
+
+Silver and gold tables are replaced as a whole. Every overwrite writes a new
+snapshot, a Parquet folder of its own under ``<root>/<namespace>/<table>``, and
+then points the name ``<namespace>.<table>`` at it. The name is a view, which the
+catalog replaces in one step. A write that breaks off leaves the earlier rows in
+place, and a reader that began on them can finish. The current snapshot is the
+newest one that Spark marked as complete, so a new session finds it without a
+catalog of its own. Earlier snapshots stay until an operator deletes them;
+``superseded_snapshots`` lists them.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -119,10 +123,34 @@ class Lakehouse:
         self._provisioned = False
 
     # ------------------------------------------------------------ layout
-    def path(self, table: str) -> str:
+    def folder(self, table: str) -> str:
+        """Where all files of a table are."""
         spec = TABLES[table]
         return f"{self.root}/{spec.namespace}/{spec.name}"
 
+    def path(self, table: str) -> str:
+        """The files to read: bronze's folder, or the current snapshot of another table."""
+        if table == "bronze":
+            return self.folder(table)
+        snapshots = self._complete_snapshots(table)
+        if not snapshots:
+            raise FileNotFoundError(f"{table} has no snapshot under {self.folder(table)}")
+        return snapshots[-1]
+
+    def superseded_snapshots(self, table: str) -> list[str]:
+        """Snapshots that no new reader opens, oldest first."""
+        return self._complete_snapshots(table)[:-1]
+
+    def _complete_snapshots(self, table: str) -> list[str]:
+        jvm = self.spark.sparkContext._jvm
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.folder(table)}/*/_SUCCESS")
+        fs = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return sorted(f"{self.folder(table)}/{m.getPath().getParent().getName()}" for m in fs.globStatus(pattern) or [])
+
+    def _new_snapshot(self, table: str) -> str:
+        """A folder whose name sorts after those of earlier snapshots."""
+        return f"{self.folder(table)}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
     def history_path(self) -> str:
         return f"{self.root}/{BRONZE}/{BRONZE_HISTORY_TABLE}"
 
@@ -147,11 +175,10 @@ class Lakehouse:
         for ns in (BRONZE, SILVER, GOLD):
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{ns}` LOCATION '{self.root}/{ns}'")
         for key, spec in TABLES.items():
-            path = self.path(key)
-            created = not self._exists(path)
+            created = not self._exists(self.folder(key)) if key == "bronze" else not self._complete_snapshots(key)
             if created:
-                self._write_empty(spec, path)
-            self._register(spec, path)
+                self._write_empty(spec, self.folder(key) if key == "bronze" else self._new_snapshot(key))
+            self._register(key)
             rows.append((spec.namespace, spec.name, created))
         return self.spark.createDataFrame(
             rows, "namespace string, table_name string, created boolean"
@@ -163,24 +190,29 @@ class Lakehouse:
             self.provision()
 
     def _write_empty(self, spec: TableSpec, path: str) -> None:
-        empty = self.spark.createDataFrame([], spec.schema)
-        writer = empty.write.mode("errorifexists").format("parquet")
-        if spec.partition_by:
-            writer = writer.partitionBy(spec.partition_by)
-        writer.save(path)
+        # Not laid out by partition: a table without folders would have no file to tell its columns.
+        self.spark.createDataFrame([], spec.schema).write.mode("errorifexists").parquet(path)
 
-    def _register(self, spec: TableSpec, path: str) -> None:
+    def _register(self, table: str) -> None:
+        """Point the table's name at the files that ``path`` gives."""
+        spec = TABLES[table]
+        if table != "bronze":
+            columns = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in spec.schema)
+            self.spark.sql(
+                f"CREATE OR REPLACE VIEW {spec.qualified} AS SELECT {columns} FROM parquet.`{self.path(table)}`"
+            )
+            return
         if self.spark.catalog.tableExists(spec.qualified):
             described = self.spark.sql(f"DESCRIBE FORMATTED {spec.qualified}")
             location = described.where("col_name = 'Location'").first().data_type
-            if location.rstrip("/").removeprefix("file:") == path.removeprefix("file:"):
+            if location.rstrip("/").removeprefix("file:") == self.folder(table).removeprefix("file:"):
                 return
             # Another lake of this session has the name; its files stay.
             self.spark.sql(f"DROP TABLE {spec.qualified}")
         part = f" PARTITIONED BY (`{spec.partition_by}`)" if spec.partition_by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {spec.qualified} ({_ddl(spec)}) USING parquet"
-            f"{part} LOCATION '{path}'"
+            f"{part} LOCATION '{self.folder(table)}'"
         )
 
     # -------------------------------------------------------------- reads
@@ -212,17 +244,24 @@ class Lakehouse:
         folder gets few files, and AQE splits a hot date over several tasks
         instead of writing it from one.
         """
-        spec = TABLES[table]
+        self.ensure_provisioned()
+        spec, snapshot = TABLES[table], self._new_snapshot(table)
         ordered = df.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields])
-        writer_df = ordered
         if spec.partition_by:
-            writer_df = ordered.hint("rebalance", spec.partition_by)
-        writer = writer_df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        if spec.partition_by:
-            writer = writer.partitionBy(spec.partition_by)
-        writer.parquet(self.path(table))
-        self._refresh(spec)
-        return self.read(table).count()
+            ordered.hint("rebalance", spec.partition_by).write.partitionBy(spec.partition_by).parquet(snapshot)
+        else:
+            ordered.write.parquet(snapshot)
+        rows = self.spark.read.schema(spec.schema).parquet(snapshot).count()
+        if not rows:
+            self._write_empty(spec, self._new_snapshot(table))
+        self._register(table)
+        return rows
+
+    def append(self, table: str, df: DataFrame) -> None:
+        """Add rows to a table that isn't laid out by partition."""
+        spec = TABLES[table]
+        ordered = df.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields])
+        ordered.write.mode("append").parquet(self.path(table))
 
     def import_history(self, log: DataFrame) -> None:
         """Seed bronze with an already-landed log (replacing earlier imports)."""
@@ -233,9 +272,3 @@ class Lakehouse:
             .partitionBy(INGEST_DATE)
             .parquet(self.history_path())
         )
-
-    def _refresh(self, spec: TableSpec) -> None:
-        if self.spark.catalog.tableExists(spec.qualified):
-            if spec.partition_by:
-                self.spark.sql(f"MSCK REPAIR TABLE {spec.qualified} SYNC PARTITIONS")
-            self.spark.catalog.refreshTable(spec.qualified)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from hirescope.operators import normalize as N
 from hirescope.plans.gold import refresh_gold
+from hirescope.plans.merged_landings import unmerged_landings
 from hirescope.plans.silver import build_silver_frames, refresh_silver
-from hirescope.plans.upsert import upsert_vacancies
+from hirescope.plans.upsert import upsert_new_landings, upsert_vacancies
 from hirescope.sources import tables
 from hirescope.sources.lakehouse import Lakehouse
 from hirescope.streaming.landing import land_messages, read_message_files
@@ -105,6 +106,30 @@ def test_replaying_old_messages_changes_nothing(spark, lake, small):
     assert sorted(map(repr, before)) == sorted(map(repr, after))
 
 
+def test_merging_again_changes_neither_table(spark, lake, small):
+    refresh_silver(lake, tables.read_vacancy_log(spark, small))
+    incoming = f"{lake.root}/_incoming"
+    tables.read_topic_backlog(spark, small).write.parquet(incoming)
+    land_messages(read_message_files(spark, incoming), lake)
+    upsert_new_landings(lake)
+    merged = {name: sorted(map(repr, lake.read(name).collect())) for name in ("vacancies", "rejected_vacancies")}
+    snapshot = lake.path("vacancies")
+    assert not unmerged_landings(lake)
+    upsert_new_landings(lake)
+    upsert_vacancies(lake, lake.read_bronze())
+    assert lake.path("vacancies") == snapshot
+    assert merged == {name: sorted(map(repr, lake.read(name).collect())) for name in merged}
+    everything = tables.read_vacancy_log(spark, small).unionByName(lake.read_bronze())
+    rebuilt = build_silver_frames(everything)["rejected_vacancies"]
+    assert len(merged["rejected_vacancies"]) == rebuilt.count()
+
+
+def test_full_refresh_leaves_nothing_to_merge(spark, lake, small):
+    lake.import_history(tables.read_vacancy_log(spark, small))
+    refresh_silver(lake)
+    assert not unmerged_landings(lake)
+
+
 def test_provisioning_keeps_existing_rows(spark, lake, small):
     first = {r.table_name: r.created for r in lake.provision().collect()}
     assert all(first.values()) and len(first) == 17

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hirescope import schemas
 from hirescope.operators import extract as X
+from hirescope.plans.collection import collect_pages
 from hirescope.plans.extraction import extraction_messages, publish_to_files
 from hirescope.plans.silver import build_silver_frames
 from hirescope.sources import tables
@@ -51,10 +52,30 @@ def test_large_record_stays_a_vacancy_message(spark):
 
 
 def test_published_offsets_go_on(spark, tmp_path):
-    # Made-up messages.
-    row = (b"1", b"{}", X.VACANCY_TOPIC, None)
-    messages = spark.createDataFrame([row, row], schemas.OUTGOING_MESSAGE_SCHEMA)
-    for _ in range(2):
-        publish_to_files(messages, str(tmp_path / "outbox"))
-    offsets = [r.offset for r in spark.read.parquet(str(tmp_path / "outbox")).collect()]
-    assert len(set(offsets)) == 4
+    # Made-up messages, one a run.
+    messages = spark.createDataFrame([(b"1", b"{}", X.VACANCY_TOPIC, None)], schemas.OUTGOING_MESSAGE_SCHEMA)
+    outbox = str(tmp_path / "outbox")
+    assert [publish_to_files(messages, outbox) for _ in range(3)] == [0, 1, 2]
+    assert sorted(r.offset for r in spark.read.parquet(outbox).collect()) == [0, 1, 2]
+
+
+def test_collector_runs_land_only_new_messages(spark, data_dir, tmp_path):
+    folder = os.path.join(data_dir, "sf0.001")
+    pages = tables.read_detail_pages(spark, folder)
+    lake = Lakehouse(spark, str(tmp_path / "lake"))
+    lake.provision()
+    lake.import_history(tables.read_vacancy_log(spark, folder))
+    log = lake.read_bronze().agg(F.count("*").alias("n"), F.max("kafka_offset").alias("last")).first()
+    broken = pages.limit(3).withColumn("html", F.lit("<html></html>"))
+    first = collect_pages(lake, pages.unionByName(broken)).collect()
+    assert len(first) == pages.count() + 3
+    good = {(r.url, r.id) for r in X.vacancy_records_from_pages(pages).select("url", "id").collect()}
+    assert {(r.url, r.event_key) for r in first if r.outcome == "published"} == good
+    failed = [r for r in first if r.outcome == "failed"]
+    assert len(failed) >= 3 and all(r.event_key is None and r.landed_count == 0 and r.source for r in failed)
+    assert all(r.landed_count == 1 and r.kafka_offset > log.last for r in first if r.outcome == "published")
+
+    second = collect_pages(Lakehouse(spark, lake.root), pages.limit(2)).collect()
+    assert min(r.kafka_offset for r in second) == max(r.kafka_offset for r in first) + 1
+    published = [r for r in first + second if r.outcome == "published"]
+    assert lake.read_bronze().count() == log.n + len(published)
