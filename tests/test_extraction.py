@@ -262,3 +262,17 @@ def test_classify_json():
     assert classify_json("[1]")[0] == "other"
     assert classify_json("{")[0] == "malformed"
     assert classify_json('{"a":1,"a":2}') == ("object", '{"a": 2}')
+
+
+def test_scripts_inside_comments_are_skipped(spark):
+    # Made-up page: the first state script is commented out, the second holds comment marks in its text.
+    def script(text):
+        return f'<script type="application/json" data-ssr-state="true">{text}</script>'
+
+    hidden, shown = ('{"vacancy": {"id": %d, "title": "%s"}}' % pair for pair in ((1, "old"), (2, "a <!-- b")))
+    html = f"<!-- {script(hidden)} --><p>x</p>{script(shown)}<!-- end -->"
+    pages = spark.createDataFrame(
+        [("https://a.example/vacancies/9", None, 200, html)],
+        "url string, fetched_at timestamp, http_status int, html string",
+    )
+    assert X.embedded_json_documents(pages).first().state_vacancy_id == "2"

@@ -66,13 +66,13 @@ def test_collector_runs_land_only_new_messages(spark, data_dir, tmp_path):
     lake.provision()
     lake.import_history(tables.read_vacancy_log(spark, folder))
     log = lake.read_bronze().agg(F.count("*").alias("n"), F.max("kafka_offset").alias("last")).first()
-    broken = pages.limit(3).withColumn("html", F.lit("<html></html>"))
-    first = collect_pages(lake, pages.unionByName(broken)).collect()
-    assert len(first) == pages.count() + 3
+    first = collect_pages(lake, pages).collect()
+    assert len(first) == pages.count()
     good = {(r.url, r.id) for r in X.vacancy_records_from_pages(pages).select("url", "id").collect()}
     assert {(r.url, r.event_key) for r in first if r.outcome == "published"} == good
     failed = [r for r in first if r.outcome == "failed"]
-    assert len(failed) >= 3 and all(r.event_key is None and r.landed_count == 0 and r.source for r in failed)
+    assert len(failed) == X.extraction_dead_letters(pages).count() > 0
+    assert all(r.event_key is None and r.landed_count == 0 and r.source for r in failed)
     assert all(r.landed_count == 1 and r.kafka_offset > log.last for r in first if r.outcome == "published")
 
     second = collect_pages(Lakehouse(spark, lake.root), pages.limit(2)).collect()
