@@ -5,9 +5,9 @@ A turn is written ``<|im_start|>role\\ntext<|im_end|>\\n``. Inside roles and tex
 template can start a control string, and reading back takes the backslash away.
 
 Prefix sums over the tokens of a conversation's turns choose the windows: turns
-that begin in the same stretch of the running total share one. Every window
-begins with the conversation's system turn and the last turns before it, up to
-``HISTORY_TOKENS``. Loss falls on the assistant's texts, each in one window only:
+that begin in the same stretch of the running total share one, and a turn longer
+than a stretch has its own. Every window begins with the conversation's system turn
+and the last turns before it, up to ``HISTORY_TOKENS`` and as far as the budget allows. Loss falls on the assistant's texts, each in one window only:
 in repeated turns they are masked.
 
 Everything is DataFrame functions. Running totals are taken in blocks of turn
@@ -16,8 +16,8 @@ conversation is spread over tasks too.
 
 Defined results: null roles and texts are empty; turns with equal or null
 numbers are ordered by role and text (nulls first), and repeated rows are turns
-of their own; rows without a conversation id form one conversation; a turn
-longer than the budget stays whole and makes its window longer.
+of their own; rows without a conversation id form one conversation; a turn that
+doesn't fit the budget beside the system turn stays whole, alone with it.
 """
 
 from __future__ import annotations
@@ -94,19 +94,24 @@ def chat_windows(
     )
     per_conversation = F.col("conv_id").eqNullSafe(F.col("c"))
     # Half of what is left for new turns: the last turn of a window may fill the other half.
+    # A turn longer than that is the last to begin in its stretch, and gets the next number.
     stretch = F.greatest(
         F.floor((F.lit(budget - history) - F.coalesce("system_tokens", F.lit(0))) / 2), F.lit(1)
     )
     placed = numbered.join(system, per_conversation, "left").drop("c").withColumn(
-        "window", F.floor(F.col("begin") / stretch)
+        "window", 2 * F.floor(F.col("begin") / stretch) + (F.col("tokens") > stretch).cast("int")
     )
-    ends = placed.groupBy("conv_id", "window").agg(F.max(F.col("begin") + F.col("tokens")).alias("end"))
-    following = F.lead("window").over(Window.partitionBy("conv_id").orderBy("window"))
+    ends = placed.groupBy("conv_id", "window").agg(
+        F.max(F.col("begin") + F.col("tokens")).alias("end"), F.sum("tokens").alias("new_tokens")
+    )
+    in_turn = Window.partitionBy("conv_id").orderBy("window")
     ends = ends.select(
-        F.col("conv_id").alias("c"), F.col("window").alias("w"), "end", following.alias("next")
+        F.col("conv_id").alias("c"), F.col("window").alias("w"), "end", F.lead("window").over(in_turn).alias("next"),
+        (F.lit(budget) - F.lead("new_tokens").over(in_turn)).alias("next_room"),
     )
     placed = placed.join(ends, per_conversation & (F.col("window") == F.col("w")))
-    repeats = ~F.col("opening") & (F.col("end") - F.col("begin") <= history)
+    room = F.least(F.lit(history), F.col("next_room") - F.coalesce("system_tokens", F.lit(0)))
+    repeats = ~F.col("opening") & (F.col("end") - F.col("begin") <= room)
     uses = F.array(F.struct(F.col("window").alias("at"), F.lit(1).alias("new")))
     again = F.array(F.struct(F.col("next").alias("at"), F.lit(0).alias("new")))
     uses = F.when(repeats & F.col("next").isNotNull(), F.concat(uses, again)).otherwise(uses)

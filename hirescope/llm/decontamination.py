@@ -15,15 +15,20 @@ Statistics come from every document. The decomposition needs one pass: each task
 to a table of benchmark words by directions, of a size that the benchmark sets. The
 benchmark is taken in blocks of ``BLOCK_ITEMS`` items, each searched for in all documents.
 
-Defined results: null and empty texts match nothing, as documents and as items; items
-of under ``ANSWER_WORDS`` words are left out, as they stand in texts by chance; repeated
-rows are reported as often as they come; empty tables give an empty result.
+Items of under ``ANSWER_WORDS`` words say too little to be recognised when reworded;
+documents that hold all their words in a row match them. In scripts without spaces
+between words every character counts as a word.
+
+Defined results: null and empty texts match nothing, as documents and as items; repeated
+rows are reported as often as they come; empty tables give an empty result. Ids keep
+their type.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from itertools import repeat
 from typing import NamedTuple
 
@@ -33,7 +38,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope.llm.partial_sums import summed_table
-from hirescope.llm.rows import packed, quoted
+from hirescope.llm.rows import id_type, packed, quoted
 from hirescope.session import cut_lineage
 
 RANK = 64
@@ -48,11 +53,8 @@ ANSWER_WORDS = 5
 BLOCK_ITEMS = 20_000
 PART_WORDS = 1 << 15  # of a long text at a time
 
-MATCHES = "row_key long, item_id long, cosine double, share double, answer double"
-MATCHES_ARROW = pa.schema(
-    [("row_key", pa.int64()), ("item_id", pa.int64())]
-    + [(name, pa.float64()) for name in ("cosine", "share", "answer")]
-)
+#: What is said of a match beside the row of the document (``row_key``) and the item's number.
+MEASURES = ("cosine", "share", "answer")
 
 
 #: ASCII marks, which separate words as white space does.
@@ -60,9 +62,18 @@ MARKS = bytes(b for b in range(128) if not chr(b).isalnum())
 TO_SPACE = bytes.maketrans(MARKS, b" " * len(MARKS))
 
 
+#: Characters of Thai, Lao, Burmese, Khmer, Japanese and Chinese, as UTF-8.
+UNSPACED = re.compile(
+    rb"(?:\xe0[\xb8-\xbb]|\xe1[\x80-\x82\x9e\x9f]|\xe3[\x81-\x83\x90-\xbf]|[\xe4-\xe9][\x80-\xbf])[\x80-\xbf]"
+)
+
+
 def words_of(text: bytes | None) -> list[bytes]:
-    """The words of a text, A-Z lowered, without marks."""
-    return (text or b"").lower().translate(TO_SPACE).split()
+    """The words of a text, A-Z lowered, without marks; single characters in scripts without spaces."""
+    text = text or b""
+    if not text.isascii() and np.frombuffer(text, np.uint8).max() >= 0xE0:
+        text = UNSPACED.sub(rb" \g<0> ", text)
+    return text.lower().translate(TO_SPACE).split()
 
 
 def rows_of(vocabulary: dict[bytes, int], words: list[bytes]) -> np.ndarray:
@@ -138,7 +149,7 @@ def places_of(words: list[bytes]) -> dict[bytes, int]:
 
 
 class Item:
-    def __init__(self, item_id: int, words: list[bytes]):
+    def __init__(self, item_id: int | str, words: list[bytes]):
         self.item_id, self.words = item_id, words
         self.places = places_of(self.words)
         self.answer = places_of(self.words[-ANSWER_WORDS:])
@@ -184,7 +195,7 @@ def by_length(items: list[Item], places: np.ndarray) -> list[Items]:
 
 def search(words: list[bytes], rows: np.ndarray, places: np.ndarray, groups: list[Items]) -> list[tuple]:
     """(item_id, cosine, share, answer) of the items that a text gives away."""
-    best: dict[int, tuple[float, float, float]] = {}
+    best: dict[int | str, tuple[float, float, float]] = {}
     for begin in range(0, len(rows), PART_WORDS):
         # Parts overlap by more than an item, so none is cut in two.
         part = rows[begin : begin + PART_WORDS + 2 * groups[-1].strides * STRIDE]
@@ -204,44 +215,75 @@ def search(words: list[bytes], rows: np.ndarray, places: np.ndarray, groups: lis
     return [(item_id, cosine, share, answer) for item_id, (share, answer, cosine) in best.items()]
 
 
-def matches(texts: DataFrame, items: list[Item]) -> DataFrame:
-    """``MATCHES`` between ``texts`` (``row_key`` and binary ``text``) and a block of items."""
+def found_in(texts: DataFrame, item_type: str, hits: Callable[[list[bytes]], list[tuple]]) -> DataFrame:
+    """``row_key``, ``item_id`` and ``MEASURES`` of the ``hits`` in the words of each text."""
+    arrow = pa.int64() if item_type == "bigint" else pa.string()
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(row, *hit) for row, text in enumerate(batch.column(1)) for hit in hits(words_of(text.as_py()))]
+            rows, ids, *measures = zip(*found, strict=True) if found else [()] * 5
+            arrays = [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(ids, arrow),
+                      *[pa.array(m, pa.float64()) for m in measures]]
+            yield pa.RecordBatch.from_arrays(arrays, names=["row_key", "item_id", *MEASURES])
+
+    measures = ", ".join(f"{name} double" for name in MEASURES)
+    key = texts.schema["row_key"].dataType.simpleString()
+    return texts.select("row_key", "text").mapInArrow(find, f"row_key {key}, item_id {item_type}, {measures}")
+
+
+def exact_matches(texts: DataFrame, items: list[Item], item_type: str) -> DataFrame:
+    """Texts that hold all words of a short item in a row."""
+    by_first: dict[bytes, list[tuple[int | str, bytes]]] = {}
+    for item in items:
+        by_first.setdefault(item.words[0], []).append((item.item_id, b" %b " % b" ".join(item.words)))
+
+    def hits(words: list[bytes]) -> list[tuple]:
+        line = b" %b " % b" ".join(words)
+        present = by_first.keys() & set(words)
+        return [(item_id, 1.0, 1.0, 1.0) for word in present for item_id, phrase in by_first[word] if phrase in line]
+
+    return found_in(texts, item_type, hits)
+
+
+def matches(texts: DataFrame, items: list[Item], item_type: str) -> DataFrame:
+    """Matches between ``texts`` (``row_key`` and binary ``text``) and a block of items."""
     vocabulary = {word: at for at, word in enumerate(sorted({w for i in items for w in i.words}))}
     places = latent_words(texts.select("text"), vocabulary)
     at_items = np.array([places[rows_of(vocabulary, i.words)].sum(0) for i in items])
     groups = by_length(items, unit(at_items))
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for key, text in zip(*batch.columns, strict=True):
-                words = words_of(text.as_py())
-                hits = search(words, rows_of(vocabulary, words), places, groups)
-                found += [(key.as_py(), *hit) for hit in hits]
-            columns = zip(*found, strict=True) if found else [[]] * len(MATCHES_ARROW)
-            arrays = [pa.array(c, t) for c, t in zip(columns, MATCHES_ARROW.types, strict=True)]
-            yield pa.RecordBatch.from_arrays(arrays, schema=MATCHES_ARROW)
+    def hits(words: list[bytes]) -> list[tuple]:
+        return search(words, rows_of(vocabulary, words), places, groups)
 
-    return texts.select("row_key", "text").mapInArrow(find, MATCHES)
+    return found_in(texts, item_type, hits)
 
 
 def leaks(
     docs: DataFrame, benchmark: DataFrame, text: str = "text", doc_id: str = "doc_id", item_id: str = "item_id"
 ) -> DataFrame:
     """``doc_id``, ``item_id``, ``cosine``, ``share`` and ``answer`` of each match."""
-    texts = docs.select(quoted(doc_id).cast("long").alias("row_key"), quoted(text).cast("binary").alias("text"))
-    found = docs.sparkSession.createDataFrame([], MATCHES)
-    source = benchmark.select(quoted(item_id).cast("long"), quoted(text).cast("binary"))
-    block: list[Item] = []
-    for key, value in source.toLocalIterator(prefetchPartitions=True):
-        words = words_of(bytes(value or b""))
-        if len(words) >= ANSWER_WORDS:
-            block.append(Item(key, words))
-        if len(block) == BLOCK_ITEMS:
-            found, block = found.unionByName(matches(texts, block)), []
-    if block:
-        found = found.unionByName(matches(texts, block))
-    return found.withColumnRenamed("row_key", "doc_id")
+    key = quoted(doc_id).cast(id_type(docs, doc_id)).alias("row_key")
+    texts = docs.select(key, quoted(text).cast("binary").alias("text"))
+    item_type = id_type(benchmark, item_id)
+    source = benchmark.select(quoted(item_id).cast(item_type), quoted(text).cast("binary"))
+    found = found_in(texts.limit(0), item_type, lambda words: [])
+    blocks: dict[Callable[..., DataFrame], list[Item]] = {matches: [], exact_matches: []}
+    for number, value in source.toLocalIterator(prefetchPartitions=True):
+        if words := words_of(bytes(value or b"")):
+            search_for = matches if len(words) >= ANSWER_WORDS else exact_matches
+            blocks[search_for].append(Item(number, words))
+            if len(blocks[search_for]) == BLOCK_ITEMS:
+                found = found.unionByName(search_for(texts, blocks[search_for], item_type))
+                blocks[search_for] = []
+    for search_for, block in blocks.items():
+        if block:
+            found = found.unionByName(search_for(texts, block, item_type))
+    return found.select(
+        F.col("row_key").cast(docs.select(quoted(doc_id)).schema[0].dataType).alias("doc_id"),
+        F.col("item_id").cast(benchmark.select(quoted(item_id)).schema[0].dataType).alias("item_id"),
+        *MEASURES,
+    )
 
 
 def without_leaks(

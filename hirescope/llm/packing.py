@@ -15,7 +15,8 @@ dominated and don't come up. The filling found is repeated while its pieces last
 Spark numbers the pieces of each length and looks their places up in the plan.
 
 Defined results: a null or empty text is one piece, the end id alone; repeated
-rows are packed as documents of their own; an empty table gives an empty result.
+rows are packed as documents of their own; an empty table gives an empty result. Ids
+are whole numbers or text.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
-from hirescope.llm.rows import quoted
+from hirescope.llm.rows import id_type, quoted
 from hirescope.session import cut_lineage
 
 SEQUENCE_TOKENS = 2048
@@ -51,9 +52,9 @@ MAX_NODES = 4000
 #: Pieces that one task numbers, on average.
 PIECES_A_TASK = 50_000
 
+#: What is known of a piece, after its ``doc_id``.
 PIECES = T.StructType(
     [
-        T.StructField("doc_id", T.LongType()),
         T.StructField("piece", T.IntegerType()),
         T.StructField("start", T.LongType()),
         T.StructField("length", T.LongType()),
@@ -137,7 +138,9 @@ def token_pieces(
     The tokenizer's file is read here and sent along, so workers needn't have it.
     """
     tokenizer_json = Path(tokenizer_file).read_text(encoding="utf-8")
-    schema = T.StructType([*PIECES.fields, *[IDS] * with_ids])
+    key_type = id_type(docs, doc_id)
+    key_field = T.StructField("doc_id", T.LongType() if key_type == "bigint" else T.StringType())
+    schema = T.StructType([key_field, *PIECES.fields, *[IDS] * with_ids])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = token_ids(tokenizer_json)
@@ -151,15 +154,16 @@ def token_pieces(
                     row = (key.as_py(), piece, at // 4, len(part) // 4, zlib.crc32(part))
                     rows.append((*row, part)[: len(schema)])
             columns = zip(*rows, strict=True) if rows else [[] for _ in schema]
-            arrays = [pa.array(c, t) for c, t in zip(columns, arrow_types(with_ids), strict=True)]
+            types = [batch.column(0).type, *arrow_types(with_ids)]
+            arrays = [pa.array(c, t) for c, t in zip(columns, types, strict=True)]
             yield pa.RecordBatch.from_arrays(arrays, names=schema.names)
 
-    source = docs.select(quoted(doc_id).cast("long"), quoted(text).cast("binary"))
+    source = docs.select(quoted(doc_id).cast(key_type), quoted(text).cast("binary"))
     return source.mapInArrow(cut, schema)
 
 
 def arrow_types(with_ids: bool) -> list[pa.DataType]:
-    return [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), *[pa.binary()] * with_ids]
+    return [pa.int32(), pa.int64(), pa.int64(), pa.int64(), *[pa.binary()] * with_ids]
 
 
 def fullest_filling(room: int, left: Counter[int]) -> list[int]:
@@ -238,7 +242,7 @@ def place_of(table: np.ndarray) -> Column:
 
 
 def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
-    """``pieces`` (at least the columns of ``PIECES``) with ``sequence_id`` and ``offset``.
+    """``pieces`` (at least ``doc_id`` and the columns of ``PIECES``) with ``sequence_id`` and ``offset``.
 
     Pieces are numbered within their length in groups dealt out by hash, as very
     many may have one length; a running sum over the groups makes ranks of it.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def quoted(name: str) -> Column:
@@ -11,6 +12,11 @@ def quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def id_type(df: DataFrame, name: str) -> str:
+    """The type in which ids of a column pass through Python: whole numbers or text."""
+    return "bigint" if isinstance(df.select(quoted(name)).schema[0].dataType, T.IntegralType) else "string"
+
+
 def packed(df: DataFrame, **extra: Column) -> DataFrame:
     """Every row as one struct ``row``, beside new columns made from the table.
 

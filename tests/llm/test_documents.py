@@ -210,7 +210,7 @@ def test_shorter_passages_counted_in_words(spark):
 
 
 def test_decontamination_finds_reworded_items_and_leaves_others(spark):
-    items = [(i, sentence(1000 + i, 16 + 4 * i)) for i in range(10)] + [(98, None), (99, "too short")]
+    items = [(i, sentence(1000 + i, 16 + 4 * i)) for i in range(10)] + [(98, None), (99, "not there")]
     corpus = [(i, sentence(i, 150)) for i in range(60)]
     for i, item in items[:10]:
         words = item.split()
@@ -225,6 +225,23 @@ def test_decontamination_finds_reworded_items_and_leaves_others(spark):
     assert decontamination.leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    items = [("a", "Answer: forty two indeed"), ("b", "今天天气很好我们去公园散步吧"), ("c", "two"), ("d", " ")]
+    texts = [
+        ("x", "It says: answer forty-two, indeed!"), ("y", "answer indeed forty"), (None, "两个"),
+        ("z", f"{sentence(3, 40)} 昨天今天天气很好我们去公园散步了 {sentence(4, 40)}"),
+    ]
+    docs = spark.createDataFrame(texts, "doc_id string, text string")
+    found = decontamination.leaks(docs, spark.createDataFrame(items, "item_id string, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [("x", "a"), ("x", "c"), ("z", "b")]
+
+
+def test_packing_keeps_text_ids(spark):
+    docs = spark.createDataFrame([("a-1", "one two"), (None, "three")], "doc_id string, text string")
+    placed = packing.pack(packing.token_pieces(docs, packing.default_tokenizer())).collect()
+    assert {r.doc_id for r in placed} == {"a-1", None}
+
+
 def test_license_phrases_and_notices(spark):
     texts = [
         (1, "The MIT License; mit license"), (2, "General\npublic license"), (3, None), (4, ""),

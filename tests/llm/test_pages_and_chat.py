@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
 from hirescope.llm import chat_windows, main_text, url_filter
 
@@ -107,3 +110,19 @@ def test_chat_windows_round_trip(spark, budget, history):
     texts = [r.text for r in windows.where("conv_id = 1").collect()]
     assert all(t.startswith("<|im_start|>system\nbe brief<|im_end|>") for t in texts)
     assert (len(texts) > 3) == (budget == 300)
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_windows_keep_the_budget(spark, seed):
+    deal, budget = random.Random(seed), 300
+    rows = [(c, 0, "system", "rules " * 20) for c in range(0, 20, 2)]
+    rows += [(c, t, ["user", "assistant"][t % 2], "word " * deal.choice([3, 30, 100, 170, 260]))
+             for c in range(20) for t in range(1, 15)]
+    # Made-up turns of the sizes that once shared a window.
+    rows += [(99, 0, "user", "word " * 112), (99, 1, "assistant", "word " * 220)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    windows = chat_windows.chat_windows(turns, budget, 60).withColumn("used", F.regexp_count("text", F.lit("word|rules")))
+    turn_count = F.size(F.split("text", r"<\|im_start\|>")) - 1
+    for r in windows.select("conv_id", "text", (F.col("used") + 4 * turn_count).alias("tokens"), turn_count.alias("n")).collect():
+        alone = 1 + r.text.startswith("<|im_start|>system")
+        assert r.tokens <= budget or r.n == alone
