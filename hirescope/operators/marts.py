@@ -149,10 +149,16 @@ def build_vacancies_enriched(
         F.col("site").alias("company_site"),
     )
     arrays = item_arrays(bridges, dimensions)
-    joined = (
-        with_gold_fields(vacancies.filter(F.col("company_key").isNotNull()))
+    wide = with_gold_fields(vacancies.filter(F.col("company_key").isNotNull()))
+    # Keys meet first, so that the rows with the long texts are shuffled once, by vacancy.
+    beside = (
+        wide.select("vacancy_uid", "company_key")
         .join(company_attrs, "company_key", "left")
+        .drop("company_key")
         .join(arrays, "vacancy_uid", "left")
+    )
+    joined = (
+        wide.join(beside, "vacancy_uid")
         .withColumns({k.array_col: or_empty_array(k.array_col) for k in ITEM_KINDS})
         .withColumn("search_text", search_text())
     )
