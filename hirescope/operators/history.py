@@ -61,15 +61,47 @@ def vacancy_history(bronze: DataFrame) -> DataFrame:
     )
 
 
+def crawl_days(bronze: DataFrame) -> DataFrame:
+    """The days of each vacancy's first and last message, superseded ones included."""
+    day = utc_date("bronze_kafka_timestamp")
+    seen = valid_messages(bronze).filter(F.col("bronze_kafka_timestamp").isNotNull())
+    return seen.groupBy("source", "vacancy_id").agg(F.min(day).alias("first"), F.max(day).alias("last"))
+
+
+def open_vacancies_daily(bronze: DataFrame) -> DataFrame:
+    """Per source and day, how many vacancies are open, and how many opened and closed.
+
+    A vacancy counts from its first to its last day and closes the day after. Days without
+    a change are filled in between the changes, so the calendar needs no join.
+    """
+    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    changes = crawl_days(bronze).select("source", F.inline(F.array(
+        F.struct(F.col("first").alias("day"), one.alias("opened"), none.alias("closed")),
+        F.struct(F.date_add("last", 1).alias("day"), none.alias("opened"), one.alias("closed")),
+    )))
+    daily = changes.groupBy("source", "day").agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed"))
+    in_order = Window.partitionBy("source").orderBy("day")
+    standing = daily.withColumns({
+        "open_count": F.sum(F.col("opened") - F.col("closed")).over(in_order),
+        "next": F.lead("day").over(in_order),
+    }).filter("next IS NOT NULL")  # the last change is the day after the source's last one
+    days = standing.withColumn("date", F.explode(F.sequence("day", F.date_sub("next", 1))))
+    return days.select(
+        "source",
+        F.col("date").alias("day"),
+        "open_count",
+        F.when(F.col("date") == F.col("day"), F.col("opened")).otherwise(none).alias("opened_count"),
+        F.when(F.col("date") == F.col("day"), F.col("closed")).otherwise(none).alias("closed_count"),
+    )
+
+
 def vacancy_lifetime(bronze: DataFrame) -> DataFrame:
     """Per source and week of first sighting, days from a vacancy's first to its last message.
 
     The median is exact: vacancies are counted by lifetime, and it is the first lifetime
     at which the running count reaches half of them.
     """
-    day = utc_date("bronze_kafka_timestamp")
-    seen = valid_messages(bronze).filter(F.col("bronze_kafka_timestamp").isNotNull())
-    spans = seen.groupBy("source", "vacancy_id").agg(F.min(day).alias("first"), F.max(day).alias("last"))
+    spans = crawl_days(bronze)
     week = ["source", "week_start"]
     by_length = spans.groupBy(
         "source", F.trunc("first", "week").alias("week_start"), F.date_diff("last", "first").alias("days")

@@ -19,7 +19,10 @@ from hirescope.operators import history as H
 from hirescope.operators import marts as M
 from hirescope.operators import normalize as N
 from hirescope.operators import serving as Q
+from hirescope.operators.lost_messages import lost_messages as find_lost_messages
+from hirescope.operators.skill_mentions import build_skill_mentions
 from hirescope.operators.skill_pairs import build_skill_pairs
+from hirescope.operators.skill_trend import build_skill_trend
 from hirescope.plans.collection import collect_pages
 from hirescope.plans.extraction import extraction_messages
 from hirescope.plans.gold import build_gold_frames, refresh_gold
@@ -167,6 +170,18 @@ def skill_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return build_skill_pairs(s["vacancies"], s["vacancy_skills"], s["skills"])
 
 
+def skill_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Each skill's share of a source's vacancies per month, against the month before."""
+    s = build_silver_frames(tables.read_vacancy_log(spark, folder), materialize=True)
+    return build_skill_trend(s["vacancies"], s["vacancy_skills"], s["skills"])
+
+
+def skill_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Known skills that current vacancies mention in their title or description."""
+    s = build_silver_frames(tables.read_vacancy_log(spark, folder), materialize=True)
+    return build_skill_mentions(s["vacancies"], s["vacancy_skills"], s["skills"])
+
+
 # ----------------------------------------------------------------- history
 
 
@@ -180,6 +195,11 @@ def vacancy_lifetime(spark: SparkSession, folder: str) -> DataFrame:
     return H.vacancy_lifetime(tables.read_vacancy_log(spark, folder))
 
 
+def open_vacancies_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Vacancies open on each day per source, with those that opened and closed."""
+    return H.open_vacancies_daily(tables.read_vacancy_log(spark, folder))
+
+
 def company_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Companies of one board that may be one, as their names differ by case or spacing."""
     return H.company_name_variants(tables.read_vacancy_log(spark, folder))
@@ -434,6 +454,12 @@ def land_vacancy_messages(spark: SparkSession, folder: str) -> DataFrame:
     return lake.read_bronze()
 
 
+def lost_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the folder's backlog beside its log, then report the offsets that neither holds."""
+    landed = land_vacancy_messages(spark, folder)
+    return find_lost_messages(tables.read_vacancy_log(spark, folder).unionByName(landed))
+
+
 def collect_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Publish and land the folder's detail pages, on top of a bronze log that holds its log."""
     lake = new_lake(spark, "collection")
