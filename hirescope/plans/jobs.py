@@ -26,6 +26,7 @@ from hirescope.operators.skill_trend import build_skill_trend
 from hirescope.plans.collection import collect_pages
 from hirescope.plans.extraction import extraction_messages
 from hirescope.plans.gold import build_gold_frames, refresh_gold
+from hirescope.plans.incremental import incremental_refresh as run_incremental_refresh
 from hirescope.plans.reconciliation import reconcile_marts
 from hirescope.plans.refresh import full_refresh as run_full_refresh
 from hirescope.plans.silver import build_silver_frames, refresh_silver
@@ -495,6 +496,16 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return run_full_refresh(lake, messages)
 
 
+def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver and gold over the log, then brought up to date with the landed backlog."""
+    lake = new_lake(spark, "incremental")
+    lake.import_history(tables.read_vacancy_log(spark, folder))
+    refresh_silver(lake)
+    refresh_gold(lake)
+    land_messages(backlog_stream(spark, folder), lake)
+    return run_incremental_refresh(lake)
+
+
 def upsert_silver_vacancies(spark: SparkSession, folder: str) -> DataFrame:
     """Silver vacancies over the log, then the landed backlog merged in incrementally."""
     lake = new_lake(spark, "upsert")

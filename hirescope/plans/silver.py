@@ -6,18 +6,35 @@ parses the log once, then overwrites each silver table in full.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from datetime import datetime, timezone
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hirescope.operators import normalize as N
-from hirescope.plans.merged_landings import record_merged, unmerged_landings
-from hirescope.session import cut_lineage, release
+from hirescope.plans.merged_landings import MERGED, REFRESHED, record_merged, unmerged_landings
+from hirescope.session import cut_lineage
 from hirescope.sources.lakehouse import SILVER_TABLE_NAMES, Lakehouse
 
 
+def versions_folder(lake: Lakehouse) -> str:
+    return f"{lake.root}/_versions"
+
+
+def keep_versions(lake: Lakehouse, versions: DataFrame) -> DataFrame:
+    """Write current versions with all parsed fields for the next refresh, and read them back."""
+    path = lake.new_snapshot(versions_folder(lake))
+    versions.write.parquet(path)
+    return lake.spark.read.schema(versions.schema).parquet(path)
+
+
+def kept_versions(lake: Lakehouse) -> DataFrame | None:
+    """What the last refresh kept; None before the first one."""
+    snapshots = lake.complete_snapshots(versions_folder(lake))
+    return lake.spark.read.parquet(snapshots[-1]).where(N.is_valid()) if snapshots else None
+
+
 class SilverFrames(Mapping[str, DataFrame]):
     """The nine silver tables over a bronze log, each built only when first asked for.
 
@@ -26,13 +43,25 @@ class SilverFrames(Mapping[str, DataFrame]):
     """
 
     def __init__(
-        self, bronze: DataFrame, stamp: datetime | None = None, materialize: bool = False
+        self,
+        bronze: DataFrame | None,
+        stamp: datetime | None = None,
+        materialize: bool = False,
+        keep: Callable[[DataFrame], DataFrame] = cut_lineage,
     ):
         self._bronze = bronze
+        self._keep = keep
         self._stamp = stamp
         self._materialize = materialize
         self._built: dict[str, DataFrame] = {}
 
+    @classmethod
+    def over_versions(cls, versions: DataFrame, stamp: datetime | None = None) -> SilverFrames:
+        """The tables over current versions that are stored already, without a log."""
+        frames = cls(None, stamp, materialize=True)
+        frames.settled = versions
+        return frames
+
     @cached_property
     def flat(self) -> DataFrame:
         """Every message keyed; its other fields are still the parsed struct."""
@@ -41,7 +70,7 @@ class SilverFrames(Mapping[str, DataFrame]):
     @cached_property
     def settled(self) -> DataFrame:
         """Current versions and bad messages, written once so that the log is parsed once."""
-        return cut_lineage(N.settle_messages(self.flat))
+        return self._keep(N.settle_messages(self.flat))
 
     @cached_property
     def latest(self) -> DataFrame:
@@ -70,11 +99,6 @@ class SilverFrames(Mapping[str, DataFrame]):
                 return N.build_bridge(self._items(kind), kind, self._stamp)
         raise KeyError(name)
 
-    def release(self) -> None:
-        """Free the materialised current versions once every table is written."""
-        if "settled" in self.__dict__:
-            release(self.__dict__.pop("settled"))
-
     def __getitem__(self, name: str) -> DataFrame:
         if name not in SILVER_TABLE_NAMES:
             raise KeyError(name)
@@ -110,15 +134,16 @@ def refresh_silver(
     """Rebuild every silver table from the whole bronze log and overwrite each in full.
 
     Returns (table_name, row_count) for the nine tables written. One stamp
-    fills every ``silver_processed_at`` of the run.
+    fills every ``silver_processed_at`` of the run. The parsed current versions
+    stay in the lake, where an incremental refresh goes on from them.
     """
     lake.ensure_provisioned()
     stamp = stamp or datetime.now(timezone.utc)
-    landings = unmerged_landings(lake) if bronze is None else None
+    ledgers = (MERGED, REFRESHED) if bronze is None else ()
+    landings = {ledger: unmerged_landings(lake, ledger) for ledger in ledgers}
     source = bronze if bronze is not None else lake.read_bronze()
-    frames = build_silver_frames(source, stamp, materialize=True)
+    frames = SilverFrames(source, stamp, materialize=True, keep=partial(keep_versions, lake))
     counts = [(name, lake.overwrite(name, frame)) for name, frame in frames.items()]
-    frames.release()
-    if landings is not None:
-        record_merged(lake, landings)
+    for ledger, merged in landings.items():
+        record_merged(lake, merged, ledger)
     return table_counts(lake.spark, counts)

@@ -39,6 +39,17 @@ def later_vacancies(current: DataFrame, candidates: DataFrame) -> DataFrame:
     return joined.where(F.col("_stored").isNull() | (version() > F.col("_stored"))).select(*candidates.columns)
 
 
+def quarantine(lake: Lakehouse, settled: DataFrame, stamp: datetime) -> int:
+    """Append the bad ones of settled messages that the quarantine lacks; returns how many."""
+    known = lake.read("rejected_vacancies").select(*MESSAGE)
+    rejects = cut_lineage(N.build_rejected_vacancies(settled, stamp).join(known, MESSAGE, "left_anti"))
+    count = rejects.count()
+    if count:
+        lake.append("rejected_vacancies", rejects)
+    release(rejects)
+    return count
+
+
 def upsert_vacancies(lake: Lakehouse, new_bronze: DataFrame, stamp: datetime | None = None) -> DataFrame:
     """Merge messages into ``silver.vacancies`` and quarantine the bad ones.
 
@@ -47,18 +58,14 @@ def upsert_vacancies(lake: Lakehouse, new_bronze: DataFrame, stamp: datetime | N
     lake.ensure_provisioned()
     stamp = stamp or datetime.now(timezone.utc)
     settled = cut_lineage(N.settle_messages(N.key_messages(N.parse_payloads(new_bronze))))
-
-    known = lake.read("rejected_vacancies").select(*MESSAGE)
-    rejects = cut_lineage(N.build_rejected_vacancies(settled, stamp).join(known, MESSAGE, "left_anti"))
-    if not rejects.isEmpty():
-        lake.append("rejected_vacancies", rejects)
+    quarantine(lake, settled, stamp)
 
     current = lake.read("vacancies")
     later = cut_lineage(later_vacancies(current, N.build_vacancies(N.settled_vacancies(settled), stamp)))
     if not later.isEmpty():
         kept = current.join(later.select("vacancy_uid"), "vacancy_uid", "left_anti")
         lake.overwrite("vacancies", kept.unionByName(later))
-    for frame in (settled, rejects, later):
+    for frame in (settled, later):
         release(frame)
     return lake.read("vacancies")
 

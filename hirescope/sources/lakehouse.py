@@ -132,24 +132,25 @@ class Lakehouse:
         """The files to read: bronze's folder, or the current snapshot of another table."""
         if table == "bronze":
             return self.folder(table)
-        snapshots = self._complete_snapshots(table)
+        snapshots = self.complete_snapshots(self.folder(table))
         if not snapshots:
             raise FileNotFoundError(f"{table} has no snapshot under {self.folder(table)}")
         return snapshots[-1]
 
     def superseded_snapshots(self, table: str) -> list[str]:
         """Snapshots that no new reader opens, oldest first."""
-        return self._complete_snapshots(table)[:-1]
+        return self.complete_snapshots(self.folder(table))[:-1]
 
-    def _complete_snapshots(self, table: str) -> list[str]:
+    def complete_snapshots(self, folder: str) -> list[str]:
+        """Snapshots in a folder that Spark marked as complete, oldest first."""
         jvm = self.spark.sparkContext._jvm
-        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.folder(table)}/*/_SUCCESS")
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
         fs = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return sorted(f"{self.folder(table)}/{m.getPath().getParent().getName()}" for m in fs.globStatus(pattern) or [])
+        return sorted(f"{folder}/{m.getPath().getParent().getName()}" for m in fs.globStatus(pattern) or [])
 
-    def _new_snapshot(self, table: str) -> str:
-        """A folder whose name sorts after those of earlier snapshots."""
-        return f"{self.folder(table)}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    def new_snapshot(self, folder: str) -> str:
+        """A place in the folder whose name sorts after those of earlier snapshots."""
+        return f"{folder}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
     def history_path(self) -> str:
         return f"{self.root}/{BRONZE}/{BRONZE_HISTORY_TABLE}"
@@ -175,9 +176,9 @@ class Lakehouse:
         for ns in (BRONZE, SILVER, GOLD):
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{ns}` LOCATION '{self.root}/{ns}'")
         for key, spec in TABLES.items():
-            created = not self._exists(self.folder(key)) if key == "bronze" else not self._complete_snapshots(key)
+            created = not self._exists(self.folder(key)) if key == "bronze" else not self.complete_snapshots(self.folder(key))
             if created:
-                self._write_empty(spec, self.folder(key) if key == "bronze" else self._new_snapshot(key))
+                self._write_empty(spec, self.folder(key) if key == "bronze" else self.new_snapshot(self.folder(key)))
             self._register(key)
             rows.append((spec.namespace, spec.name, created))
         return self.spark.createDataFrame(
@@ -245,7 +246,7 @@ class Lakehouse:
         instead of writing it from one.
         """
         self.ensure_provisioned()
-        spec, snapshot = TABLES[table], self._new_snapshot(table)
+        spec, snapshot = TABLES[table], self.new_snapshot(self.folder(table))
         ordered = df.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields])
         if spec.partition_by:
             ordered.hint("rebalance", spec.partition_by).write.partitionBy(spec.partition_by).parquet(snapshot)
@@ -253,7 +254,7 @@ class Lakehouse:
             ordered.write.parquet(snapshot)
         rows = self.spark.read.schema(spec.schema).parquet(snapshot).count()
         if not rows:
-            self._write_empty(spec, self._new_snapshot(table))
+            self._write_empty(spec, self.new_snapshot(self.folder(table)))
         self._register(table)
         return rows
 
