@@ -2,11 +2,13 @@
 
 A page is read as a stream of block elements and texts. Streams of one host are aligned
 one after the other into a wrapper, a regular expression without alternatives: what only
-some pages have becomes an optional group, neighbours of one kind become a repeated
-group, and texts that differ become slots, while a text that stays the same on nearly all
-pages is part of the template. Each page is then read again. Its main text is what stands
-in slots of its article (or main element), or, if it has no text there, in all slots
-outside menus, headers, footers and the like.
+some pages have becomes an optional group, an element or a row of elements that follows
+itself becomes a repeated group, and texts that differ become slots, while a text that
+stays the same on nearly all pages is part of the template. Each page is then read again.
+Its main text is what stands in slots of its article (or main element), or, if it has no
+text there, in all slots outside menus, headers, footers and the like. An article whose
+texts all belong to the template, while paragraphs elsewhere differ, is a notice and not
+the host's article.
 
 Each task aligns the pages that it has, and wrappers are merged by host as they stream
 in, so a host with very many pages is spread over tasks.
@@ -60,10 +62,13 @@ ASIDE_WORDS = set(
 )
 #: Pages that must have a text, always the same, if it is to belong to the template, and their share of the host's.
 TEMPLATE_PAGES, TEMPLATE_SHARE = 3, 0.9
+#: Elements in a row that can repeat together.
+GROUP_SIZE = 6
 #: Hosts whose wrappers a task keeps before it hands them on.
 HOSTS_HELD = 5000
 
-# A wrapper's node is [label, repeat mark, children]; a text is
+# A wrapper's node is [label, repeat mark, children], with "()" as the label of several
+# elements that repeat together; a text is
 # ["#", mark, its beginning or None for a slot, pages that have it, digest of all of it].
 
 
@@ -145,6 +150,28 @@ def folded(nodes: list) -> list:
             out[-1][1] = mark_of(out[-1][1], "+")
         else:
             out.append(node)
+    return grouped(out)
+
+
+def labels_of(nodes: list) -> list[str]:
+    return [node[0] for node in nodes]
+
+
+def grouped(nodes: list) -> list:
+    """Rows of up to ``GROUP_SIZE`` elements that follow themselves become repeated groups."""
+    out: list = []
+    for node in nodes:
+        out.append(node)
+        for size in range(2, min(GROUP_SIZE, len(out) - 1) + 1):
+            row, known = out[-size:], out[-size - 1]
+            if known[0] == "()" and labels_of(known[2]) == labels_of(row):
+                before, start = known[2], -size - 1
+            elif labels_of(out[-2 * size : -size]) == labels_of(row):
+                before, start = out[-2 * size : -size], -2 * size
+            else:
+                continue
+            out[start:] = [["()", "+", [united(a, b) for a, b in zip(before, row, strict=True)]]]
+            break
     return out
 
 
@@ -188,7 +215,10 @@ def pattern(nodes: list) -> str:
     """A wrapper in the usual notation, for reading."""
     parts = []
     for label, mark, inner, *_ in nodes:
-        body = (inner or "#text") if label == "#" else f"<{label}>{pattern(inner)}</{label}>"
+        if label == "#":
+            body = inner or "#text"
+        else:
+            body = pattern(inner) if label == "()" else f"<{label}>{pattern(inner)}</{label}>"
         parts.append(f"({body}){mark}" if mark else body)
     return "".join(parts)
 
@@ -202,10 +232,13 @@ def main_slots(wrapper: list, pages: int) -> list[str]:
             if label == "#":
                 found.append((path, inner is not None and seen[0] >= max(TEMPLATE_PAGES, TEMPLATE_SHARE * pages)))
             elif not label.endswith("!"):
-                walk(inner, (*path, label))
+                walk(inner, path if label == "()" else (*path, label))
 
     walk(wrapper, ())
-    return sorted({"/".join(path) for path, fixed in found if not fixed or MAIN.intersection(path)})
+    articles = [fixed for path, fixed in found if MAIN.intersection(path)]
+    elsewhere = any(not fixed and "p" in path for path, fixed in found if not MAIN.intersection(path))
+    notice = all(articles) and elsewhere
+    return sorted({"/".join(path) for path, fixed in found if not fixed or MAIN.intersection(path) and not notice})
 
 
 def aligned_by_host(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

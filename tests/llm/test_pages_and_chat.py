@@ -58,6 +58,22 @@ def test_wrapper_has_optional_and_repeated_groups():
     assert main_text.pattern(wrapper) == "<main><h1>#text</h1>(<h2>s</h2>)?(<p>#text</p>)+</main>"
 
 
+def test_elements_that_repeat_together_are_one_group():
+    pages = ["<div>" + "".join(f"<h2>{i}</h2><p>a{i}</p><ul><li>x{i}</ul>" for i in range(n)) + "</div>" for n in (2, 40)]
+    wrapper = main_text.aligned(*map(main_text.stream_of, pages))
+    group = "<h2>#text</h2><p>#text</p><ul><li>#text</li></ul>"
+    assert main_text.pattern(wrapper) == f"<div>({group})+</div>"
+
+
+def test_an_article_that_only_repeats_a_notice_is_not_the_main_text(spark):
+    notice = "<article><h2>Our offer</h2><p>Subscribe today</p></article>"
+    pages = [(i, "http://h.x/", f"{notice}<div><h2>Title {i}</h2><p>text {i}</p></div>") for i in range(4)]
+    pages += [(i, "http://copies.x/", f"<article><p>same</p></article><div>{i} views</div>") for i in range(4, 8)]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string")
+    got = {r.row.page_id: r.text for r in main_text.extract(frame).collect()}
+    assert got == {i: f"Title {i}\n\ntext {i}" for i in range(4)} | dict.fromkeys(range(4, 8), "same")
+
+
 def test_url_rules_and_link_graph(spark):
     pages = [
         (1, "http://a.net/x", ""), (2, "HTTP://WWW.Example.NET/en/?q", ""), (3, None, None), (4, "nourl", ""),
