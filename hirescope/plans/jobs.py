@@ -20,6 +20,7 @@ from hirescope.operators import marts as M
 from hirescope.operators import normalize as N
 from hirescope.operators import serving as Q
 from hirescope.operators.lost_messages import lost_messages as find_lost_messages
+from hirescope.operators.salary_estimates import estimate_salaries, with_known_salary
 from hirescope.operators.skill_mentions import build_skill_mentions
 from hirescope.operators.skill_pairs import build_skill_pairs
 from hirescope.operators.skill_trend import build_skill_trend
@@ -171,6 +172,14 @@ def skill_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return build_skill_pairs(s["vacancies"], s["vacancy_skills"], s["skills"])
 
 
+def salary_estimates(
+    spark: SparkSession, folder: str, currency: str = "RUR", period: str = "MONTH"
+) -> DataFrame:
+    """Estimated salary and range of every current vacancy, stated pay or not."""
+    s = build_silver_frames(tables.read_vacancy_log(spark, folder), materialize=True)
+    return estimate_salaries(with_known_salary(s["vacancies"], s["vacancy_specializations"], currency, period))
+
+
 def skill_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Each skill's share of a source's vacancies per month, against the month before."""
     s = build_silver_frames(tables.read_vacancy_log(spark, folder), materialize=True)
