@@ -5,12 +5,12 @@ is cut into full pieces and a rest. Placing pieces is bin packing, and pieces of
 one length are interchangeable, so the plan needs only how many pieces there are
 of each length: at most one number per length, whatever the size of the corpus.
 
-The plan is made by bin completion. The longest piece left opens a sequence, and
-a branch-and-bound search enumerates fillings for the rest of it, longer pieces
-first. A branch ends where it can't waste less than the best filling so far;
-that incumbent starts as the best-fit filling. Fillings that leave room for a
-piece, or that use short pieces where a longer one would do as well, are
-dominated and don't come up. The filling found is repeated while its pieces last.
+The plan is made by bin completion, a branch-and-bound search. Its incumbent starts as
+the best-fit packing. The longest piece left opens a sequence, and fillings for the rest
+of it are tried in order of their waste; one is repeated while its pieces last. A branch
+ends where its waste is more than a better packing can afford. Fillings that leave room
+for a piece, or that use short pieces where a longer one would do as well, are dominated
+and don't come up.
 
 Spark numbers the pieces of each length and looks their places up in the plan.
 
@@ -29,7 +29,6 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
 from operator import neg
 from pathlib import Path
 
@@ -47,8 +46,10 @@ from hirescope.session import cut_lineage
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
-#: Nodes of the search for one filling; the best filling found by then is used.
-MAX_NODES = 4000
+#: How often the search for a better packing goes back to try other fillings.
+MAX_RETURNS = 500
+#: Sequences of one kind: how many there are, and the lengths of their pieces.
+type Plan = list[tuple[int, list[int]]]
 #: Pieces that one task numbers, on average.
 PIECES_A_TASK = 50_000
 
@@ -166,54 +167,137 @@ def arrow_types(with_ids: bool) -> list[pa.DataType]:
     return [pa.int32(), pa.int64(), pa.int64(), pa.int64(), *[pa.binary()] * with_ids]
 
 
-def fullest_filling(room: int, left: Counter[int]) -> list[int]:
-    """Lengths from ``left`` that fill ``room`` with the least waste, longer ones first.
+def filled_sequences(left: Counter[int], size: int, most_waste: int) -> Iterator[list[int]]:
+    """Undominated sequences around the longest piece left, those with the least waste first.
 
-    A step takes all pieces of one length at once, so the search is only as deep as
-    different lengths fit into ``room``.
+    ``sums[i]`` has a bit for every total that pieces from the i-th length on can make, so
+    no branch is entered that can't end at the total looked for.
     """
-    lengths = sorted((n for n in left if left[n] > 0 and n <= room), reverse=True)
-    # What the pieces from each length on can fill together.
-    rest = [*accumulate((n * left[n] for n in reversed(lengths)), initial=0)][::-1]
-    best: list[int] = []
-    least, nodes = room, 0
-
-    def search(room: int, start: int, chosen: list[int]) -> None:
-        nonlocal best, least, nodes
-        nodes += 1
-        if room < least:
-            best, least = chosen, room
-        for at in range(max(start, bisect_left(lengths, -room, key=neg)), len(lengths)):
+    longest = max(n for n, k in left.items() if k)
+    room = size - longest
+    others = dict(left)
+    others[longest] -= 1
+    lengths = sorted((n for n, k in others.items() if k and n <= room), reverse=True)
+    every = (1 << room + 1) - 1
+    sums = [1]
+    for n in reversed(lengths):
+        made, more, step = sums[-1], min(others[n], room // n), 1
+        if made == every:
+            sums += [every] * (len(lengths) + 1 - len(sums))
+            break
+        while more > 0:
+            made |= made << n * min(step, more) & every
+            more -= step
+            step *= 2
+        sums.append(made)
+    sums.reverse()
+
+    def with_total(total: int, start: int, chosen: list[int]) -> Iterator[list[int]]:
+        if not total:
+            yield chosen
+            return
+        for at in range(max(start, bisect_left(lengths, -total, key=neg)), len(lengths)):
+            if not sums[at] >> total & 1:
+                return
             n = lengths[at]
-            for times in range(min(room // n, left[n]), 0, -1):
-                if not least or nodes > MAX_NODES:
-                    return
-                if room - n * times - rest[at + 1] >= least:
-                    break  # all shorter pieces together can't fill enough
-                search(room - n * times, at + 1, [*chosen, *[n] * times])
-
-    search(room, 0, [])
-    return best
+            for times in range(min(total // n, others[n]), 0, -1):
+                if sums[at + 1] >> total - n * times & 1:
+                    yield from with_total(total - n * times, at + 1, [*chosen, *[n] * times])
+
+    for waste in range(min(room, most_waste) + 1):
+        if sums[0] >> room - waste & 1:
+            for chosen in with_total(room - waste, 0, []):
+                if not dominated(chosen, others, waste):
+                    yield [longest, *chosen]
+
+
+def dominated(chosen: list[int], others: dict[int, int], waste: int) -> bool:
+    """Whether a piece left over fits besides, or in place of one shorter or two pieces."""
+    used = Counter(chosen)
+    pairs = {a + b for a in used for b in used if a < b or a == b and used[a] > 1}
+    replaced = [(0, 1), *((n, n + 1) for n in used), *((n, n) for n in pairs)]
+    return any(others.get(n, 0) > used[n] for low, least in replaced for n in range(least, low + waste + 1))
+
 
+def fewest_sequences(counts: dict[int, int], size: int) -> int:
+    """A number that no packing can be below.
 
-def packing_plan(counts: dict[int, int], size: int = SEQUENCE_TOKENS) -> list[tuple[int, list[int]]]:
-    """(how many sequences, lengths in each) so that every counted piece has its place."""
+    Pieces over half a sequence never share one. Of the others, those of at least ``small``
+    tokens fit only beside pieces that leave as much room.
+    """
+    n, k = (np.array(x, np.int64) for x in (list(counts), list(counts.values())))
+    large = n * 2 > size
+    least = 0
+    for small in {0, *n[~large].tolist()}:
+        room = ((size - n) * k)[large & (n <= size - small)].sum()
+        more = (n * k)[~large & (n >= small)].sum() - room
+        least = max(least, int(k[large].sum() + max(0, -(-more // size))))
+    return least
+
+
+def best_fit_plan(counts: dict[int, int], size: int) -> Plan:
+    """Every piece, longest first, goes where it leaves the least room."""
+    by_room: dict[int, Plan] = {}
+    for n in sorted(counts, reverse=True):
+        todo = counts[n]
+        while todo:
+            room = min((r for r in by_room if r >= n), default=size)
+            times, filling = by_room[room].pop() if room in by_room else (-(-todo // (size // n)), [])
+            if room in by_room and not by_room[room]:
+                del by_room[room]
+            each = min(room // n, todo)
+            used = min(times, todo // each)
+            by_room.setdefault(room - n * each, []).append((used, [*filling, *[n] * each]))
+            if times > used:
+                by_room.setdefault(room, []).append((times - used, filling))
+            todo -= used * each
+    return [group for groups in by_room.values() for group in groups if group[1]]
+
+
+def sequences_in(plan: Plan) -> int:
+    return sum(times for times, _ in plan)
+
+
+def packing_plan(counts: dict[int, int], size: int = SEQUENCE_TOKENS) -> Plan:
+    """(how many sequences, lengths in each) so that every counted piece has its place.
+
+    The search ends once no packing can be better. Else it goes back and takes other
+    fillings, up to ``MAX_RETURNS`` times: the least number can't be proven for all corpora.
+    """
     left = Counter({n: k for n, k in counts.items() if k})
-    plan = []
-    while left:
-        longest = max(left)
-        left[longest] -= 1
-        filling = [longest, *fullest_filling(size - longest, left)]
-        left[longest] += 1
-        need = Counter(filling)
-        times = min(left[n] // k for n, k in need.items())
-        plan.append((times, filling))
-        left.subtract({n: k * times for n, k in need.items()})
-        left = +left
-    return plan
-
-
-def places(plan: list[tuple[int, list[int]]]) -> np.ndarray:
+    if not left:
+        return []
+    least, tokens = fewest_sequences(left, size), sum(n * k for n, k in left.items())
+    best = best_fit_plan(left, size)
+    fewest = sequences_in(best)
+    plan: Plan = []
+    openings: list[Iterator[list[int]]] = []  # yet to be tried at each step of the plan
+    wasted = returns = 0
+    while fewest > least and returns <= MAX_RETURNS:
+        spare = (fewest - 1) * size - tokens - wasted
+        if spare >= 0 and not any(left.values()):
+            best, fewest = [*plan], sequences_in(plan)
+        elif spare >= 0 and len(openings) == len(plan):
+            openings.append(filled_sequences(left, size, spare))
+        filling = next(openings[-1], None) if len(openings) > len(plan) else None
+        if filling:
+            need = Counter(filling)
+            times = min(left[n] // k for n, k in need.items())
+            plan.append((times, filling))
+        elif plan:
+            returns += 1
+            del openings[len(plan) :]
+            times, filling = plan.pop()
+            need, times = Counter(filling), -times
+        else:
+            break
+        wasted += times * (size - sum(filling))
+        for n, k in need.items():
+            left[n] -= k * times
+    return best
+
+
+def places(plan: Plan) -> np.ndarray:
     """Rows (length, first rank, sequence of that rank, offset), sorted by length and rank."""
     rows, used, sequence = [], Counter(), 0
     for times, filling in plan:

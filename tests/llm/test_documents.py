@@ -6,6 +6,7 @@ import hashlib
 import os
 import zlib
 from collections import Counter, defaultdict
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -188,6 +189,45 @@ def test_packing_plan_wastes_nothing_where_that_is_possible():
     assert packing.packing_plan({}, 10) == []
 
 
+def fewest_bins(lengths, size):
+    """Tries every way to place the pieces one by one."""
+    best = len(lengths)
+
+    def place(at, rooms):
+        nonlocal best
+        if len(rooms) >= best:
+            return
+        if at == len(lengths):
+            best = len(rooms)
+            return
+        for room in {r for r in rooms if r >= lengths[at]}:
+            rest = [*rooms]
+            rest.remove(room)
+            place(at + 1, [*rest, room - lengths[at]])
+        place(at + 1, [*rooms, size - lengths[at]])
+
+    place(0, [])
+    return best
+
+
+def test_packing_plan_needs_no_more_sequences_than_trying_everything():
+    random = Random(1)
+    for _ in range(300):
+        size = random.choice([10, 20, 50, 100])
+        lengths = [random.randint(1, size // random.choice([1, 2])) for _ in range(random.randint(1, 9))]
+        plan = packing.packing_plan(Counter(lengths), size)
+        assert all(sum(filling) <= size for _, filling in plan)
+        assert sorted(n for times, filling in plan for n in filling * times) == sorted(lengths)
+        assert packing.fewest_sequences(Counter(lengths), size) <= fewest_bins(lengths, size)
+        assert packing.sequences_in(plan) == fewest_bins(lengths, size)
+
+
+def test_search_beats_the_best_fit_packing():
+    lengths = Counter([6, 6, 5, 3, 3, 2, 2, 2])
+    assert packing.sequences_in(packing.best_fit_plan(lengths, 10)) == 4
+    assert packing.sequences_in(packing.packing_plan(lengths, 10)) == 3
+
+
 def test_packing_plan_of_very_short_pieces():
     plan = packing.packing_plan({1: 5000, 2: 3000})
     assert sum(times for times, _ in plan) == 6  # 11,000 tokens
