@@ -4,9 +4,10 @@ Each document is measured once (words, symbols, repeated lines and phrases) and
 checked against fixed rules. Hosts then pool the evidence: the share of a host's
 documents that break a rule is shrunk towards the share that is usual among
 hosts, by a beta prior fitted to all of them, so that a host with three
-documents isn't condemned on three failures. A host whose shrunken share
-reaches ``MAX_FAILURE_RATE`` is bad, and of its documents only those that break
-no rule at all stay. Elsewhere only the base rules remove a document.
+documents isn't condemned on three failures. How far hosts differ decides which
+share is too much: one far above that of most hosts, or ``MAX_FAILURE_RATE`` at
+the latest. Of a bad host's documents only those that break no rule at all stay.
+Elsewhere only the base rules remove a document.
 
 Defined results: a null text has no words and fails; a document without a host
 is judged alone; repeated rows are judged one by one; an empty table gives an
@@ -32,6 +33,7 @@ MAX_REPEATED_SHARE = 0.5  # of the words, in three-word phrases seen before
 MAX_SYMBOLS_PER_WORD = 0.25
 MAX_REPEATED_LINES = 0.3  # of the lines
 MAX_FAILURE_RATE = 0.75  # of a host's documents, after shrinking
+FAR_OUT = 3  # times the distance between the quartiles of hosts
 
 SYMBOLS = b"#*$%&|<>"
 SPACE = b" \t\n\x0b\x0c\r"
@@ -93,6 +95,15 @@ def any_failure(m: Column) -> Column:
     return base_failure(m) | symbols | lines
 
 
+def failure_limit(low: float, high: float) -> float:
+    """The rate from which a host is bad, given the quartiles of all hosts' rates.
+
+    It lies beyond the usual differences and at least half-way from the upper quartile to 1,
+    so that hosts which are all alike aren't told apart by chance.
+    """
+    return min(max(high + FAR_OUT * (high - low), (1 + high) / 2), MAX_FAILURE_RATE)
+
+
 def bad_hosts(judged: DataFrame) -> DataFrame:
     """Hosts whose shrunken failure rate reaches the limit, with that rate.
 
@@ -109,9 +120,9 @@ def bad_hosts(judged: DataFrame) -> DataFrame:
     beyond = max(spread - mean * (1 - mean) * by_chance, 1e-6)
     weight = min(max(mean * (1 - mean) / beyond - 1, 2.0), 1000.0)
     shrunk = (F.col("k") + mean * weight) / (F.col("n") + weight)
-    return cut_lineage(
-        hosts.select("host", shrunk.alias("host_rate")).where(F.col("host_rate") >= MAX_FAILURE_RATE)
-    )
+    rates = hosts.select("host", shrunk.alias("host_rate"))
+    quartiles = rates.agg(F.percentile_approx("host_rate", [0.25, 0.75])).first()[0] or (1.0, 1.0)
+    return cut_lineage(rates.where(F.col("host_rate") >= failure_limit(*quartiles)))
 
 
 def judge(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
