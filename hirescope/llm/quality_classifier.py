@@ -6,8 +6,9 @@ the whole corpus. A document's features are the mean and the spread of its words
 vectors and how much its words recur. A network of two layers turns them into a probability, and a temperature
 fitted on labelled rows that it hasn't learnt from makes that probability honest.
 
-Words are runs of letters and digits or runs of marks, with case, hashed to a table of
-fixed size. Only labelled rows are sampled, ``MAX_LABELLED`` at most; word vectors use
+Words are runs of letters and digits or runs of marks, with case. The table of vectors has
+a fixed size, so a word's vector is the sum of two rows, chosen by its hash: of 33 million
+pairs of rows hardly two words of a corpus share both. Only labelled rows are sampled, ``MAX_LABELLED`` at most; word vectors use
 all documents, and every document gets a score.
 
 Defined results: null and empty texts have zero features and get the score that follows
@@ -38,14 +39,23 @@ HIDDEN, EPOCHS, BATCH, RATE = 32, 30, 256, 0.003
 
 
 def random_vectors() -> np.ndarray:
-    """The fixed random vector of each word: a few ones and minus ones."""
+    """The fixed random vector of each row: a few ones and minus ones."""
     values = np.random.default_rng(8).integers(0, 6, (WORDS, SIZE))
     return np.where(values == 0, -1.0, np.where(values == 1, 1.0, 0.0))
 
 
 def word_numbers(text: bytes) -> np.ndarray:
-    """The table row of each word of a text, in order."""
-    return (word_hashes(text, marks=True) >> np.uint64(51)).astype(np.int64)
+    """A number for each word of a text, in order, that holds its two rows of the table."""
+    return (word_hashes(text, marks=True) >> np.uint64(38)).astype(np.int64)
+
+
+def rows_of(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return words // WORDS, words % WORDS
+
+
+def vectors_of(table: np.ndarray, words: np.ndarray) -> np.ndarray:
+    first, second = rows_of(words)
+    return table[first] + table[second]
 
 
 def add_neighbours(table: np.ndarray, batch: pa.RecordBatch) -> None:
@@ -55,17 +65,19 @@ def add_neighbours(table: np.ndarray, batch: pa.RecordBatch) -> None:
         words = word_numbers(text.as_py())
         for at in range(0, len(words), 50_000):
             part = words[at : at + 50_000]
+            own = vectors_of(vectors, part)
             around = np.zeros((len(part), SIZE))
             for shift in range(1, NEIGHBOURS + 1):
-                around[shift:] += vectors[part[:-shift]]
-                around[:-shift] += vectors[part[shift:]]
-            order = np.argsort(part, kind="stable")
-            first = np.flatnonzero(np.diff(part[order], prepend=-1))
-            table[part[order][first]] += np.add.reduceat(around[order], first)
+                around[shift:] += own[:-shift]
+                around[:-shift] += own[shift:]
+            for rows in rows_of(part):
+                order = np.argsort(rows, kind="stable")
+                first = np.flatnonzero(np.diff(rows[order], prepend=-1))
+                table[rows[order][first]] += np.add.reduceat(around[order], first)
 
 
 def word_vectors(texts: DataFrame) -> np.ndarray:
-    """Vectors of length one, without the direction that all of them share."""
+    """Rows of length one, without the direction that all of them share."""
     table = summed_table(texts, (WORDS, SIZE), add_neighbours)
     table = table / np.maximum(np.linalg.norm(table, axis=1, keepdims=True), 1e-9)
     # A little of its own random vector tells words with like neighbours apart.
@@ -90,7 +102,7 @@ def pooled(vectors: np.ndarray, words: np.ndarray) -> np.ndarray:
         return np.zeros(FEATURES, np.float32)
     numbers, counts = np.unique(words, return_counts=True)
     share = (counts / len(words)).astype(np.float32)
-    found = vectors[numbers]
+    found = vectors_of(vectors, numbers)
     mean = share @ found
     same_next = np.mean(words[1:] == words[:-1]) if len(words) > 1 else 0
     recurring = [same_next, share @ share, len(numbers) / len(words), np.log1p(len(words)) / 10]
