@@ -8,7 +8,7 @@ its anchor; equal windows have equal anchors, and neighbouring windows mostly sh
 theirs. Only runs of windows with one anchor are shuffled, as a few numbers each:
 
 * an anchor found once has no repeated windows;
-* runs that are equal as a whole are repeated as a whole;
+* runs that are equal as a whole, by a 128-bit digest of their bytes, are repeated as a whole;
 * what is left are the edges of repeats: runs with a common anchor but different text.
 
 For those the text itself is gathered by anchor and its suffixes are sorted, by a
@@ -51,9 +51,16 @@ BLOCK_RUNS = 2000
 #: Bytes of text that are sorted together.
 SORTED_BYTES = 1 << 20
 
-RUN = "struct<lo:int,hi:int,key:bigint,digest:bigint>"
+#: Anchors and runs with more than this share of all rows are spread over ``SPREAD`` tasks.
+LARGE_SHARE, SPREAD = 0.001, 64
+
 RUN_FIELDS = T.StructType(
-    [T.StructField(n, t()) for n, t in zip(("lo", "hi", "key", "digest"), (T.IntegerType,) * 2 + (T.LongType,) * 2)]
+    [
+        T.StructField("lo", T.IntegerType()),
+        T.StructField("hi", T.IntegerType()),
+        T.StructField("key", T.LongType()),
+        T.StructField("digest", T.BinaryType()),
+    ]
 )
 SPAN = T.StructType([T.StructField("lo", T.IntegerType()), T.StructField("hi", T.IntegerType())])
 
@@ -74,13 +81,13 @@ def anchor_size(length: int) -> int:
     return length // 4
 
 
-def anchored_runs(text: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(first window, last window, anchor's hash, digest of the run's text) of each run."""
+def anchored_runs(text: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(first window, last window, anchor's hash) of each run."""
     found = [
         _runs(np.frombuffer(text[at : at + PART + length - 1], np.uint8), at, length)
         for at in range(0, max(len(text) - length + 1, 0), PART)
     ]
-    return tuple(np.concatenate(c) for c in zip(*found)) if found else (np.array([], np.int64),) * 4
+    return tuple(np.concatenate(c) for c in zip(*found)) if found else (np.array([], np.int64),) * 3
 
 
 def _runs(text: np.ndarray, offset: int, length: int) -> tuple[np.ndarray, ...]:
@@ -93,8 +100,13 @@ def _runs(text: np.ndarray, offset: int, length: int) -> tuple[np.ndarray, ...]:
     at = (window_minima((keys & ~low) | np.arange(n, dtype=np.uint64), length - anchor + 1) & low).astype(np.int64)
     lo = np.concatenate([[0], np.flatnonzero(np.diff(at)) + 1])
     hi = np.concatenate([lo[1:], [len(at)]]) - 1
-    digest = part_hashes(prefixes, lo, hi + length)
-    return lo + offset, hi + offset, keys[at[lo]].view(np.int64), digest.view(np.int64)
+    return lo + offset, hi + offset, keys[at[lo]].view(np.int64)
+
+
+def digests(text: bytes, lo: np.ndarray, hi: np.ndarray, length: int) -> list[bytes]:
+    """What tells the texts of runs apart."""
+    parts = zip(lo.tolist(), (hi + length).tolist(), strict=True)
+    return [hashlib.blake2b(text[start:end], digest_size=16).digest() for start, end in parts]
 
 
 def runs_of(text: str, length: int) -> Column:
@@ -103,16 +115,47 @@ def runs_of(text: str, length: int) -> Column:
     @F.arrow_udf(T.ArrayType(RUN_FIELDS))
     def runs(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
-            found = [anchored_runs(t.as_py(), length) for t in batch]
+            rows = [t.as_py() for t in batch]
+            found = [anchored_runs(t, length) for t in rows]
             ends = np.cumsum([0, *[len(r[0]) for r in found]]).astype(np.int32)
-            columns = [np.concatenate(c) for c in zip(*found)] if found else [np.array([], np.int64)] * 4
-            types = [pa.int32(), pa.int32(), pa.int64(), pa.int64()]
-            arrays = [pa.array(c).cast(t) for c, t in zip(columns, types, strict=True)]
+            columns = [np.concatenate(c) for c in zip(*found)] if found else [np.array([], np.int64)] * 3
+            arrays = [pa.array(c).cast(t) for c, t in zip(columns, (pa.int32(), pa.int32(), pa.int64()), strict=True)]
+            told_apart = [d for t, (lo, hi, _) in zip(rows, found, strict=True) for d in digests(t, lo, hi, length)]
+            arrays.append(pa.array(told_apart, pa.binary()))
             yield pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(arrays, names=RUN_FIELDS.names))
 
     return runs(text)
 
 
+def anchors_of(text: str, length: int) -> Column:
+    """The hash of each run's anchor, alone."""
+
+    @F.arrow_udf(T.ArrayType(T.LongType()))
+    def anchors(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in texts:
+            found = [anchored_runs(t.as_py(), length)[2] for t in batch]
+            ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
+            yield pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.array([], np.int64), *found])))
+
+    return anchors(text)
+
+
+def runs_in(runs: DataFrame, groups: DataFrame, by: list[str]) -> DataFrame:
+    """The runs whose group is in ``groups``, which has the columns ``by`` and the group's size ``n``.
+
+    A common passage can make one group a large part of all runs. Such groups are dealt out
+    over ``SPREAD`` tasks. There are fewer than 1 / ``LARGE_SHARE`` of them, so they are broadcast.
+    """
+    total = groups.agg(F.sum("n")).first()[0] or 0
+    large = F.col("n") > LARGE_SHARE * total
+    shares = F.when(large, F.sequence(F.lit(0), F.lit(SPREAD - 1))).otherwise(F.array(F.lit(0)))
+    known = groups.select(*by, F.explode(shares).alias("share"))
+    dealt = runs.withColumn("deal", F.pmod(F.monotonically_increasing_id(), F.lit(SPREAD)).cast("int"))
+    dealt = dealt.join(F.broadcast(groups.where(large).select(*by, F.lit(True).alias("large"))), by, "left")
+    share = F.when(F.col("large"), F.col("deal")).otherwise(0)
+    return dealt.withColumn("share", share).join(known, [*by, "share"]).select(*runs.columns)
+
+
 class Suffixes:
     """Suffixes of a text, compared over ``length`` bytes by hashes of its prefixes."""
 
@@ -316,14 +359,15 @@ def repeats(
     )
     long = source.where(F.length("text") >= length)
     runs = long.select("node", F.inline(runs_of("text", length)))
-    shared = long.select(F.inline(runs_of("text", length))).groupBy("key").count().where("count > 1")
-    runs = cut_lineage(runs.join(shared.select("key"), "key"))
+    anchors = long.select(F.explode(anchors_of("text", length)).alias("key"))
+    shared = cut_lineage(anchors.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
+    runs = cut_lineage(runs_in(runs, shared, ["key"]))
 
     same_text = runs.groupBy("key", "digest").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("node", "lo", "hi")).alias("one")
     )
     same_text = cut_lineage(same_text)
-    whole = runs.join(same_text.where("n > 1").select("key", "digest"), ["key", "digest"])
+    whole = runs_in(runs, same_text.where("n > 1"), ["key", "digest"])
     edges = same_text.groupBy("key").agg(F.count("*").alias("different"), F.min("n").alias("least"))
     edges = edges.where("different > 1 AND least = 1")
     blocks = F.ceil(F.col("different") / BLOCK_RUNS).cast("int").alias("blocks")

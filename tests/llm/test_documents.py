@@ -56,6 +56,20 @@ def test_bad_host_loses_documents_that_break_any_rule(spark):
     assert kept == {100 + i for i in range(40)} | {201, 202}
 
 
+def test_hosts_far_above_the_others_are_bad(spark):
+    def hosts(rates):
+        return [(f"host{i}", k < 100 * rate) for i, rate in enumerate(rates) for k in range(100)]
+
+    def bad(rates):
+        frame = spark.createDataFrame(hosts(rates), "host string, failed boolean")
+        return {r.host for r in quality_rules.bad_hosts(frame).collect()}
+
+    usual = [0.08, 0.1, 0.12, 0.1, 0.09, 0.11, 0.15, 0.05]
+    assert bad([*usual, 0.65, 0.3]) == {"host8"}
+    assert bad(usual) == bad([0.6] * 8) == bad([]) == set()
+    assert bad([0.1, 0.3, 0.5, 0.7, 0.2, 0.6, 0.4, 0.65]) == set()
+
+
 def jaccard_classes(texts):
     def shingles(text):
         words = text.split()
@@ -155,6 +169,15 @@ def test_copies_of_a_text_add_no_spans(spark, monkeypatch):
     assert len(spans) == len(set(spans)) == len(repeated_passages.anchored_runs(sentence(5, 300).encode())[0])
 
 
+def test_large_groups_of_runs_are_spread(spark, monkeypatch):
+    runs = spark.createDataFrame([(k % 5 and 7, k) for k in range(400)], "key long, lo int")
+    groups = runs.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 100")
+    for share in (0.5, 2):  # with and without a large group
+        monkeypatch.setattr(repeated_passages, "LARGE_SHARE", share)
+        found = repeated_passages.runs_in(runs, groups, ["key"])
+        assert keyed(found.collect()) == keyed((7, k) for k in range(400) if k % 5)
+
+
 def test_a_cut_inside_a_character_leaves_valid_text(spark):
     passage = sentence(5, 120)
     # The first characters differ, but their last bytes are the same.
