@@ -131,7 +131,11 @@ def parse_payloads(bronze: DataFrame) -> DataFrame:
     # The parser stops at the end of the first value; text after it makes the payload corrupt too.
     payload = F.col("bronze_payload")
     values = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]")))
-    trailing = payload.rlike(r"\S") & ~(payload.rlike(r"\}\s*$") & (F.coalesce(values, F.lit(0)) == 1))
+    single = payload.rlike(r"\}\s*$") & (F.coalesce(values, F.lit(0)) == 1)
+    # A closing bracket right after the object would end that list early; it can't end an object.
+    inside = F.json_object_keys(F.concat(F.lit('{"payload":'), payload, F.lit("}")))
+    single &= ~payload.rlike(r"\}\s*\]") | inside.isNotNull()
+    trailing = payload.rlike(r"\S") & ~single
     return evaluate_once(staged).withColumn(
         "corrupt_record",
         F.coalesce(

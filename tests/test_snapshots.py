@@ -77,6 +77,8 @@ def test_cuts_are_known_after_their_frames_are_gone(spark):
 
 def test_text_after_the_object_is_corrupt(spark):
     good = payload(source="a", id="1", title="} {")
-    texts = [good, good + ' {"x": 1}', good + "}", good + ",{}", good + " \n", good + " x }", f"[{good}]", " ", None]
+    texts = [good, good + ' {"x": 1}', good + "}", good + ",{}", good + " \n", good + " x }", f"[{good}]", " ", None,
+             good + '] [{"x": 1}', good + good, payload(source="a", id="1", other=[{"x": [{}]}])]
     flags = {r.kafka_offset: r.is_corrupt for r in N.payload_parse_flags(bronze_log(spark, texts)).collect()}
-    assert [flags[i] for i in range(len(texts))] == [False, True, True, True, False, True, True, False, False]
+    assert [flags[i] for i in range(len(texts))] == [False, True, True, True, False, True, True, False, False,
+                                                      True, True, False]
