@@ -168,7 +168,7 @@ def arrow_types(with_ids: bool) -> list[pa.DataType]:
 
 
 def filled_sequences(left: Counter[int], size: int, most_waste: int) -> Iterator[list[int]]:
-    """Undominated sequences around the longest piece left, those with the least waste first.
+    """Sequences around the longest piece left, those with the least waste first.
 
     ``sums[i]`` has a bit for every total that pieces from the i-th length on can make, so
     no branch is entered that can't end at the total looked for.
@@ -206,17 +206,15 @@ def filled_sequences(left: Counter[int], size: int, most_waste: int) -> Iterator
 
     for waste in range(min(room, most_waste) + 1):
         if sums[0] >> room - waste & 1:
-            for chosen in with_total(room - waste, 0, []):
-                if not dominated(chosen, others, waste):
-                    yield [longest, *chosen]
+            yield from with_total(room - waste, 0, [longest])
 
 
-def dominated(chosen: list[int], others: dict[int, int], waste: int) -> bool:
+def dominated(filling: list[int], left: Counter[int], size: int) -> bool:
     """Whether a piece left over fits besides, or in place of one shorter or two pieces."""
-    used = Counter(chosen)
+    used, waste = Counter(filling), size - sum(filling)
     pairs = {a + b for a in used for b in used if a < b or a == b and used[a] > 1}
     replaced = [(0, 1), *((n, n + 1) for n in used), *((n, n) for n in pairs)]
-    return any(others.get(n, 0) > used[n] for low, least in replaced for n in range(least, low + waste + 1))
+    return any(left.get(n, 0) > used[n] for low, least in replaced for n in range(least, low + waste + 1))
 
 
 def fewest_sequences(counts: dict[int, int], size: int) -> int:
@@ -261,7 +259,7 @@ def sequences_in(plan: Plan) -> int:
 def packing_plan(counts: dict[int, int], size: int = SEQUENCE_TOKENS) -> Plan:
     """(how many sequences, lengths in each) so that every counted piece has its place.
 
-    The search ends once no packing can be better. Else it goes back and takes other
+    The search ends once no packing can be better. Else it goes back or passes over dominated
     fillings, up to ``MAX_RETURNS`` times: the least number can't be proven for all corpora.
     """
     left = Counter({n: k for n, k in counts.items() if k})
@@ -280,20 +278,22 @@ def packing_plan(counts: dict[int, int], size: int = SEQUENCE_TOKENS) -> Plan:
         elif spare >= 0 and len(openings) == len(plan):
             openings.append(filled_sequences(left, size, spare))
         filling = next(openings[-1], None) if len(openings) > len(plan) else None
-        if filling:
+        if filling and dominated(filling, left, size):
+            returns += 1
+        elif filling:
             need = Counter(filling)
             times = min(left[n] // k for n, k in need.items())
             plan.append((times, filling))
+            wasted += times * (size - sum(filling))
+            left.subtract({n: k * times for n, k in need.items()})
         elif plan:
             returns += 1
             del openings[len(plan) :]
             times, filling = plan.pop()
-            need, times = Counter(filling), -times
+            wasted -= times * (size - sum(filling))
+            left.update({n: k * times for n, k in Counter(filling).items()})
         else:
             break
-        wasted += times * (size - sum(filling))
-        for n, k in need.items():
-            left[n] -= k * times
     return best
 
 

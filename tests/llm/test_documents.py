@@ -251,6 +251,12 @@ def test_search_beats_the_best_fit_packing():
     assert packing.sequences_in(packing.packing_plan(lengths, 10)) == 3
 
 
+def test_search_ends_where_many_fillings_are_dominated():
+    lengths = Counter({n: 5 + 3500 // (1 + abs(n - 308)) for n in range(120, 520)})
+    plan = packing.packing_plan(lengths)
+    assert packing.sequences_in(plan) <= packing.sequences_in(packing.best_fit_plan(lengths, packing.SEQUENCE_TOKENS))
+
+
 def test_packing_plan_of_very_short_pieces():
     plan = packing.packing_plan({1: 5000, 2: 3000})
     assert sum(times for times, _ in plan) == 6  # 11,000 tokens
