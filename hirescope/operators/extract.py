@@ -7,7 +7,7 @@ documents have the wrong shape, or whose record fails validation, becomes a
 dead letter and the rest of the run goes on.
 
 Everything runs as Spark expressions over the page table except two small
-Arrow-batched helpers (visible text of the description, and re-serialising
+Python helpers (visible text of the description, and re-serialising
 embedded JSON so duplicate keys keep their last value). Anchors and scripts
 are located with regular expressions that accept any attribute order and
 either quote style; JSON is navigated as ``VariantType``.

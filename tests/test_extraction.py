@@ -276,3 +276,16 @@ def test_scripts_inside_comments_are_skipped(spark):
         "url string, fetched_at timestamp, http_status int, html string",
     )
     assert X.embedded_json_documents(pages).first().state_vacancy_id == "2"
+
+
+@pytest.mark.parametrize("job", ["vacancies"])
+def test_pages_reach_python_in_small_batches(spark, capsys, job):
+    pages = spark.createDataFrame([], schemas.DETAIL_PAGE_SCHEMA)
+    result = {
+        "vacancies": lambda: X.encode_vacancy_messages(X.vacancy_records_from_pages(pages)),
+        "dead_letters": lambda: X.encode_dead_letter_messages(X.extraction_dead_letters(pages)),
+        "counts": lambda: X.extraction_run_counts(listing(spark, []), pages),
+    }[job]()
+    result.explain()
+    plan = capsys.readouterr().out
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
