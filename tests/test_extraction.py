@@ -278,7 +278,7 @@ def test_scripts_inside_comments_are_skipped(spark):
     assert X.embedded_json_documents(pages).first().state_vacancy_id == "2"
 
 
-@pytest.mark.parametrize("job", ["vacancies", "counts"])
+@pytest.mark.parametrize("job", ["vacancies", "dead_letters", "counts"])
 def test_pages_reach_python_in_small_batches(spark, capsys, job):
     pages = spark.createDataFrame([], schemas.DETAIL_PAGE_SCHEMA)
     result = {
