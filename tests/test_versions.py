@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import json
+import re
 from datetime import datetime, timedelta, timezone
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hirescope import schemas
+from hirescope.operators import normalize as N
 from hirescope.plans.silver import build_silver_frames
 from tests.bronze_rows import bronze_log, payload
 
@@ -83,3 +85,10 @@ def test_company_identity_and_keys(spark):
     names = {r.company_key: r.name for r in companies.collect()}
     assert names[vacancies["3"]] == "staff co"  # the latest current vacancy's spelling
     assert companies.count() == 5
+
+
+def test_payloads_of_valid_messages_are_dropped_before_the_shuffle(spark, capsys):
+    log = bronze_log(spark, [payload(source="a", id="1")])
+    N.settle_messages(N.key_messages(N.parse_payloads(log))).explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"CASE WHEN [^,]* THEN bronze_payload#\d+ END AS bronze_payload", plan[plan.index("Exchange") :])
