@@ -82,3 +82,9 @@ def test_text_after_the_object_is_corrupt(spark):
     flags = {r.kafka_offset: r.is_corrupt for r in N.payload_parse_flags(bronze_log(spark, texts)).collect()}
     assert [flags[i] for i in range(len(texts))] == [False, True, True, True, False, True, True, False, False,
                                                       True, True, False]
+
+
+def test_lake_tables_are_stored_compact(spark, lake):
+    lake.overwrite("vacancy_overview_daily", daily(spark, "2026-01-05", 3))
+    files = lake.read("vacancy_overview_daily").inputFiles()
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
