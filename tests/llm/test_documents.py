@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 from random import Random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -178,6 +179,13 @@ def test_large_groups_of_runs_are_spread(spark, monkeypatch):
         assert keyed(found.collect()) == keyed((7, k) for k in range(400) if k % 5)
 
 
+def test_texts_are_sorted_a_few_at_a_time(monkeypatch):
+    monkeypatch.setattr(repeated_passages, "spans_of", lambda rows, length: sum(len(r[-1]) for r in rows))
+    rows = [{"key": k, "i": 0, "j": 0, "text": b"x" * 1000} for k in range(1000)]
+    sizes = list(repeated_passages.repeated_spans(iter([pa.RecordBatch.from_pylist(rows)]), 400))
+    assert sum(sizes) == 1_000_000 and max(sizes) < 300_000
+
+
 def test_a_cut_inside_a_character_leaves_valid_text(spark):
     passage = sentence(5, 120)
     # The first characters differ, but their last bytes are the same.

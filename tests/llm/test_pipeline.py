@@ -48,3 +48,16 @@ def test_no_documents(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_stages_hand_texts_to_python_in_small_batches(spark):
+    limit = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(limit)
+    docs = spark.createDataFrame([], "doc_id long, text string, source string")
+    try:
+        for given, used in (("10000", "1000"), ("0", "1000"), ("50", "50")):
+            spark.conf.set(limit, given)
+            corpus_pipeline.quality_rules(spark, docs, "")
+            assert spark.conf.get(limit) == used
+    finally:
+        spark.conf.set(limit, before)
