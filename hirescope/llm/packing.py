@@ -21,8 +21,10 @@ are whole numbers or text.
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
+import re
 import zlib
 from array import array
 from bisect import bisect_left
@@ -66,8 +68,25 @@ IDS = T.StructField("ids", T.BinaryType())
 
 
 #: How byte-level vocabularies write bytes: printable ones as they are, the rest from U+0100 on.
+#: The space stays, as it parts the words here.
 PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-BYTE_SIGNS = {b: 0x100 + i for i, b in enumerate(sorted({*range(256)}.difference(PRINTABLE)))}
+OTHERS = sorted({*range(256)}.difference(PRINTABLE))
+BYTE_SIGNS = "".join(chr(b if b in PRINTABLE or b == 0x20 else 0x100 + OTHERS.index(b)) for b in range(256))
+
+#: The last character of the blocks of Latin letters, which Unicode normalisation leaves as they are.
+LAST_LATIN = "\u024f"
+
+
+def latin_pattern(pattern: str) -> str:
+    """A tokenizer's pattern for lower-cased texts in Latin script, with its kinds of characters listed.
+
+    So Python's own expressions, which are faster, can find the words.
+    """
+    latin = "".join(map(chr, range(ord(LAST_LATIN) + 1)))
+    for kind in (r"\p{L}", r"\p{N}", r"\s"):
+        listed = "".join(regex.findall(kind, "".join(sorted({*latin, *latin.lower()}))))
+        pattern = pattern.replace(f"[{kind}]", f"[{listed}]").replace(f"|{kind}|", f"|[{listed}]|").replace(kind, listed)
+    return pattern
 
 
 class TokenIds:
@@ -79,7 +98,7 @@ class TokenIds:
     tokenizer in them, go through the whole tokenizer.
     """
 
-    MOST_WORDS = 500_000
+    MOST_WORDS = 300_000
 
     def __init__(self, tokenizer_json: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -87,37 +106,28 @@ class TokenIds:
         parts = json.loads(tokenizer_json)
         steps = parts["pre_tokenizer"]["pretokenizers"]
         words = next(x["pattern"]["Regex"] for x in steps if x["type"] == "Split")
-        special = "|".join(regex.escape(x["content"]) for x in parts["added_tokens"])
-        self.find = regex.compile(words).findall
-        self.other = regex.compile(rf"[^\x00-\u024f]|{special}").search
+        self.find = re.compile(latin_pattern(words)).findall
+        self.other = re.compile(rf"[^\x00-{LAST_LATIN}]").search
+        self.special = [x["content"] for x in parts["added_tokens"]]
         parts |= {"normalizer": None, "pre_tokenizer": None}
         self.word_model = Tokenizer.from_str(json.dumps(parts))
         self.words: dict[str, bytes] = {}
-        self.chunks: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
-        if self.other(text):
+        if self.other(text) or any(x in text for x in self.special):
             return array("I", self.whole.encode(text, add_special_tokens=False).ids).tobytes()
-        for space in "\n\t\r":
-            text = text.replace(space, " ")
-        chunks = text.split(" ")
-        if new := set(chunks).difference(self.chunks):
+        found = self.find(text.lower())
+        if new := set(found).difference(self.words):
             self._learn(list(new))
-        ids = b"".join(map(self.chunks.__getitem__, chunks))
-        if len(self.chunks) > self.MOST_WORDS:
-            self.chunks.clear()
+        ids = b"".join(map(self.words.__getitem__, found))
+        if len(self.words) > self.MOST_WORDS:
             self.words.clear()
         return ids
 
-    def _learn(self, chunks: list[str]) -> None:
-        """Keeps the ids of what stands between spaces, made of the ids of its words."""
-        found = [self.find(chunk.lower()) for chunk in chunks]
-        new = list({word for words in found for word in words}.difference(self.words))
-        signs = [w.encode().decode("latin-1").translate(BYTE_SIGNS) for w in new]
+    def _learn(self, new: list[str]) -> None:
+        signs = codecs.charmap_decode(" ".join(new).encode(), "strict", BYTE_SIGNS)[0].split(" ")
         ids = self.word_model.encode_batch_fast(signs, add_special_tokens=False)
         self.words.update((w, array("I", x.ids).tobytes()) for w, x in zip(new, ids, strict=True))
-        known = self.words.__getitem__
-        self.chunks.update((c, b"".join(map(known, words))) for c, words in zip(chunks, found, strict=True))
 
 
 @lru_cache(maxsize=1)

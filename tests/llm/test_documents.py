@@ -6,8 +6,10 @@ import hashlib
 import os
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -214,6 +216,17 @@ def test_packing_is_an_exact_round_trip(docs):
     assert packing.pack(packing.token_pieces(docs.limit(0), file)).count() == 0
 
 
+def test_words_are_encoded_like_the_whole_text_and_kept_once():
+    tokens = packing.TokenIds(Path(packing.default_tokenizer()).read_text(encoding="utf-8"))
+    words = ["it's", "Ⱥrbol", "İki", "x2", "\x1cé", "a\xa0b", "<|endoftext|"]
+    texts = [a + mark + b for a in words for b in words for mark in ",;:!?"]
+    for text in texts:
+        ids = tokens.whole.encode(text, add_special_tokens=False).ids
+        assert tokens.encode(text) == np.array(ids, "<u4").tobytes()
+    kept = sum(len(x) for x in vars(tokens).values() if isinstance(x, dict))
+    assert kept < 60  # not what stands between spaces, of which there are more
+
+
 def test_packing_plan_wastes_nothing_where_that_is_possible():
     plan = packing.packing_plan({7: 10, 3: 10, 5: 6, 2: 5}, 10)
     assert sum(times for times, _ in plan) == 14
