@@ -31,6 +31,7 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 from operator import neg
 from pathlib import Path
 
@@ -279,15 +280,23 @@ def packing_plan(counts: dict[int, int], size: int = SEQUENCE_TOKENS) -> Plan:
     best = best_fit_plan(left, size)
     fewest = sequences_in(best)
     plan: Plan = []
-    openings: list[Iterator[list[int]]] = []  # yet to be tried at each step of the plan
+    openings: list[tuple[int, int]] = []  # at each step of the plan: most waste, fillings tried
+    fillings: Iterator[list[int]] | None = None  # yet to be tried at the last step
     wasted = returns = 0
     while fewest > least and returns <= MAX_RETURNS:
         spare = (fewest - 1) * size - tokens - wasted
         if spare >= 0 and not any(left.values()):
             best, fewest = [*plan], sequences_in(plan)
         elif spare >= 0 and len(openings) == len(plan):
-            openings.append(filled_sequences(left, size, spare))
-        filling = next(openings[-1], None) if len(openings) > len(plan) else None
+            openings.append((spare, 0))
+            fillings = None
+        filling = None
+        if len(openings) > len(plan):
+            most_waste, tried = openings[-1]
+            # Fillings hold sums of all lengths, so only one step's are kept; the others start anew.
+            fillings = fillings or islice(filled_sequences(left, size, most_waste), tried, None)
+            filling = next(fillings, None)
+            openings[-1] = (most_waste, tried + 1)
         if filling and dominated(filling, left, size):
             returns += 1
         elif filling:
@@ -299,6 +308,7 @@ def packing_plan(counts: dict[int, int], size: int = SEQUENCE_TOKENS) -> Plan:
         elif plan:
             returns += 1
             del openings[len(plan) :]
+            fillings = None
             times, filling = plan.pop()
             wasted -= times * (size - sum(filling))
             left.update({n: k * times for n, k in Counter(filling).items()})

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
 from random import Random
+from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
@@ -278,6 +279,22 @@ def test_search_ends_where_many_fillings_are_dominated():
     assert packing.sequences_in(plan) <= packing.sequences_in(packing.best_fit_plan(lengths, packing.SEQUENCE_TOKENS))
 
 
+def test_search_keeps_the_fillings_of_one_step_only(monkeypatch):
+    alive, most, filled = WeakSet(), [], packing.filled_sequences
+
+    def counted(*given):
+        fillings = filled(*given)
+        alive.add(fillings)
+        most.append(len(alive))
+        return fillings
+
+    monkeypatch.setattr(packing, "filled_sequences", counted)
+    random = Random(5)
+    packing.packing_plan(Counter(random.randint(300, 1500) for _ in range(400)))
+    assert len(most) > 20
+    assert max(most) <= 2
+
+
 def test_packing_plan_of_very_short_pieces():
     plan = packing.packing_plan({1: 5000, 2: 3000})
     assert sum(times for times, _ in plan) == 6  # 11,000 tokens
