@@ -8,10 +8,12 @@ from datetime import datetime, timedelta, timezone
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from hirescope import schemas
 from hirescope.operators import normalize as N
-from hirescope.plans.silver import build_silver_frames
+from hirescope.plans.silver import SilverFrames, build_silver_frames
+from hirescope.session import cut_lineage
 from tests.bronze_rows import bronze_log, payload
 
 T0 = datetime(2026, 3, 1, tzinfo=timezone.utc)
@@ -92,3 +94,33 @@ def test_payloads_of_valid_messages_are_dropped_before_the_shuffle(spark, capsys
     N.settle_messages(N.key_messages(N.parse_payloads(log))).explain()
     plan = capsys.readouterr().out
     assert re.search(r"CASE WHEN [^,]* THEN bronze_payload#\d+ END AS bronze_payload", plan[plan.index("Exchange") :])
+
+
+def test_whole_messages_are_not_sorted_to_find_the_latest(spark, capsys):
+    log = bronze_log(spark, [payload(source="a", id="1", title=t) for t in "xyz"])
+    plans = []
+
+    def keep(settled):
+        settled.explain("formatted")
+        plans.append(capsys.readouterr().out)
+        return cut_lineage(settled)
+
+    frames = SilverFrames(log, materialize=True, keep=keep)
+    assert [r.title for r in frames["vacancies"].collect()] == ["z"]
+    moved = re.findall(r"\) (?:Sort|Exchange)\nInput \[\d+\]: \[(.*)\]", plans[0])
+    assert moved
+    assert not any("vacancy#" in columns for columns in moved)
+
+
+def test_numbered_messages_settle_as_keyed_ones_do(spark):
+    bodies = [payload(source="a", id=str(i % 7), title=f"t{i}") for i in range(40)]
+    bodies += [None, "", "{", "{", payload(id="1"), payload(source="a")]  # corrupt on purpose
+    log = bronze_log(spark, bodies)
+    keyed = N.key_messages(N.parse_payloads(log))
+    numbered = N.number_messages(keyed).withColumn("_number", F.col("bronze_kafka_offset") * 4099)
+    got, expected = N.settle_numbered(numbered), N.settle_messages(keyed)
+    assert got.columns == expected.columns
+    assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
+    assert got.filter(N.is_valid()).count() == 7
+    twice = numbered.withColumn("_number", F.col("_number") + 1).union(numbered)
+    assert N.settle_numbered(twice).filter(N.is_valid()).count() == 7
