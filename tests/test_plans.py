@@ -66,4 +66,4 @@ def test_version_window_is_limited_before_the_shuffle(spark, folder):
 
 def test_page_extraction_runs_each_helper_once(spark, folder):
     plan = plan_text(jobs.extract_vacancies_from_pages(spark, folder))
-    assert plan.count("ArrowEvalPython") == 2
+    assert plan.count("BatchEvalPython") == 2
